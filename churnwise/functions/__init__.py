@@ -1,0 +1,37 @@
+"""Column-level helpers shared by the operators."""
+
+from churnwise.functions.scalars import (
+    CHURNED_LABELS,
+    churned,
+    clean_text,
+    lower_trim,
+    padded_id,
+    stable_hash,
+    strip_ws,
+)
+from churnwise.functions.time import (
+    as_date,
+    date_literal_array,
+    month_start,
+    timestamp_literal,
+    utc_date,
+    utc_midnight,
+    utc_timestamp_from_text,
+)
+
+__all__ = [
+    "CHURNED_LABELS",
+    "as_date",
+    "churned",
+    "clean_text",
+    "date_literal_array",
+    "lower_trim",
+    "month_start",
+    "padded_id",
+    "stable_hash",
+    "strip_ws",
+    "timestamp_literal",
+    "utc_date",
+    "utc_midnight",
+    "utc_timestamp_from_text",
+]

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators grouped by stage of the retention flow."""

@@ -1,0 +1,62 @@
+"""Marts: per-customer daily usage, monthly billing and monthly support.
+
+Each mart aggregates a raw feed up to ``as_of``.  Filters on the raw time
+columns are written against literal bounds so they reach the Parquet scan, and
+every aggregate is a hash aggregate, so a customer holding a large share of
+the rows is combined on the map side before the shuffle.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from churnwise.functions import as_date, clean_text, month_start, timestamp_literal, utc_date
+
+# Ticket priorities that count as high priority.
+HIGH_PRIORITIES = ("high", "critical")
+
+
+def end_of_day(as_of: str | dt.date):
+    """Exclusive upper bound: midnight UTC after ``as_of``."""
+    nxt = as_date(as_of) + dt.timedelta(days=1)
+    return timestamp_literal(dt.datetime(nxt.year, nxt.month, nxt.day))
+
+
+def usage_daily(events: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Event count per customer and UTC day; idle days have no row.
+
+    Rows without a customer are skipped; with ``as_of`` rows dated after it are
+    ignored.  Repeated rows count each time.
+    """
+    rows = events.where(F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull())
+    if as_of is not None:
+        rows = rows.where(F.col("event_ts") < end_of_day(as_of))
+    return (
+        rows.groupBy("customer_id", utc_date("event_ts").alias("usage_date"))
+        .agg(F.count(F.lit(1)).alias("usage_events"))
+    )
+
+
+def billing_monthly(invoices: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Billed amount (all statuses, credits included) and failed-invoice count per customer and month."""
+    rows = invoices
+    if as_of is not None:
+        rows = rows.where(F.col("invoice_date") <= F.lit(as_date(as_of)))
+    return rows.groupBy("customer_id", month_start("invoice_date").alias("invoice_month")).agg(
+        F.sum("amount").alias("billed_amount"),
+        F.count_if(clean_text("status") == "failed").alias("failed_invoices"),
+    )
+
+
+def support_monthly(tickets: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Mean resolution hours and high-priority ticket count per customer and UTC month."""
+    rows = tickets
+    if as_of is not None:
+        rows = rows.where(F.col("created_at") < end_of_day(as_of))
+    return rows.groupBy("customer_id", month_start(utc_date("created_at")).alias("support_month")).agg(
+        F.avg("resolution_hours").alias("avg_resolution_hours"),
+        F.count_if(clean_text("priority").isin(*HIGH_PRIORITIES)).alias("high_priority_tickets"),
+    )

@@ -1,0 +1,235 @@
+"""Retention decisions: risk drivers, priced actions, the ranked shortlist and what-if grids.
+
+The flow is scores -> ``action_list`` (a risk driver per customer from its
+latest features) -> ``price_actions`` (policy cost, success rate, expected
+saving and ROI) -> ``rank_interventions`` (rank by ROI per snapshot, flag the
+first ``capacity``) -> ``scenario_grid`` and ``capacity_marginal_gain``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from churnwise.operators.ordering import global_row_number, latest_per_key
+
+# Risk-driver rules in priority order; the first matching rule wins:
+# (driver, recommended action, description of the condition).
+DRIVER_RULES = (
+    ("payment_issues", "billing_outreach", "failed_invoices_90d >= 2"),
+    ("support_pain", "csm_escalation", "avg_resolution_hours_30d > 48"),
+    ("usage_drop", "product_training_session", "usage_drop_pct < -0.3"),
+    ("general_engagement_risk", "retention_email_and_checkin", "otherwise, or no features"),
+)
+
+# Default retention policy: (driver, action name, action cost, success rate).
+# The last row also prices a driver that matches no row.
+DEFAULT_POLICY = (
+    ("payment_issues", "billing_outreach", 8.0, 0.18),
+    ("usage_drop", "product_training_call", 25.0, 0.28),
+    ("support_pain", "priority_support_callback", 30.0, 0.32),
+    ("general_engagement_risk", "csm_checkin_email", 2.0, 0.07),
+)
+
+DEFAULT_CAPACITY = 200
+# What-if grid: outreach capacities and risk thresholds.
+DEFAULT_CAPACITIES = (100, 200, 300, 500)
+DEFAULT_THRESHOLDS = (0.6, 0.7, 0.8)
+
+DECISION_COLUMNS = (
+    "snapshot_date", "customer_id", "predicted_churn_prob", "monthly_mrr", "mrr_at_risk",
+    "primary_risk_driver", "base_recommended_action", "policy_action_name", "action_cost",
+    "action_success_rate", "expected_mrr_saved", "roi_score", "priority_rank",
+    "selected_for_intervention",
+)
+
+
+def priority_order() -> list[Column]:
+    """Shortlist order: ROI descending with NULL last, ties broken by customer id."""
+    return [F.col("roi_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+
+
+def action_list(scores: DataFrame, training: DataFrame) -> DataFrame:
+    """Attach each scored customer's newest features and pick a risk driver and action."""
+    features = latest_per_key(
+        training.select("customer_id", "snapshot_date", "usage_drop_pct", "failed_invoices_90d",
+                        "avg_resolution_hours_30d"),
+        ["customer_id"],
+        ["snapshot_date"],
+    ).drop("snapshot_date")
+    joined = scores.join(features, "customer_id", "left")
+    conditions = [
+        F.col("failed_invoices_90d") >= 2,
+        F.col("avg_resolution_hours_30d") > 48,
+        F.col("usage_drop_pct") < -0.3,
+    ]
+    driver = F.lit(DRIVER_RULES[-1][0])
+    action = F.lit(DRIVER_RULES[-1][1])
+    for cond, (drv, act, _) in reversed(list(zip(conditions, DRIVER_RULES[:-1]))):
+        driver = F.when(cond, F.lit(drv)).otherwise(driver)
+        action = F.when(cond, F.lit(act)).otherwise(action)
+    return joined.select(
+        *[c for c in scores.columns],
+        driver.alias("primary_risk_driver"),
+        action.alias("recommended_action"),
+        (F.col("predicted_churn_prob") * F.col("monthly_mrr")).alias("priority_score"),
+    )
+
+
+def _policy_lookup(policy: Sequence[tuple[str, str, float, float]], index: int) -> Column:
+    fallback = F.lit(policy[-1][index])
+    out = fallback
+    for row in reversed(policy):
+        out = F.when(F.col("primary_risk_driver") == F.lit(row[0]), F.lit(row[index])).otherwise(out)
+    return out
+
+
+def price_actions(actions: DataFrame, policy: Sequence[tuple[str, str, float, float]] = DEFAULT_POLICY) -> DataFrame:
+    """Price each customer's action under ``policy``.
+
+    The policy is a short literal table, so it is applied as a CASE expression
+    rather than joined.  ``expected_mrr_saved = probability * MRR * success
+    rate`` and ``roi_score = saved - cost`` (a difference, not a ratio).
+    """
+    rate = _policy_lookup(policy, 3).cast("double")
+    cost = _policy_lookup(policy, 2).cast("double")
+    saved = F.col("predicted_churn_prob") * F.col("monthly_mrr") * F.col("action_success_rate")
+    return (
+        actions.select(
+            "snapshot_date", "customer_id", "predicted_churn_prob", "monthly_mrr", "mrr_at_risk",
+            "primary_risk_driver",
+            F.col("recommended_action").alias("base_recommended_action"),
+            _policy_lookup(policy, 1).alias("policy_action_name"),
+            cost.alias("action_cost"),
+            rate.alias("action_success_rate"),
+        )
+        .withColumn("expected_mrr_saved", saved)
+        .withColumn("roi_score", F.col("expected_mrr_saved") - F.col("action_cost"))
+    )
+
+
+def rank_interventions(priced: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """Rank every customer by ROI within its snapshot and flag the first ``capacity``.
+
+    Unselected rows are kept.  Numbering is distributed (see
+    ``global_row_number``), so a snapshot with many customers is not sorted in
+    one task.
+    """
+    ranked = global_row_number(priced, priority_order(), partition_by=["snapshot_date"], out="priority_rank")
+    return ranked.select(
+        *[c for c in DECISION_COLUMNS if c not in ("priority_rank", "selected_for_intervention")],
+        "priority_rank",
+        (F.col("priority_rank") <= capacity).alias("selected_for_intervention"),
+    )
+
+
+def scenario_grid(
+    decisions: DataFrame,
+    capacities: Iterable[int] = DEFAULT_CAPACITIES,
+    thresholds: Iterable[float] = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """What-if rollup for every capacity and risk threshold, per snapshot.
+
+    A cell keeps customers with probability >= threshold, takes the first
+    ``capacity`` of them in shortlist order and sums risk, saving and cost.
+    Ranking per (snapshot, threshold) is filtered against the largest capacity
+    as a literal, so Spark applies a per-partition top-k before the shuffle.
+    A cell with no eligible customer has no row.
+    """
+    caps = sorted({int(c) for c in capacities})
+    thrs = sorted({float(t) for t in thresholds})
+    prob = F.col("predicted_churn_prob")
+    eligible = decisions.select(
+        "snapshot_date", "customer_id", "mrr_at_risk", "expected_mrr_saved", "action_cost", "roi_score",
+        F.explode(F.filter(F.array(*[F.lit(t) for t in thrs]), lambda t: prob >= t)).alias("risk_threshold"),
+    )
+    w = Window.partitionBy("snapshot_date", "risk_threshold").orderBy(*priority_order())
+    top = eligible.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= caps[-1])
+    cells = top.withColumn(
+        "capacity_limit",
+        F.explode(F.filter(F.array(*[F.lit(c).cast("long") for c in caps]), lambda c: F.col("_rank") <= c)),
+    )
+    agg = cells.groupBy("snapshot_date", "capacity_limit", "risk_threshold").agg(
+        F.count(F.lit(1)).alias("selected_customers"),
+        F.sum("mrr_at_risk").alias("total_mrr_at_risk_selected"),
+        F.sum("expected_mrr_saved").alias("total_expected_mrr_saved"),
+        F.sum("action_cost").alias("total_action_cost"),
+    )
+    net = F.col("total_expected_mrr_saved") - F.col("total_action_cost")
+    return agg.select(
+        "snapshot_date",
+        F.concat(
+            F.lit("cap_"), F.col("capacity_limit").cast("string"), F.lit("_thr_"),
+            F.replace(F.col("risk_threshold").cast("string"), F.lit("."), F.lit("")),
+        ).alias("scenario_id"),
+        "capacity_limit",
+        "risk_threshold",
+        "selected_customers",
+        "total_mrr_at_risk_selected",
+        "total_expected_mrr_saved",
+        "total_action_cost",
+        net.alias("net_expected_value"),
+        F.try_divide(net, F.col("selected_customers").cast("double")).alias("avg_roi_per_customer"),
+    )
+
+
+def capacity_marginal_gain(scenarios: DataFrame, capacities: Iterable[int] = DEFAULT_CAPACITIES) -> DataFrame:
+    """Net value gained by moving from each capacity to every larger one, per snapshot and threshold.
+
+    Pairs come from the capacity grid (a literal list), and each base row is
+    equi-joined to its larger-capacity row, so no data-dependent pairing is done.
+    """
+    caps = sorted({int(c) for c in capacities})
+    keys = ["snapshot_date", "risk_threshold"]
+    base = scenarios.select(
+        *keys,
+        F.col("capacity_limit").alias("base_capacity"),
+        F.col("net_expected_value").alias("_base_net"),
+    ).withColumn(
+        "new_capacity",
+        F.explode(F.filter(F.array(*[F.lit(c).cast("long") for c in caps]), lambda c: c > F.col("base_capacity"))),
+    )
+    new = scenarios.select(*keys, F.col("capacity_limit").alias("new_capacity"),
+                           F.col("net_expected_value").alias("_new_net"))
+    return base.join(new, [*keys, "new_capacity"], "inner").select(
+        "snapshot_date",
+        "risk_threshold",
+        F.col("base_capacity").cast("long").alias("base_capacity"),
+        F.col("new_capacity").cast("long").alias("new_capacity"),
+        (F.col("_new_net") - F.col("_base_net")).alias("marginal_net_value"),
+    )
+
+
+def newest_snapshot(df: DataFrame, snapshot_dates: Iterable[str | dt.date] | None = None) -> DataFrame:
+    """Rows of the given snapshot dates, or of the newest snapshot when none are given."""
+    if snapshot_dates is not None:
+        from churnwise.functions import as_date
+
+        return df.where(F.col("snapshot_date").isin(*[as_date(d) for d in snapshot_dates]))
+    return df.where(F.col("snapshot_date") == df.select(F.max("snapshot_date")).scalar())
+
+
+def customer_risk(scores: DataFrame, decisions: DataFrame, customer_ids: Sequence[str] | None = None) -> DataFrame:
+    """Newest score of each requested customer (all when ``customer_ids`` is None) with its
+    decision of that snapshot; unknown ids give no row."""
+    wanted = scores if customer_ids is None else scores.where(F.col("customer_id").isin(*customer_ids))
+    latest = latest_per_key(wanted, ["customer_id"], ["snapshot_date"])
+    decision = decisions.select(
+        "customer_id", "snapshot_date", "primary_risk_driver", "policy_action_name", "expected_mrr_saved",
+        "roi_score", "selected_for_intervention",
+    )
+    return latest.join(decision, ["customer_id", "snapshot_date"], "left")
+
+
+def top_interventions(decisions: DataFrame, limit: int = 50, snapshot_dates=None) -> DataFrame:
+    """Selected customers of the newest snapshot by rank; ``limit`` must be 1..500."""
+    if not 1 <= int(limit) <= 500:
+        raise ValueError("limit must be between 1 and 500")
+    rows = newest_snapshot(decisions, snapshot_dates).where(F.col("selected_for_intervention"))
+    return rows.orderBy("priority_rank").limit(int(limit)).select(
+        "snapshot_date", "customer_id", "predicted_churn_prob", "monthly_mrr", "mrr_at_risk",
+        "primary_risk_driver", "policy_action_name", "expected_mrr_saved", "roi_score", "priority_rank",
+    )

@@ -1,0 +1,224 @@
+"""Runnable queries over a folder of raw tables.
+
+Every function takes ``(spark, root)`` where ``root`` holds the raw tables as
+``<name>.parquet``, and returns a DataFrame.  Jobs that publish tables write
+them under a fresh folder in the session's checkpoint root and return what
+they wrote.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from churnwise.operators import features, marts, monitoring, quality, reports, retention, staging
+from churnwise.plans.context import DEFAULT_AS_OF, DEFAULT_RUN_TS, DEFAULT_SELECTION_TS, RetentionInputs
+
+
+def _inputs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> RetentionInputs:
+    return RetentionInputs(spark, root, as_of)
+
+
+# Staging and marts ---------------------------------------------------------------------------
+
+
+def clean_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    return _inputs(spark, root).clean
+
+
+def subscriptions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _inputs(spark, root, as_of).subscriptions
+
+
+def customer_dimension(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _inputs(spark, root, as_of).customers
+
+
+def plan_dimension(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return staging.plan_dimension(_inputs(spark, root, as_of).customers)
+
+
+def usage_daily(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return marts.usage_daily(_inputs(spark, root).events, as_of)
+
+
+def billing_monthly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return marts.billing_monthly(_inputs(spark, root).invoices, as_of)
+
+
+def support_monthly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return marts.support_monthly(_inputs(spark, root).tickets, as_of)
+
+
+# Features ------------------------------------------------------------------------------------
+
+
+def usage_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return features.usage_trend(_inputs(spark, root).events, as_of)
+
+
+def recent_failed_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return features.recent_failed_invoices(_inputs(spark, root).invoices, as_of)
+
+
+def recent_resolution_hours(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return features.recent_resolution_hours(_inputs(spark, root).tickets, as_of)
+
+
+def health_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _inputs(spark, root, as_of).health
+
+
+def training_set(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _inputs(spark, root, as_of).training
+
+
+# Scores and retention ------------------------------------------------------------------------
+
+
+def normalize_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return _inputs(spark, root).scores
+
+
+def action_list(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _inputs(spark, root, as_of).actions
+
+
+def rank_interventions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _inputs(spark, root, as_of).decisions
+
+
+def scenario_grid(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _inputs(spark, root, as_of).scenarios
+
+
+def capacity_marginal_gain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _inputs(spark, root, as_of).gains
+
+
+def top_interventions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit: int = 200) -> DataFrame:
+    return retention.top_interventions(_inputs(spark, root, as_of).decisions, limit)
+
+
+def customer_risk(spark: SparkSession, root: str, customer_ids=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Risk lookup; without ids it answers for every scored customer."""
+    inp = _inputs(spark, root, as_of)
+    return retention.customer_risk(inp.scores, inp.decisions, customer_ids)
+
+
+# Monitoring ----------------------------------------------------------------------------------
+
+
+def score_stats_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.score_stats_by_day(_inputs(spark, root).scores)
+
+
+def score_distribution(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return monitoring.score_distribution(_inputs(spark, root, as_of).scores_as_of, as_of)
+
+
+def score_distribution_exact(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return monitoring.score_distribution_exact(_inputs(spark, root, as_of).scores_as_of, as_of)
+
+
+def top_decile_quality(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    inp = _inputs(spark, root, as_of)
+    return monitoring.top_decile_quality(inp.scores_as_of, inp.training, as_of)
+
+
+def pick_champion(spark: SparkSession, root: str, run_ts=DEFAULT_SELECTION_TS) -> DataFrame:
+    return monitoring.pick_champion(_inputs(spark, root).metrics_log, run_ts)
+
+
+def latest_model_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return monitoring.latest_model_report(pick_champion(spark, root), top_decile_quality(spark, root, as_of))
+
+
+# Quality -------------------------------------------------------------------------------------
+
+
+def not_null_violations(spark: SparkSession, root: str, table: str = "usage_events",
+                        column: str = "customer_id") -> DataFrame:
+    return quality.not_null_violations(_inputs(spark, root).raw(table), column)
+
+
+def unique_violations(spark: SparkSession, root: str, column: str = "customer_id") -> DataFrame:
+    return quality.unique_violations(_inputs(spark, root).clean, column)
+
+
+def quality_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    inp = _inputs(spark, root, as_of)
+    return quality.quality_report(inp.customers, inp.training, inp.scores_as_of, inp.decisions, inp.scenarios,
+                                  run_ts)
+
+
+# Reports -------------------------------------------------------------------------------------
+
+
+def risk_by_segment(spark: SparkSession, root: str, by: str = "plan_tier", as_of=DEFAULT_AS_OF) -> DataFrame:
+    inp = _inputs(spark, root, as_of)
+    return reports.risk_by_segment(inp.scores, inp.customers, by)
+
+
+def risk_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.risk_kpis(_inputs(spark, root).scores)
+
+
+def risk_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.risk_trend(_inputs(spark, root).scores)
+
+
+def champion_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.champion_summary(pick_champion(spark, root))
+
+
+def cohort_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    inp = _inputs(spark, root, as_of)
+    return reports.cohort_kpis(inp.decisions, inp.customers)
+
+
+def cohort_mix(spark: SparkSession, root: str, by: str = "primary_risk_driver", as_of=DEFAULT_AS_OF) -> DataFrame:
+    inp = _inputs(spark, root, as_of)
+    return reports.cohort_mix(inp.decisions, inp.customers, by)
+
+
+def intervention_shortlist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    inp = _inputs(spark, root, as_of)
+    return reports.intervention_shortlist(inp.decisions, inp.customers)
+
+
+def auc_history(spark: SparkSession, root: str) -> DataFrame:
+    return reports.auc_history(_inputs(spark, root).metrics_log)
+
+
+def top_decile_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.top_decile_trend(top_decile_quality(spark, root, as_of))
+
+
+def drift_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.drift_trend(score_distribution_exact(spark, root, as_of))
+
+
+def scenario_ranking(spark: SparkSession, root: str, by: str = "net", as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.scenario_ranking(_inputs(spark, root, as_of).scenarios, by)
+
+
+def scenario_detail(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.scenario_detail(_inputs(spark, root, as_of).scenarios)
+
+
+def marginal_gain_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.marginal_gain_report(_inputs(spark, root, as_of).gains)
+
+
+def explore(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Example exploration: outreach decisions of every snapshot by plan tier and risk driver."""
+    inp = _inputs(spark, root, as_of)
+    return reports.explore(
+        inp.decisions,
+        "decisions",
+        dimensions=["snapshot_date", "plan_tier", "primary_risk_driver"],
+        measures=["count", "selected_count", "total_expected_mrr_saved", "total_mrr_at_risk", "avg_roi_score"],
+        sort=[("snapshot_date", False), ("total_mrr_at_risk", True)],
+        customers=inp.customers,
+    )

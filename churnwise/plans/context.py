@@ -1,0 +1,114 @@
+"""Shared wiring from raw tables to every derived table of one snapshot date.
+
+``RetentionInputs`` builds each DataFrame once, lazily, so the jobs and report
+queries reuse one plan per table.  Nothing here triggers Spark work.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from churnwise.functions import as_date
+from churnwise.operators import features, retention, scoring, staging
+from churnwise.sources.tables import read_raw
+
+# The latest complete day of the activity feeds; the default snapshot date.
+DEFAULT_AS_OF = "2024-06-30"
+# Default time stamped on quality results of a daily run.
+DEFAULT_RUN_TS = "2024-06-30 00:00:00"
+# Default time stamped on a champion selection (the morning after the snapshot).
+DEFAULT_SELECTION_TS = "2024-07-01 00:00:00"
+# Weekly snapshot dates of a default health backfill: every Sunday in May and June 2024.
+DEFAULT_BACKFILL_DATES = tuple(dt.date(2024, 5, 5) + dt.timedelta(days=7 * i) for i in range(9))
+
+
+class RetentionInputs:
+    """Raw tables under ``root`` and the tables derived from them for ``as_of``."""
+
+    def __init__(self, spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF):
+        self.spark = spark
+        self.root = root
+        self.as_of = as_date(as_of)
+
+    def raw(self, name: str) -> DataFrame:
+        return read_raw(self.spark, self.root, name)
+
+    @cached_property
+    def landing(self) -> DataFrame:
+        return self.raw("subscriber_landing")
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return self.raw("usage_events")
+
+    @cached_property
+    def invoices(self) -> DataFrame:
+        return self.raw("invoices")
+
+    @cached_property
+    def tickets(self) -> DataFrame:
+        return self.raw("support_tickets")
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        return self.raw("batch_predictions")
+
+    @cached_property
+    def metrics_log(self) -> DataFrame:
+        return self.raw("model_metrics_log")
+
+    @cached_property
+    def eval_documents(self) -> DataFrame:
+        return self.raw("eval_documents")
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return staging.clean_subscribers(self.landing)
+
+    @cached_property
+    def subscriptions(self) -> DataFrame:
+        return staging.subscriptions(self.clean, self.as_of)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return staging.customer_dimension(self.clean, self.as_of)
+
+    @cached_property
+    def health_wide(self) -> DataFrame:
+        return features.health_features(self.clean, self.events, self.invoices, self.tickets, [self.as_of])
+
+    @cached_property
+    def health(self) -> DataFrame:
+        return self.health_wide.select(*features.HEALTH_COLUMNS)
+
+    @cached_property
+    def training(self) -> DataFrame:
+        return features.training_set(self.health_wide)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        """Scores of every snapshot in the batch prediction table."""
+        return scoring.normalize_predictions(self.predictions)
+
+    @cached_property
+    def scores_as_of(self) -> DataFrame:
+        return scoring.scores_at(self.scores, self.as_of)
+
+    @cached_property
+    def actions(self) -> DataFrame:
+        return retention.action_list(self.scores, self.training)
+
+    @cached_property
+    def decisions(self) -> DataFrame:
+        return retention.rank_interventions(retention.price_actions(self.actions))
+
+    @cached_property
+    def scenarios(self) -> DataFrame:
+        return retention.scenario_grid(self.decisions)
+
+    @cached_property
+    def gains(self) -> DataFrame:
+        return retention.capacity_marginal_gain(self.scenarios)

@@ -1,0 +1,129 @@
+"""Published tables.
+
+Tables live in five layers (raw, staging, mart, ml, monitoring) under one root
+folder, one Parquet directory per table.  Full rebuilds replace a table,
+snapshot tables replace only the partitions of the dates they were built for,
+and the model metrics log is append-only.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LAYERS = ("raw", "staging", "mart", "ml", "monitoring")
+
+METRICS_LOG_SCHEMA = (
+    "run_ts timestamp, model_name string, auc double, log_loss double, precision double, "
+    "recall double"
+)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    When the session has none, a local-mode session gets a fresh temporary
+    folder; on a cluster that is an error, since a machine-local folder is not
+    visible to other executors.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="churnwise-checkpoint-"))
+    else:
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    return sc.getCheckpointDir()
+
+
+def run_workspace(spark: SparkSession, name: str) -> str:
+    """A new folder under the checkpoint root for one run of a job."""
+    return os.path.join(checkpoint_root(spark), "churnwise-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def publish_table(
+    df: DataFrame,
+    root: str,
+    layer: str,
+    name: str,
+    partition_by: str | None = None,
+) -> str:
+    """Create or replace table ``layer.name`` under ``root``.
+
+    With ``partition_by`` only the partitions present in ``df`` are replaced, so
+    re-running a snapshot job for one date leaves other dates untouched.
+    """
+    if layer not in LAYERS:
+        raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
+    path = os.path.join(root, layer, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer.parquet(path)
+    return path
+
+
+def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(root, layer, name))
+
+
+def append_model_metrics(metrics: DataFrame, path: str) -> str:
+    """Append rows to the model metrics log at ``path``; the log is created when absent.
+
+    ``metrics`` may use ``roc_auc`` for ``auc``; a metric it lacks is written as
+    a NULL double.  Earlier rows are never rewritten.
+    """
+    cols = set(metrics.columns)
+    auc = F.col("auc") if "auc" in cols else (F.col("roc_auc") if "roc_auc" in cols else F.lit(None))
+    out = metrics.select(
+        F.col("run_ts").cast("timestamp").alias("run_ts"),
+        F.col("model_name").cast("string").alias("model_name"),
+        auc.cast("double").alias("auc"),
+        *[
+            (F.col(c) if c in cols else F.lit(None)).cast("double").alias(c)
+            for c in ("log_loss", "precision", "recall")
+        ],
+    )
+    out.write.mode("append").parquet(path)
+    return path
+
+
+class Warehouse:
+    """A root folder of published tables, addressed by layer and name."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def path(self, layer: str, name: str) -> str:
+        return os.path.join(self.root, layer, name)
+
+    def publish(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> DataFrame:
+        publish_table(df, self.root, layer, name, partition_by)
+        return self.read(layer, name)
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        return read_table(self.spark, self.root, layer, name)
+
+    def exists(self, layer: str, name: str) -> bool:
+        path = self.path(layer, name)
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hadoop_path)
+
+    def metrics_log_path(self) -> str:
+        return self.path("monitoring", "model_metrics_history")
+
+    def read_metrics_log(self) -> DataFrame:
+        if not self.exists("monitoring", "model_metrics_history"):
+            return self.spark.createDataFrame([], METRICS_LOG_SCHEMA)
+        return self.read("monitoring", "model_metrics_history")
