@@ -37,9 +37,10 @@ def _with_customer(df: DataFrame, customers: DataFrame | None, needed: bool) ->
     return df.join(dims, "customer_id", "left")
 
 
-def risk_kpis(scores: DataFrame, high_risk: float = HIGH_RISK, snapshot_dates=None) -> DataFrame:
+def risk_kpis(scores: DataFrame, high_risk: float = HIGH_RISK, snapshot_dates=None,
+              newest_date: Column | None = None) -> DataFrame:
     """High-risk count, total MRR at risk and mean probability of the newest snapshot."""
-    rows = newest_snapshot(scores, snapshot_dates)
+    rows = newest_snapshot(scores, snapshot_dates, newest_date)
     return rows.agg(
         F.count_if(F.col("predicted_churn_prob") >= high_risk).alias("high_risk_customers"),
         F.sum("mrr_at_risk").alias("total_mrr_at_risk"),
@@ -61,11 +62,12 @@ def risk_by_segment(
     by: str = "plan_tier",
     snapshot_dates=None,
     plan_tiers=None,
+    newest_date: Column | None = None,
 ) -> DataFrame:
     """MRR at risk by plan tier (or country), largest first; customers without a dimension row form NULL."""
     if by not in ("plan_tier", "country"):
         raise ValueError("by must be plan_tier or country")
-    rows = _with_customer(newest_snapshot(scores, snapshot_dates), customers, True)
+    rows = _with_customer(newest_snapshot(scores, snapshot_dates, newest_date), customers, True)
     rows = _in(rows, "plan_tier", plan_tiers)
     return (
         rows.groupBy(by)
@@ -84,17 +86,18 @@ def champion_summary(champion: DataFrame) -> DataFrame:
     )
 
 
-def _selected(decisions: DataFrame, customers: DataFrame | None, snapshot_dates, plan_tiers) -> DataFrame:
-    rows = newest_snapshot(decisions, snapshot_dates).where(F.col("selected_for_intervention"))
+def _selected(decisions: DataFrame, customers: DataFrame | None, snapshot_dates, plan_tiers,
+              newest_date: Column | None = None) -> DataFrame:
+    rows = newest_snapshot(decisions, snapshot_dates, newest_date).where(F.col("selected_for_intervention"))
     if plan_tiers is not None:
         rows = _in(_with_customer(rows, customers, True), "plan_tier", plan_tiers)
     return rows
 
 
 def cohort_kpis(decisions: DataFrame, customers: DataFrame | None = None, snapshot_dates=None,
-                plan_tiers=None) -> DataFrame:
+                plan_tiers=None, newest_date: Column | None = None) -> DataFrame:
     """Size, expected saving and MRR at risk of the selected outreach cohort."""
-    rows = _selected(decisions, customers, snapshot_dates, plan_tiers)
+    rows = _selected(decisions, customers, snapshot_dates, plan_tiers, newest_date)
     return rows.agg(
         F.count(F.lit(1)).alias("selected_customers"),
         F.sum("expected_mrr_saved").alias("total_expected_mrr_saved"),
@@ -103,9 +106,9 @@ def cohort_kpis(decisions: DataFrame, customers: DataFrame | None = None, snapsh
 
 
 def intervention_shortlist(decisions: DataFrame, customers: DataFrame, snapshot_dates=None, plan_tiers=None,
-                           drivers=None) -> DataFrame:
+                           drivers=None, newest_date: Column | None = None) -> DataFrame:
     """Selected customers by rank with their plan tier (at most 200 rows)."""
-    rows = _with_customer(newest_snapshot(decisions, snapshot_dates).where(F.col("selected_for_intervention")),
+    rows = _with_customer(newest_snapshot(decisions, snapshot_dates, newest_date).where(F.col("selected_for_intervention")),
                           customers, True)
     rows = _in(_in(rows, "plan_tier", plan_tiers), "primary_risk_driver", drivers)
     return rows.orderBy("snapshot_date", "priority_rank").limit(SHORTLIST_LIMIT).select(
@@ -115,11 +118,11 @@ def intervention_shortlist(decisions: DataFrame, customers: DataFrame, snapshot_
 
 
 def cohort_mix(decisions: DataFrame, customers: DataFrame | None = None, by: str = "primary_risk_driver",
-               snapshot_dates=None, plan_tiers=None) -> DataFrame:
+               snapshot_dates=None, plan_tiers=None, newest_date: Column | None = None) -> DataFrame:
     """Selected customers counted by risk driver (or policy action), largest group first."""
     if by not in ("primary_risk_driver", "policy_action_name"):
         raise ValueError("by must be primary_risk_driver or policy_action_name")
-    rows = _selected(decisions, customers, snapshot_dates, plan_tiers)
+    rows = _selected(decisions, customers, snapshot_dates, plan_tiers, newest_date)
     return (
         rows.groupBy(by)
         .agg(F.count(F.lit(1)).alias("customers"))

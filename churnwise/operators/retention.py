@@ -14,6 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.functions import as_date
 from churnwise.operators.ordering import global_row_number, latest_per_key
 
 # Risk-driver rules in priority order; the first matching rule wins:
@@ -203,13 +204,20 @@ def capacity_marginal_gain(scenarios: DataFrame, capacities: Iterable[int] = DEF
     )
 
 
-def newest_snapshot(df: DataFrame, snapshot_dates: Iterable[str | dt.date] | None = None) -> DataFrame:
-    """Rows of the given snapshot dates, or of the newest snapshot when none are given."""
-    if snapshot_dates is not None:
-        from churnwise.functions import as_date
+def newest_snapshot(
+    df: DataFrame, snapshot_dates: Iterable[str | dt.date] | None = None, newest_date: Column | None = None
+) -> DataFrame:
+    """Rows of the given snapshot dates, or of the newest snapshot when none are given.
 
+    ``newest_date`` may supply the newest date as a cheaper expression (for
+    example a scalar subquery over the source table); by default it is the
+    maximum of ``df`` itself.
+    """
+    if snapshot_dates is not None:
         return df.where(F.col("snapshot_date").isin(*[as_date(d) for d in snapshot_dates]))
-    return df.where(F.col("snapshot_date") == df.select(F.max("snapshot_date")).scalar())
+    if newest_date is None:
+        newest_date = df.select(F.max("snapshot_date")).scalar()
+    return df.where(F.col("snapshot_date") == newest_date)
 
 
 def customer_risk(scores: DataFrame, decisions: DataFrame, customer_ids: Sequence[str] | None = None) -> DataFrame:
@@ -224,11 +232,12 @@ def customer_risk(scores: DataFrame, decisions: DataFrame, customer_ids: Sequenc
     return latest.join(decision, ["customer_id", "snapshot_date"], "left")
 
 
-def top_interventions(decisions: DataFrame, limit: int = 50, snapshot_dates=None) -> DataFrame:
+def top_interventions(decisions: DataFrame, limit: int = 50, snapshot_dates=None,
+                      newest_date: Column | None = None) -> DataFrame:
     """Selected customers of the newest snapshot by rank; ``limit`` must be 1..500."""
     if not 1 <= int(limit) <= 500:
         raise ValueError("limit must be between 1 and 500")
-    rows = newest_snapshot(decisions, snapshot_dates).where(F.col("selected_for_intervention"))
+    rows = newest_snapshot(decisions, snapshot_dates, newest_date).where(F.col("selected_for_intervention"))
     return rows.orderBy("priority_rank").limit(int(limit)).select(
         "snapshot_date", "customer_id", "predicted_churn_prob", "monthly_mrr", "mrr_at_risk",
         "primary_risk_driver", "policy_action_name", "expected_mrr_saved", "roi_score", "priority_rank",

@@ -110,3 +110,20 @@ def normalize_predictions(
 
 def scores_at(scores: DataFrame, as_of: str | dt.date) -> DataFrame:
     return scores.where(F.col("snapshot_date") == F.lit(as_date(as_of)))
+
+
+def labelled_predictions(
+    df: DataFrame, as_of: str | dt.date | None = None, label: str = "churned_30d", position: int = 1
+) -> DataFrame:
+    """Scores with their label column, one row per snapshot and customer (copies kept once).
+
+    With ``as_of`` only that snapshot is kept.
+    """
+    rows = df if as_of is None else df.where(F.col("snapshot_date") == F.lit(as_date(as_of)))
+    rows = rows.dropDuplicates(["snapshot_date", _find_id_column(rows)])
+    return rows.select(
+        F.col("snapshot_date"),
+        F.col(f"`{_find_id_column(rows)}`").cast("string").alias("customer_id"),
+        probability_column(rows, label, position).alias("predicted_churn_prob"),
+        F.col(label).cast("long").alias(label),
+    )

@@ -11,8 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import features, marts, monitoring, quality, reports, retention, staging
-from churnwise.plans.context import DEFAULT_AS_OF, DEFAULT_RUN_TS, DEFAULT_SELECTION_TS, RetentionInputs
+from churnwise.operators import (
+    evaluations,
+    features,
+    histories,
+    marts,
+    models,
+    monitoring,
+    quality,
+    reports,
+    retention,
+    scoring,
+    staging,
+)
+from churnwise.plans import jobs
+from churnwise.plans.context import (
+    DEFAULT_AS_OF,
+    DEFAULT_BACKFILL_DATES,
+    DEFAULT_RUN_TS,
+    DEFAULT_SELECTION_TS,
+    RetentionInputs,
+)
+from churnwise.sources.tables import RAW_SCHEMAS
+from churnwise.sources.warehouse import Warehouse, run_workspace
+from churnwise.streaming import usage as usage_stream
 
 
 def _inputs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> RetentionInputs:
@@ -97,7 +119,8 @@ def capacity_marginal_gain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 
 
 def top_interventions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit: int = 200) -> DataFrame:
-    return retention.top_interventions(_inputs(spark, root, as_of).decisions, limit)
+    inp = _inputs(spark, root, as_of)
+    return retention.top_interventions(inp.decisions_newest, limit, newest_date=inp.newest_date)
 
 
 def customer_risk(spark: SparkSession, root: str, customer_ids=None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -157,11 +180,12 @@ def quality_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_ts=D
 
 def risk_by_segment(spark: SparkSession, root: str, by: str = "plan_tier", as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, root, as_of)
-    return reports.risk_by_segment(inp.scores, inp.customers, by)
+    return reports.risk_by_segment(inp.scores, inp.customers, by, newest_date=inp.newest_date)
 
 
 def risk_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.risk_kpis(_inputs(spark, root).scores)
+    inp = _inputs(spark, root)
+    return reports.risk_kpis(inp.scores, newest_date=inp.newest_date)
 
 
 def risk_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -174,17 +198,17 @@ def champion_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, root, as_of)
-    return reports.cohort_kpis(inp.decisions, inp.customers)
+    return reports.cohort_kpis(inp.decisions_newest, inp.customers, newest_date=inp.newest_date)
 
 
 def cohort_mix(spark: SparkSession, root: str, by: str = "primary_risk_driver", as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, root, as_of)
-    return reports.cohort_mix(inp.decisions, inp.customers, by)
+    return reports.cohort_mix(inp.decisions_newest, inp.customers, by, newest_date=inp.newest_date)
 
 
 def intervention_shortlist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, root, as_of)
-    return reports.intervention_shortlist(inp.decisions, inp.customers)
+    return reports.intervention_shortlist(inp.decisions_newest, inp.customers, newest_date=inp.newest_date)
 
 
 def auc_history(spark: SparkSession, root: str) -> DataFrame:
@@ -222,3 +246,100 @@ def explore(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
         sort=[("snapshot_date", False), ("total_mrr_at_risk", True)],
         customers=inp.customers,
     )
+
+
+# Derived histories ---------------------------------------------------------------------------
+
+
+def expand_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return histories.expand_invoices(_inputs(spark, root).clean, as_of)
+
+
+def expand_tickets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return histories.expand_tickets(_inputs(spark, root).clean, as_of)
+
+
+def expand_usage_days(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return histories.expand_usage_days(_inputs(spark, root).clean, as_of)
+
+
+def expand_usage_events(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return histories.expand_usage_events(histories.expand_usage_days(_inputs(spark, root).clean, as_of))
+
+
+# Models and evaluations ----------------------------------------------------------------------
+
+
+def evaluate_classifier(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Quality of the batch predictions of ``as_of`` against their own label."""
+    inp = _inputs(spark, root, as_of)
+    labelled = scoring.labelled_predictions(inp.predictions, as_of)
+    return models.evaluate_classifier(labelled, label="churned_30d")
+
+
+def extract_eval_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return evaluations.extract_eval_metrics(_inputs(spark, root).eval_documents)
+
+
+# Jobs that publish tables --------------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, job: str) -> Warehouse:
+    return Warehouse(spark, run_workspace(spark, job))
+
+
+def subscription_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return jobs.publish_subscription_snapshot(_inputs(spark, root, as_of), _warehouse(spark, "subscription_snapshot"))
+
+
+def health_backfill(spark: SparkSession, root: str, dates=DEFAULT_BACKFILL_DATES) -> DataFrame:
+    return jobs.health_backfill(_inputs(spark, root), _warehouse(spark, "health_backfill"), dates)
+
+
+def staging_quality_gate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return jobs.staging_quality_gate(_inputs(spark, root, as_of))
+
+
+def daily_model_monitoring(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return jobs.daily_model_monitoring(_inputs(spark, root, as_of), _warehouse(spark, "daily_model_monitoring"))
+
+
+def log_model_evaluations(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.log_model_evaluations(_inputs(spark, root).eval_documents, _warehouse(spark, "log_model_evaluations"))
+
+
+def train_baseline(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    _, coefficients = jobs.train_and_save_baseline(_inputs(spark, root, as_of), _warehouse(spark, "train_baseline"))
+    return coefficients
+
+
+def train_challenger(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wh = _warehouse(spark, "train_challenger")
+    _, board = models.train_challenger(_inputs(spark, root, as_of).training, path=wh.path(*jobs.CHALLENGER_MODEL_PATH))
+    return board
+
+
+def daily_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the daily refresh; returns its run log (a failed quality gate stops it before training)."""
+    return jobs.daily_refresh(_inputs(spark, root, as_of), _warehouse(spark, "daily_refresh"), raise_on_gate=False)
+
+
+def weekly_retrain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the weekly retrain; returns the challenger leaderboard, or the failed gate's test results."""
+    return jobs.weekly_retrain(_inputs(spark, root, as_of), _warehouse(spark, "weekly_retrain"), raise_on_gate=False)
+
+
+def ingest_usage_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the whole message stream once (available-now trigger) and return the raw stream table."""
+    work = run_workspace(spark, "ingest_usage_stream")
+    table, ckpt = f"{work}/raw/usage_events_stream", f"{work}/checkpoints/usage_events_stream"
+    usage_stream.ingest_usage_stream(usage_stream.read_message_stream(spark, root), table, ckpt).awaitTermination()
+    return spark.read.schema(RAW_SCHEMAS["usage_events"]).parquet(table)
+
+
+def stream_usage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the whole message stream into daily counts once and return the current table."""
+    work = run_workspace(spark, "stream_usage_daily")
+    table, ckpt = f"{work}/mart/usage_daily_stream_changes", f"{work}/checkpoints/usage_daily_stream"
+    usage_stream.stream_usage_daily(usage_stream.read_message_stream(spark, root), table, ckpt).awaitTermination()
+    return usage_stream.read_stream_usage_daily(spark, table)

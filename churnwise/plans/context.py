@@ -10,6 +10,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise.functions import as_date
 from churnwise.operators import features, retention, scoring, staging
@@ -97,6 +98,22 @@ class RetentionInputs:
     def scores_as_of(self) -> DataFrame:
         return scoring.scores_at(self.scores, self.as_of)
 
+    @cached_property
+    def newest_date(self):
+        """Newest snapshot date of the batch predictions, as a scalar subquery over one column."""
+        return self.predictions.select(F.max("snapshot_date")).scalar()
+
+    @cached_property
+    def scores_newest(self) -> DataFrame:
+        return self.scores.where(F.col("snapshot_date") == self.newest_date)
+
+    @cached_property
+    def decisions_newest(self) -> DataFrame:
+        """Decisions of the newest snapshot only; ranking is per snapshot, so this equals
+        filtering ``decisions`` but ranks one snapshot instead of all."""
+        return retention.rank_interventions(retention.price_actions(retention.action_list(self.scores_newest,
+                                                                                          self.training)))
+
     @cached_property
     def actions(self) -> DataFrame:
         return retention.action_list(self.scores, self.training)

@@ -1,0 +1,247 @@
+"""Batch jobs that publish tables: snapshots, backfills, monitoring, model training,
+metrics logging and the daily and weekly refreshes.
+
+Each job writes into a ``Warehouse`` (a root folder with five layers).
+Snapshot tables are partitioned by ``snapshot_date`` and written with dynamic
+partition overwrite, so a rerun for one date replaces only that date.  The
+metrics log is append-only.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from churnwise.functions import as_date, timestamp_literal
+from churnwise.operators import (
+    evaluations,
+    features,
+    marts,
+    models,
+    monitoring,
+    quality,
+    retention,
+    scoring,
+    staging,
+)
+from churnwise.plans.context import (
+    DEFAULT_BACKFILL_DATES,
+    DEFAULT_RUN_TS,
+    DEFAULT_SELECTION_TS,
+    RetentionInputs,
+)
+from churnwise.sources.warehouse import Warehouse, append_model_metrics
+
+BASELINE_MODEL_PATH = ("ml", "churn_baseline_model")
+CHALLENGER_MODEL_PATH = ("ml", "churn_challenger_model")
+
+# Declared column tests of the staged tables: (table, column).
+NOT_NULL_TESTS = (
+    ("clean_subscribers", "customer_id"),
+    ("subscriptions", "customer_id"),
+    ("customer_dimension", "customer_id"),
+    ("usage_daily", "customer_id"),
+    ("billing_monthly", "customer_id"),
+    ("support_monthly", "customer_id"),
+    ("health_snapshot", "customer_id"),
+    ("subscription_snapshot", "monthly_mrr"),
+    ("training_set", "churned_30d"),
+)
+UNIQUE_TESTS = (
+    ("clean_subscribers", "customer_id"),
+    ("subscriptions", "customer_id"),
+    ("customer_dimension", "customer_id"),
+)
+
+
+def _snapshot_rows(df: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
+    return df.where(F.col("snapshot_date").isin(*[as_date(d) for d in dates]))
+
+
+def publish_subscription_snapshot(inputs: RetentionInputs, wh: Warehouse) -> DataFrame:
+    """Write the subscription snapshot of ``as_of``, replacing only that date's partition."""
+    snap = staging.subscription_snapshot(inputs.subscriptions, inputs.as_of)
+    out = wh.publish(snap, "mart", "fact_subscription_daily", partition_by="snapshot_date")
+    return _snapshot_rows(out, [inputs.as_of]).select(*snap.columns)
+
+
+def health_backfill(inputs: RetentionInputs, wh: Warehouse, dates: Iterable = DEFAULT_BACKFILL_DATES) -> DataFrame:
+    """Rebuild health snapshots for past dates in one pass; only those dates' partitions change.
+
+    Each date sees only activity dated on or before it, and subscriptions are
+    derived as of that date.
+    """
+    ds = sorted({as_date(d) for d in dates})
+    health = features.health_features(inputs.clean, inputs.events, inputs.invoices, inputs.tickets, ds)
+    out = wh.publish(health.select(*features.HEALTH_COLUMNS), "mart", "customer_health_snapshot_daily",
+                     partition_by="snapshot_date")
+    return _snapshot_rows(out, ds).select(*features.HEALTH_COLUMNS)
+
+
+def staged_tables(inputs: RetentionInputs) -> dict[str, DataFrame]:
+    return {
+        "clean_subscribers": inputs.clean,
+        "subscriptions": inputs.subscriptions,
+        "customer_dimension": inputs.customers,
+        "subscription_snapshot": staging.subscription_snapshot(inputs.subscriptions, inputs.as_of),
+        "usage_daily": marts.usage_daily(inputs.events, inputs.as_of),
+        "billing_monthly": marts.billing_monthly(inputs.invoices, inputs.as_of),
+        "support_monthly": marts.support_monthly(inputs.tickets, inputs.as_of),
+        "health_snapshot": inputs.health,
+        "training_set": inputs.training,
+    }
+
+
+def staging_quality_gate(inputs: RetentionInputs) -> DataFrame:
+    """Results of every declared not-null and unique test on the staged tables."""
+    return quality.column_tests(staged_tables(inputs), NOT_NULL_TESTS, UNIQUE_TESTS)
+
+
+def run_quality_gate(inputs: RetentionInputs, wh: Warehouse) -> list[dict]:
+    """Write all test results, then raise ``QualityGateError`` if any test failed."""
+    results = wh.publish(staging_quality_gate(inputs), "monitoring", "staging_test_results")
+    return quality.enforce_gate(results)
+
+
+def daily_model_monitoring(
+    inputs: RetentionInputs,
+    wh: Warehouse,
+    scores: DataFrame | None = None,
+    log: DataFrame | None = None,
+    run_ts=DEFAULT_SELECTION_TS,
+) -> DataFrame:
+    """Write score statistics, the score distribution and top-decile quality for ``as_of``
+    (replacing that date only) and replace the champion table; return the day's summary row."""
+    as_of = inputs.as_of
+    scores = inputs.scores_as_of if scores is None else scoring.scores_at(scores, as_of)
+    log = inputs.metrics_log if log is None else log
+    stats = wh.publish(monitoring.score_stats_by_day(scores), "monitoring", "score_distribution_daily",
+                       partition_by="snapshot_date")
+    wh.publish(monitoring.score_distribution(scores, as_of), "monitoring", "prediction_distribution",
+               partition_by="snapshot_date")
+    top = wh.publish(monitoring.top_decile_quality(scores, inputs.training, as_of), "monitoring",
+                     "precision_recall_top10_daily", partition_by="snapshot_date")
+    champion = wh.publish(monitoring.pick_champion(log, run_ts), "monitoring", "model_champion")
+    day = F.lit(as_of)
+    parts = [
+        stats.where(F.col("snapshot_date") == day).select("scored_customers", "avg_score", "std_score"),
+        top.where(F.col("snapshot_date") == day).select("precision_at_10", "recall_at_10"),
+        champion.select("champion_model_name"),
+    ]
+    # Each part has at most one row: stack them and read every column with one aggregate.
+    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return stacked.agg(
+        *[F.max(c).alias(c) for c in ("scored_customers", "avg_score", "std_score", "precision_at_10",
+                                      "recall_at_10", "champion_model_name")]
+    ).select(day.alias("snapshot_date"), "*")
+
+
+def log_model_evaluations(documents: DataFrame, wh: Warehouse) -> DataFrame:
+    """Append one metrics-log row per evaluation document; the log is created when absent."""
+    append_model_metrics(evaluations.metrics_log_rows(documents), wh.metrics_log_path())
+    return wh.read_metrics_log()
+
+
+def train_and_save_baseline(inputs: RetentionInputs, wh: Warehouse):
+    model = models.train_baseline(inputs.training, wh.path(*BASELINE_MODEL_PATH))
+    return model, models.coefficient_table(model)
+
+
+def publish_retention(inputs: RetentionInputs, wh: Warehouse, scores: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Write action list, decisions, scenarios, marginal gains and quality results for ``as_of``."""
+    day_scores = scoring.scores_at(scores, inputs.as_of)
+    actions = wh.publish(retention.action_list(day_scores, inputs.training), "mart", "retention_action_list",
+                         partition_by="snapshot_date")
+    decisions = wh.publish(retention.rank_interventions(retention.price_actions(_snapshot_rows(actions, [inputs.as_of]))),
+                           "mart", "retention_decision_engine", partition_by="snapshot_date")
+    decisions = _snapshot_rows(decisions, [inputs.as_of])
+    scenarios = wh.publish(retention.scenario_grid(decisions), "mart", "retention_what_if_simulator",
+                           partition_by="snapshot_date")
+    scenarios = _snapshot_rows(scenarios, [inputs.as_of])
+    wh.publish(retention.capacity_marginal_gain(scenarios), "mart", "retention_capacity_marginal_gain",
+               partition_by="snapshot_date")
+    wh.publish(quality.quality_report(inputs.customers, inputs.training, day_scores, decisions, scenarios, run_ts),
+               "monitoring", "data_quality_mart_ml")
+    return decisions
+
+
+def _run_log(wh: Warehouse, job: str, steps: list[tuple[str, str, str]], run_ts) -> DataFrame:
+    rows = wh.spark.createDataFrame(steps, "step string, status string, detail string").select(
+        timestamp_literal(run_ts).alias("run_ts"), F.lit(job).alias("job"), "step", "status", "detail")
+    rows.write.mode("append").parquet(wh.path("monitoring", "job_runs"))
+    return wh.read("monitoring", "job_runs").where(F.col("job") == job)
+
+
+def daily_refresh(inputs: RetentionInputs, wh: Warehouse, run_ts=DEFAULT_RUN_TS, raise_on_gate: bool = True) -> DataFrame:
+    """Daily batch: stage and publish marts and features, gate on quality, train and
+    score the baseline, then write monitoring and retention tables.
+
+    A failed gate stops the run before training; every test result is written
+    first.  Returns the run log.
+    """
+    steps: list[tuple[str, str, str]] = []
+    for name, df in staged_tables(inputs).items():
+        layer = "staging" if name in ("clean_subscribers", "subscriptions") else "mart"
+        wh.publish(df, layer, name, partition_by="snapshot_date" if "snapshot_date" in df.columns else None)
+    steps.append(("build", "done", "staged tables, marts and features published"))
+    try:
+        run_quality_gate(inputs, wh)
+        steps.append(("quality_gate", "passed", ""))
+    except quality.QualityGateError as err:
+        steps.append(("quality_gate", "stopped", ", ".join(err.failed)))
+        log = _run_log(wh, "daily_refresh", steps, run_ts)
+        if raise_on_gate:
+            raise
+        return log
+    model, _ = train_and_save_baseline(inputs, wh)
+    scores = wh.publish(models.score_customers(model, inputs.training, inputs.as_of), "ml", "customer_churn_scores",
+                        partition_by="snapshot_date")
+    steps.append(("train_and_score", "done", "baseline trained and training rows scored"))
+    if not wh.exists("monitoring", "model_metrics_history"):
+        append_model_metrics(inputs.metrics_log, wh.metrics_log_path())
+    labelled = _snapshot_rows(scores, [inputs.as_of]).join(
+        inputs.training.select("customer_id", "churned_30d"), "customer_id")
+    metrics = models.evaluate_classifier(labelled).select(
+        timestamp_literal(run_ts).alias("run_ts"), F.lit(monitoring.BASELINE_MODEL).alias("model_name"), "*")
+    append_model_metrics(metrics, wh.metrics_log_path())
+    daily_model_monitoring(inputs, wh, scores=scores, log=wh.read_metrics_log())
+    steps.append(("monitoring", "done", "score statistics, distribution, top decile and champion written"))
+    publish_retention(inputs, wh, scores, run_ts)
+    steps.append(("retention", "done", "action list, decisions, scenarios, gains and quality results written"))
+    return _run_log(wh, "daily_refresh", steps, run_ts)
+
+
+def weekly_retrain(
+    inputs: RetentionInputs, wh: Warehouse, run_ts=DEFAULT_RUN_TS, raise_on_gate: bool = True
+) -> DataFrame:
+    """Weekly batch: rebuild features, gate, train the baseline and the challenger, log
+    both evaluations, refresh monitoring and the champion.  Retention tables are left alone.
+
+    Returns the challenger leaderboard.
+    """
+    for name, df in staged_tables(inputs).items():
+        layer = "staging" if name in ("clean_subscribers", "subscriptions") else "mart"
+        wh.publish(df, layer, name, partition_by="snapshot_date" if "snapshot_date" in df.columns else None)
+    try:
+        run_quality_gate(inputs, wh)
+    except quality.QualityGateError:
+        if raise_on_gate:
+            raise
+        return wh.read("monitoring", "staging_test_results")
+    baseline, _ = train_and_save_baseline(inputs, wh)
+    challenger, board = models.train_challenger(inputs.training, path=wh.path(*CHALLENGER_MODEL_PATH))
+    if not wh.exists("monitoring", "model_metrics_history"):
+        append_model_metrics(inputs.metrics_log, wh.metrics_log_path())
+    labels = inputs.training.select("customer_id", "churned_30d")
+    for name, model in ((monitoring.BASELINE_MODEL, baseline), (monitoring.CHALLENGER_MODEL, challenger)):
+        scored = models.score_customers(model, inputs.training, inputs.as_of).join(labels, "customer_id")
+        metrics = models.evaluate_classifier(scored).select(
+            timestamp_literal(run_ts).alias("run_ts"), F.lit(name).alias("model_name"), "*")
+        append_model_metrics(metrics, wh.metrics_log_path())
+    baseline_scores = models.score_customers(baseline, inputs.training, inputs.as_of)
+    daily_model_monitoring(inputs, wh, scores=baseline_scores, log=wh.read_metrics_log())
+    wh.publish(board.withColumn("run_ts", timestamp_literal(run_ts)), "ml", "challenger_leaderboard")
+    return wh.read("ml", "challenger_leaderboard")

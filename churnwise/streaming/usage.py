@@ -1,0 +1,110 @@
+"""Usage events from the message stream.
+
+Messages carry UTF-8 JSON objects with ``event_id``, ``customer_id``,
+``event_ts`` (UTC text ``yyyy-MM-dd HH:mm:ss``) and ``event_type``.
+
+* ``ingest_usage_stream`` decodes messages and appends them to the raw stream
+  table.  It is stateless: redelivered, late and old events are appended like
+  any other, and a value that is not a JSON object gives no row.
+* ``stream_usage_daily`` keeps per-customer daily counts.  A streaming
+  aggregate holds the counts in checkpointed state; each micro-batch writes
+  the keys it changed, tagged with its batch id, into its own folder of the
+  changes table (idempotent when a batch is replayed).  The current daily
+  table is the newest change per key (``read_stream_usage_daily``).
+
+Both jobs checkpoint progress, so a stop and restart neither loses nor
+repeats messages.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from churnwise.functions import utc_date, utc_timestamp_from_text
+from churnwise.operators.ordering import latest_per_key
+from churnwise.sources.tables import RAW_SCHEMAS
+
+EVENT_COLUMNS = ("event_id", "customer_id", "event_ts", "event_type")
+
+
+def _field(v: Column, name: str) -> Column:
+    return F.try_variant_get(v, f"$.{name}", "string")
+
+
+def decode_usage_messages(messages: DataFrame) -> DataFrame:
+    """Decode message values into usage events; works on batch and streaming frames.
+
+    Fields keep their text as sent (a JSON number becomes its decimal text);
+    a missing or NULL field, or a time in any other form, is NULL; unknown
+    fields are dropped.
+    """
+    v = F.try_parse_json(F.col("value"))
+    objects = messages.select(v.alias("_v")).where(F.schema_of_variant(F.col("_v")).startswith("OBJECT"))
+    return objects.select(
+        _field(F.col("_v"), "event_id").alias("event_id"),
+        _field(F.col("_v"), "customer_id").alias("customer_id"),
+        utc_timestamp_from_text(_field(F.col("_v"), "event_ts")).alias("event_ts"),
+        _field(F.col("_v"), "event_type").alias("event_type"),
+    )
+
+
+def read_message_stream(spark: SparkSession, folder: str, name: str = "usage_messages",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of message files ``<name>.parquet`` (or a folder of them) under ``folder``."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["usage_messages"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = os.path.join(folder, name + ".parquet")
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", name + ".parquet").parquet(folder)
+
+
+def ingest_usage_stream(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Append decoded usage events to the Parquet table at ``path``.
+
+    The file sink and checkpoint together make the append exactly-once across restarts.
+    """
+    writer = (
+        decode_usage_messages(messages)
+        .writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time
+                                                                                     or "1 minute")
+    return writer.start()
+
+
+def stream_usage_daily(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Keep per-customer daily usage counts from the stream at ``path`` (a changes table)."""
+    events = decode_usage_messages(messages).where(F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull())
+    counts = events.groupBy("customer_id", utc_date("event_ts").alias("usage_date")).agg(
+        F.count(F.lit(1)).alias("usage_events")
+    )
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        (batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}")))
+
+    writer = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_changes)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time
+                                                                                     or "1 minute")
+    return writer.start()
+
+
+def read_stream_usage_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Current daily usage counts: the newest change of each (customer, day)."""
+    changes = spark.read.parquet(path)
+    return latest_per_key(changes, ["customer_id", "usage_date"], ["batch_id"]).select(
+        "customer_id", "usage_date", "usage_events")
