@@ -1,0 +1,11 @@
+WITH {staged_subscribers}, {usage_features}, {retention_inputs}
+SELECT
+  b.snapshot_date,
+  b.risk_threshold,
+  b.capacity_limit AS base_capacity,
+  n.capacity_limit AS new_capacity,
+  n.net_expected_value - b.net_expected_value AS marginal_net_value
+FROM scenarios b
+JOIN scenarios n
+  ON n.snapshot_date = b.snapshot_date AND n.risk_threshold = b.risk_threshold
+ AND n.capacity_limit > b.capacity_limit

@@ -1,0 +1,21 @@
+WITH latest AS (
+  SELECT *
+  FROM model_metrics_log
+  WHERE model_name IN ('churn_logreg_baseline', 'churn_tabular_challenger')
+  QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY run_ts DESC) = 1
+),
+b AS (SELECT * FROM latest WHERE model_name = 'churn_logreg_baseline'),
+c AS (SELECT * FROM latest WHERE model_name = 'churn_tabular_challenger')
+SELECT
+  TIMESTAMPTZ '2024-07-01 00:00:00+00' AS selected_at,
+  CASE
+    WHEN c.model_name IS NULL THEN 'churn_logreg_baseline'
+    WHEN b.model_name IS NULL THEN 'churn_tabular_challenger'
+    WHEN c.auc > b.auc THEN 'churn_tabular_challenger'
+    ELSE 'churn_logreg_baseline'
+  END AS champion_model_name,
+  b.auc AS baseline_auc, b.log_loss AS baseline_log_loss, b.precision AS baseline_precision,
+  b.recall AS baseline_recall,
+  c.auc AS challenger_auc, c.log_loss AS challenger_log_loss, c.precision AS challenger_precision,
+  c.recall AS challenger_recall
+FROM b FULL OUTER JOIN c ON TRUE

@@ -1,0 +1,13 @@
+WITH scores AS (
+  SELECT CAST(predicted_churned_30d.scores[2] AS DOUBLE) AS p
+  FROM batch_predictions
+  WHERE snapshot_date = DATE '2024-06-30'
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, customer_id) = 1
+)
+SELECT
+  DATE '2024-06-30' AS snapshot_date,
+  quantile_disc(p, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS prob_deciles,
+  avg(p) AS avg_prob,
+  stddev_samp(p) AS std_prob,
+  CAST(count(*) AS BIGINT) AS scored_customers
+FROM scores
