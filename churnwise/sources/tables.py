@@ -45,11 +45,29 @@ def raw_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def _declared_columns(name: str) -> list[tuple[str, str]]:
+    """(column, type) pairs of a raw table's declared schema, split at top-level commas."""
+    parts, depth, current = [], 0, ""
+    for ch in RAW_SCHEMAS[name]:
+        depth += ch == "<"
+        depth -= ch == ">"
+        if ch == "," and depth == 0:
+            parts.append(current)
+            current = ""
+        else:
+            current += ch
+    parts.append(current)
+    return [tuple(p.strip().split(" ", 1)) for p in parts]
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` under ``root`` with its declared columns and types."""
-    df = spark.read.parquet(raw_path(root, name))
-    schema = spark.createDataFrame([], RAW_SCHEMAS[name]).schema
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read raw table ``name`` under ``root`` with its declared columns and types.
+
+    Passing the declared schema skips schema inference from file footers, and
+    every later projection prunes the Parquet read.
+    """
+    ddl = ", ".join(f"`{c}` {t}" for c, t in _declared_columns(name))
+    return spark.read.schema(ddl).parquet(raw_path(root, name))
 
 
 def load_landing_csv(spark: SparkSession, path: str) -> DataFrame:
