@@ -8,7 +8,8 @@ each partition; each row's position inside its partition comes from
 the position in the lower 33); the partition sizes form a table with at most
 one row per partition and group, whose prefix sums give every partition's
 starting offset.  That small table is broadcast back, so the big side is
-shuffled exactly once.
+shuffled exactly once.  The numbered partitions are checkpointed so that
+both uses see the same rows whatever happens to executors in between.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.sources.warehouse import checkpoint_root
+
 _LOCAL_MASK = (1 << 33) - 1
 
 
@@ -75,6 +78,12 @@ def global_row_number(
         .withColumn("_idx", F.col("_mono").bitwiseAND(F.lit(_LOCAL_MASK)))
         .drop("_mono")
     )
+    # The sizes and the rows must come from the same partitioning.  Range bounds are sampled
+    # when a plan runs, and the optimizer may prune the two uses of ``tagged`` differently, so
+    # the tagged rows are written once to the checkpoint folder and both uses read that copy.
+    # This also cuts the lineage: a lost executor re-reads the copy instead of re-sampling.
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint(eager=True)
 
     # Per (partition, group) sizes; depends only on partition contents, not on row order.
     aggs = [F.count(F.lit(1)).alias("_n")]
