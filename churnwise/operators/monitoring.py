@@ -61,7 +61,7 @@ def score_distribution_exact(scores: DataFrame, as_of: str | dt.date) -> DataFra
     prob = F.col("predicted_churn_prob")
     values = scores.select(prob.alias("v"))
     numbered = global_row_number(values, [F.col("v").asc_nulls_last()], out="pos")
-    m = values.select(F.count("v")).scalar()
+    m = numbered.select(F.count("v")).scalar()
     targets = [F.greatest(F.lit(1), F.floor((F.lit(i) * m + (DECILES - 1)) / DECILES)) for i in range(DECILES + 1)]
     v = F.col("v")
     deciles = F.array(*[F.max(F.when((F.col("pos") == t) & v.isNotNull(), v)) for t in targets])
@@ -88,7 +88,7 @@ def top_decile_quality(
         [F.col("predicted_churn_prob").desc_nulls_last(), F.col("customer_id").asc_nulls_last()],
         out="_pos",
     )
-    n = scored.select(F.count(F.lit(1))).scalar()
+    n = numbered.select(F.count(F.lit(1))).scalar()
     top = F.col("_pos") <= F.floor((n + (buckets - 1)) / buckets)
     agg = numbered.agg(
         F.count(F.lit(1)).alias("scored_customers"),
