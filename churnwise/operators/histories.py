@@ -49,11 +49,12 @@ def expand_invoices(clean: DataFrame, as_of: str | dt.date) -> DataFrame:
     subs = chosen_subscribers(clean).select(
         "customer_id", "tenure", "monthly_mrr",
         F.when(F.col("tenure") > 0, F.col("tenure")).otherwise(0).alias("_n"),
+        (stable_hash("customer_id") + stable_hash(F.concat("customer_id", F.lit(":inv")))).alias("_seed"),
     )
     numbered = global_row_number(subs, [F.col("customer_id").asc()], weight=F.col("_n"), out="_end")
     t = F.col("tenure").cast("int")
     rows = numbered.where(F.col("_n") > 0).withColumn("mo", F.explode(F.sequence(F.lit(0), t - 1)))
-    seed = stable_hash("customer_id") + F.col("mo") + stable_hash(F.concat("customer_id", F.lit(":inv")))
+    seed = F.col("_seed") + F.col("mo")
     return rows.select(
         padded_id("I", F.col("_end_before") + F.col("mo") + 1, 7).alias("invoice_id"),
         "customer_id",
@@ -72,10 +73,11 @@ def expand_tickets(clean: DataFrame, as_of: str | dt.date) -> DataFrame:
         "customer_id", "tenure",
         F.add_months(F.lit(as_of), -t.cast("int")).alias("start_date"),
         F.when(t.isNull(), F.lit(0)).otherwise(F.least(F.lit(MAX_TICKETS), F.floor(t / 6) + extra)).alias("_n"),
+        stable_hash("customer_id").alias("_r"),
     )
     numbered = global_row_number(subs, [F.col("customer_id").asc()], weight=F.col("_n"), out="_end")
     rows = numbered.where(F.col("_n") > 0).withColumn("ti", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    r = stable_hash("customer_id")
+    r = F.col("_r")
     days = (r + 11 * F.col("ti")) % F.greatest(10 * F.col("tenure"), F.lit(1))
     return rows.select(
         padded_id("T", F.col("_end_before") + F.col("ti"), 7).alias("ticket_id"),
@@ -100,9 +102,10 @@ def expand_usage_days(clean: DataFrame, as_of: str | dt.date) -> DataFrame:
         "customer_id",
         width.alias("_w"),
         intensity.cast("long").alias("_intensity"),
+        stable_hash("customer_id").alias("_r"),
         F.explode(F.sequence(F.lit(0), width - 1)).alias("day_index"),
     )
-    r = stable_hash("customer_id")
+    r = F.col("_r")
     return days.select(
         "customer_id",
         F.date_sub(F.lit(as_of), (F.col("_w") - 1 - F.col("day_index")).cast("int")).alias("usage_date"),
@@ -121,12 +124,16 @@ def expand_usage_events(usage_days: DataFrame) -> DataFrame:
     numbered = global_row_number(
         days, [F.col("customer_id").asc(), F.col("usage_date").asc()], weight=F.col("daily_events"), out="_end"
     )
-    events = numbered.withColumn("i", F.explode(F.sequence(F.lit(1), F.col("daily_events").cast("int"))))
+    per_day = numbered.select(
+        "customer_id", "_end_before", "daily_events", stable_hash("customer_id").alias("_r"),
+        F.unix_seconds(utc_midnight("usage_date")).alias("_midnight"),
+    )
+    events = per_day.withColumn("i", F.explode(F.sequence(F.lit(1), F.col("daily_events").cast("int"))))
     n = F.col("_end_before") + F.col("i")
-    r = stable_hash("customer_id")
+    r = F.col("_r")
     return events.select(
         padded_id("E", n, 9).alias("event_id"),
         "customer_id",
-        F.timestamp_seconds(F.unix_seconds(utc_midnight("usage_date")) + (r + n) % SECONDS_PER_DAY).alias("event_ts"),
+        F.timestamp_seconds(F.col("_midnight") + (r + n) % SECONDS_PER_DAY).alias("event_ts"),
         _pick(EVENT_TYPES, r + n).alias("event_type"),
     )

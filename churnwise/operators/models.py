@@ -39,7 +39,7 @@ def _feature_stages() -> list:
 
 
 def train_baseline(training: DataFrame, path: str | None = None, max_iter: int = 1000,
-                   tol: float = 1e-12) -> PipelineModel:
+                   tol: float = 1e-10) -> PipelineModel:
     """Unpenalised logistic regression of the label on the four features.
 
     A NULL feature is replaced by that feature's mean over the training rows.

@@ -125,3 +125,22 @@ def global_row_number(
         .withColumn(out + "_before", (F.col(out) - F.col(w_col)).cast("long"))
         .drop("_pid", "_idx", "_wbefore", w_col)
     )
+
+
+def sequence_ids(
+    df: DataFrame,
+    order_by: Sequence[Column],
+    prefix: str,
+    width: int,
+    out: str = "id",
+    weight: Column | None = None,
+) -> DataFrame:
+    """Gap-free ids in a total order: ``prefix`` + position zero-padded to at least ``width`` digits.
+
+    With ``weight``, each row reserves ``weight`` consecutive numbers and gets
+    the first of them, so rows expanded from it later can number themselves.
+    """
+    numbered = global_row_number(df, order_by, weight=weight, out="_seq")
+    first = F.col("_seq") if weight is None else F.col("_seq_before") + F.lit(1)
+    ids = F.concat(F.lit(prefix), F.format_string(f"%0{width}d", first.cast("long")))
+    return numbered.withColumn(out, ids).drop("_seq", "_seq_before")

@@ -183,6 +183,11 @@ def risk_by_segment(spark: SparkSession, root: str, by: str = "plan_tier", as_of
     return reports.risk_by_segment(inp.scores, inp.customers, by, newest_date=inp.newest_date)
 
 
+def risk_by_country(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """MRR at risk by country, largest first."""
+    return risk_by_segment(spark, root, "country", as_of)
+
+
 def risk_kpis(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     return reports.risk_kpis(inp.scores, newest_date=inp.newest_date)
@@ -206,6 +211,11 @@ def cohort_mix(spark: SparkSession, root: str, by: str = "primary_risk_driver",
     return reports.cohort_mix(inp.decisions_newest, inp.customers, by, newest_date=inp.newest_date)
 
 
+def cohort_mix_by_action(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Selected outreach customers counted by policy action, largest group first."""
+    return cohort_mix(spark, root, "policy_action_name", as_of)
+
+
 def intervention_shortlist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, root, as_of)
     return reports.intervention_shortlist(inp.decisions_newest, inp.customers, newest_date=inp.newest_date)
@@ -227,6 +237,11 @@ def scenario_ranking(spark: SparkSession, root: str, by: str = "net", as_of=DEFA
     return reports.scenario_ranking(_inputs(spark, root, as_of).scenarios, by)
 
 
+def scenario_ranking_by_saving(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What-if scenarios with saving and cost, largest saving first."""
+    return scenario_ranking(spark, root, "saving", as_of)
+
+
 def scenario_detail(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return reports.scenario_detail(_inputs(spark, root, as_of).scenarios)
 
@@ -343,3 +358,15 @@ def stream_usage_daily(spark: SparkSession, root: str) -> DataFrame:
     table, ckpt = f"{work}/mart/usage_daily_stream_changes", f"{work}/checkpoints/usage_daily_stream"
     usage_stream.stream_usage_daily(usage_stream.read_message_stream(spark, root), table, ckpt).awaitTermination()
     return usage_stream.read_stream_usage_daily(spark, table)
+
+
+def baseline_scores(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fit the baseline on the training set and score every training row (the daily scoring step)."""
+    inp = _inputs(spark, root, as_of)
+    model = models.train_baseline(inp.training)
+    return models.score_customers(model, inp.training, as_of)
+
+
+def split_training_set(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Training rows with their train, validation or test assignment."""
+    return models.split_dataset(_inputs(spark, root, as_of).training)
