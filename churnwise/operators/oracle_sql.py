@@ -19,7 +19,8 @@ PARTS = ("staged_subscribers", "usage_features", "retention_inputs")
 
 def oracle_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return re.sub(r"\{(\w+)\}", lambda m: (SQL_DIR / f"{m.group(1)}.sql").read_text().strip(), text)
+    pattern = r"\{(" + "|".join(PARTS) + r")\}"
+    return re.sub(pattern, lambda m: (SQL_DIR / f"{m.group(1)}.sql").read_text().strip(), text)
 
 
 def all_oracle_sql() -> dict[str, str]:

@@ -1,0 +1,23 @@
+WITH latest AS (
+  SELECT *
+  FROM model_metrics_log
+  WHERE model_name IN ('churn_logreg_baseline', 'churn_tabular_challenger')
+  QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY run_ts DESC) = 1
+),
+b AS (SELECT * FROM latest WHERE model_name = 'churn_logreg_baseline'),
+c AS (SELECT * FROM latest WHERE model_name = 'churn_tabular_challenger'),
+champion AS (
+  SELECT
+    CASE
+      WHEN c.model_name IS NULL THEN 'churn_logreg_baseline'
+      WHEN b.model_name IS NULL THEN 'churn_tabular_challenger'
+      WHEN c.auc > b.auc THEN 'churn_tabular_challenger'
+      ELSE 'churn_logreg_baseline'
+    END AS champion_model_name,
+    b.auc AS baseline_auc,
+    c.auc AS challenger_auc
+  FROM b FULL OUTER JOIN c ON TRUE
+)
+SELECT max(champion_model_name) AS champion_model_name, max(baseline_auc) AS baseline_auc,
+  max(challenger_auc) AS challenger_auc
+FROM champion

@@ -1,0 +1,14 @@
+WITH {staged_subscribers}, {usage_features}, {retention_inputs},
+gains AS (
+  SELECT b.risk_threshold, b.capacity_limit AS base_capacity, n.capacity_limit AS new_capacity,
+    n.net_expected_value - b.net_expected_value AS marginal_net_value
+  FROM scenarios b
+  JOIN scenarios n
+    ON n.snapshot_date = b.snapshot_date AND n.risk_threshold = b.risk_threshold
+   AND n.capacity_limit > b.capacity_limit
+)
+SELECT base_capacity, new_capacity, risk_threshold, sum(marginal_net_value) AS marginal_net_value
+FROM gains
+GROUP BY 1, 2, 3
+ORDER BY marginal_net_value DESC
+LIMIT 500

@@ -1,0 +1,10 @@
+WITH {staged_subscribers}, {usage_features}, {retention_inputs}
+SELECT scenario_id, capacity_limit, risk_threshold,
+  CAST(sum(selected_customers) AS BIGINT) AS selected_customers,
+  sum(total_expected_mrr_saved) AS total_expected_mrr_saved,
+  sum(total_action_cost) AS total_action_cost,
+  sum(net_expected_value) AS net_expected_value
+FROM scenarios
+GROUP BY 1, 2, 3
+ORDER BY net_expected_value DESC
+LIMIT 500
