@@ -34,6 +34,15 @@ class RetentionInputs:
         self.root = root
         self.as_of = as_date(as_of)
 
+    def adopt(self, **tables: DataFrame) -> RetentionInputs:
+        """Use already materialised tables (for example published copies) in place of the
+        derived ones, so later steps read them instead of recomputing their lineage."""
+        for name, df in tables.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise ValueError(f"unknown derived table {name!r}")
+            self.__dict__[name] = df
+        return self
+
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.root, name)
 

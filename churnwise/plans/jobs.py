@@ -102,8 +102,7 @@ def staging_quality_gate(inputs: RetentionInputs) -> DataFrame:
 
 def run_quality_gate(inputs: RetentionInputs, wh: Warehouse) -> list[dict]:
     """Write all test results, then raise ``QualityGateError`` if any test failed."""
-    results = wh.publish(staging_quality_gate(inputs), "monitoring", "staging_test_results")
-    return quality.enforce_gate(results)
+    return _gate(inputs, wh, staged_tables(inputs))
 
 
 def daily_model_monitoring(
@@ -175,20 +174,61 @@ def _run_log(wh: Warehouse, job: str, steps: list[tuple[str, str, str]], run_ts)
     return wh.read("monitoring", "job_runs").where(F.col("job") == job)
 
 
+# Where each staged table is published: (layer, name, partitioned by snapshot date).
+STAGED_LAYOUT = {
+    "clean_subscribers": ("staging", "clean_subscribers", False),
+    "subscriptions": ("staging", "subscriptions", False),
+    "customer_dimension": ("mart", "dim_customer", False),
+    "subscription_snapshot": ("mart", "fact_subscription_daily", True),
+    "usage_daily": ("mart", "fact_usage_daily", False),
+    "billing_monthly": ("mart", "fact_billing_monthly", False),
+    "support_monthly": ("mart", "fact_support_monthly", False),
+    "health_snapshot": ("mart", "customer_health_snapshot_daily", True),
+    "training_set": ("ml", "fct_churn_training", True),
+}
+
+
+def publish_staged(inputs: RetentionInputs, wh: Warehouse) -> dict[str, DataFrame]:
+    """Publish every staged table once and return the published copies.
+
+    Snapshot tables replace only ``as_of``'s partition and are read back for
+    that date.  Later steps read these copies, so the feature lineage runs once.
+    """
+    built = staged_tables(inputs)
+    published: dict[str, DataFrame] = {}
+    for name, df in built.items():
+        layer, table, by_date = STAGED_LAYOUT[name]
+        out = wh.publish(df, layer, table, partition_by="snapshot_date" if by_date else None)
+        published[name] = _snapshot_rows(out, [inputs.as_of]) if by_date else out
+    inputs.adopt(
+        clean=published["clean_subscribers"],
+        subscriptions=published["subscriptions"],
+        customers=published["customer_dimension"],
+        health=published["health_snapshot"],
+        training=published["training_set"],
+    )
+    return published
+
+
+def _gate(inputs: RetentionInputs, wh: Warehouse, staged: dict[str, DataFrame]) -> list[dict]:
+    results = wh.publish(quality.column_tests(staged, NOT_NULL_TESTS, UNIQUE_TESTS), "monitoring",
+                         "staging_test_results")
+    return quality.enforce_gate(results)
+
+
 def daily_refresh(inputs: RetentionInputs, wh: Warehouse, run_ts=DEFAULT_RUN_TS, raise_on_gate: bool = True) -> DataFrame:
     """Daily batch: stage and publish marts and features, gate on quality, train and
     score the baseline, then write monitoring and retention tables.
 
     A failed gate stops the run before training; every test result is written
-    first.  Returns the run log.
+    first.  Each step reads the tables the previous step published.  Returns
+    the run log.
     """
     steps: list[tuple[str, str, str]] = []
-    for name, df in staged_tables(inputs).items():
-        layer = "staging" if name in ("clean_subscribers", "subscriptions") else "mart"
-        wh.publish(df, layer, name, partition_by="snapshot_date" if "snapshot_date" in df.columns else None)
+    staged = publish_staged(inputs, wh)
     steps.append(("build", "done", "staged tables, marts and features published"))
     try:
-        run_quality_gate(inputs, wh)
+        _gate(inputs, wh, staged)
         steps.append(("quality_gate", "passed", ""))
     except quality.QualityGateError as err:
         steps.append(("quality_gate", "stopped", ", ".join(err.failed)))
@@ -199,11 +239,11 @@ def daily_refresh(inputs: RetentionInputs, wh: Warehouse, run_ts=DEFAULT_RUN_TS,
     model, _ = train_and_save_baseline(inputs, wh)
     scores = wh.publish(models.score_customers(model, inputs.training, inputs.as_of), "ml", "customer_churn_scores",
                         partition_by="snapshot_date")
+    scores = _snapshot_rows(scores, [inputs.as_of])
     steps.append(("train_and_score", "done", "baseline trained and training rows scored"))
     if not wh.exists("monitoring", "model_metrics_history"):
         append_model_metrics(inputs.metrics_log, wh.metrics_log_path())
-    labelled = _snapshot_rows(scores, [inputs.as_of]).join(
-        inputs.training.select("customer_id", "churned_30d"), "customer_id")
+    labelled = scores.join(inputs.training.select("customer_id", "churned_30d"), "customer_id")
     metrics = models.evaluate_classifier(labelled).select(
         timestamp_literal(run_ts).alias("run_ts"), F.lit(monitoring.BASELINE_MODEL).alias("model_name"), "*")
     append_model_metrics(metrics, wh.metrics_log_path())
@@ -220,13 +260,11 @@ def weekly_retrain(
     """Weekly batch: rebuild features, gate, train the baseline and the challenger, log
     both evaluations, refresh monitoring and the champion.  Retention tables are left alone.
 
-    Returns the challenger leaderboard.
+    Returns the challenger leaderboard, or the test results when the gate stops the run.
     """
-    for name, df in staged_tables(inputs).items():
-        layer = "staging" if name in ("clean_subscribers", "subscriptions") else "mart"
-        wh.publish(df, layer, name, partition_by="snapshot_date" if "snapshot_date" in df.columns else None)
+    staged = publish_staged(inputs, wh)
     try:
-        run_quality_gate(inputs, wh)
+        _gate(inputs, wh, staged)
     except quality.QualityGateError:
         if raise_on_gate:
             raise
@@ -241,7 +279,8 @@ def weekly_retrain(
         metrics = models.evaluate_classifier(scored).select(
             timestamp_literal(run_ts).alias("run_ts"), F.lit(name).alias("model_name"), "*")
         append_model_metrics(metrics, wh.metrics_log_path())
-    baseline_scores = models.score_customers(baseline, inputs.training, inputs.as_of)
+    baseline_scores = wh.publish(models.score_customers(baseline, inputs.training, inputs.as_of), "ml",
+                                 "customer_churn_scores", partition_by="snapshot_date")
     daily_model_monitoring(inputs, wh, scores=baseline_scores, log=wh.read_metrics_log())
     wh.publish(board.withColumn("run_ts", timestamp_literal(run_ts)), "ml", "challenger_leaderboard")
     return wh.read("ml", "challenger_leaderboard")
