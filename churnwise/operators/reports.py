@@ -6,7 +6,6 @@ multi-value filters; tiles return at most 500 rows (the shortlist 200).
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame

@@ -9,7 +9,6 @@ they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnwise.operators import (
     evaluations,
