@@ -59,8 +59,10 @@ def score_distribution_exact(scores: DataFrame, as_of: str | dt.date) -> DataFra
     One global aggregate then reads the boundaries and the summary statistics.
     """
     prob = F.col("predicted_churn_prob")
-    values = scores.select(prob.alias("v"))
-    numbered = global_row_number(values, [F.col("v").asc_nulls_last()], out="pos")
+    values = scores.select(prob.alias("v"), "customer_id")
+    # Equal values may be a large share of the rows; the customer id spreads them over ranges.
+    numbered = global_row_number(values, [F.col("v").asc_nulls_last(), F.col("customer_id").asc_nulls_last()],
+                                 out="pos")
     m = numbered.select(F.count("v")).scalar()
     targets = [F.greatest(F.lit(1), F.floor((F.lit(i) * m + (DECILES - 1)) / DECILES)) for i in range(DECILES + 1)]
     v = F.col("v")
