@@ -95,6 +95,9 @@ def expand_usage_days(clean: DataFrame, as_of: str | dt.date) -> DataFrame:
     """
     as_of = as_date(as_of)
     subs = chosen_subscribers(clean).where(F.col("tenure").isNotNull() & F.col("monthly_mrr").isNotNull())
+    # Each subscriber becomes up to 120 rows: fix the task count so adaptive execution does not
+    # merge the small subscriber partitions into a few tasks before the expansion.
+    subs = subs.repartition(int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id")
     bonus = F.when(F.lower(F.col("internet_service")) == "no", F.lit(0)).otherwise(F.lit(5))
     intensity = F.greatest(F.lit(1), F.least(F.lit(MAX_INTENSITY), F.round(F.col("monthly_mrr") / 5).cast("long") + bonus))
     width = F.least(F.lit(MAX_USAGE_DAYS), F.greatest(F.lit(MIN_USAGE_DAYS), 4 * F.col("tenure"))).cast("int")

@@ -117,7 +117,10 @@ def global_row_number(
         return joined.select(*keep, position.cast("long").alias(out)).drop("_pid", "_idx")
 
     # Weighted: running sum inside each (partition, group) run, plus the offset of earlier partitions.
-    staged = joined.select(*keep, F.col("o._wbefore").alias("_wbefore"))
+    # Rows of one range partition stay together for the running sum.  An explicit partition
+    # count keeps adaptive execution from merging them into a few tasks: callers often
+    # expand each numbered row into many rows right after this.
+    staged = joined.select(*keep, F.col("o._wbefore").alias("_wbefore")).repartition(n, "_pid")
     local = Window.partitionBy("_pid", *groups).orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
     running = (F.col("_wbefore") + F.sum(w_col).over(local)).cast("long")
     return (
