@@ -291,4 +291,4 @@ def explore(
     out = rows.groupBy(*dimensions).agg(*[available[m]().alias(m) for m in measures])
     order = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in (sort or [])]
     order += [F.col(d).asc_nulls_first() for d in dimensions]
-    return out.orderBy(*order).limit(int(limit))
+    return (out.orderBy(*order) if order else out).limit(int(limit))

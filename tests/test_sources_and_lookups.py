@@ -81,3 +81,23 @@ def test_customer_risk_and_top_interventions(spark):
     assert [(r.customer_id, r.priority_rank) for r in top] == [("B", 1)]
     with pytest.raises(ValueError):
         retention.top_interventions(decisions, limit=501)
+
+
+def test_explore_joins_customers_only_when_needed(spark):
+    from churnwise.operators import reports
+
+    snap = dt.date(2024, 6, 30)
+    scores = spark.createDataFrame(
+        [(snap, "A", 0.9, 10.0, 9.0), (snap, "B", 0.5, 20.0, 10.0), (snap, "C", 0.75, 4.0, 3.0)], SCORES)
+    customers = spark.createDataFrame([("A", "US", "Telecom", "pro"), ("B", "US", "Telecom", "basic")],
+                                      "customer_id string, country string, industry string, plan_tier string")
+    by_tier = reports.explore(scores, "scores", ["plan_tier"], ["count", "high_risk_count", "total_mrr_at_risk"],
+                              sort=[("total_mrr_at_risk", True)], customers=customers).collect()
+    assert [(r.plan_tier, r["count"], r.high_risk_count, r.total_mrr_at_risk) for r in by_tier] == [
+        ("basic", 1, 0, 10.0), ("pro", 1, 1, 9.0), (None, 1, 1, 3.0)]
+    plain = reports.explore(scores, "scores", ["snapshot_date"], ["avg_churn_prob"], customers=customers)
+    assert "plan_tier" not in plain.columns and "country" not in str(plain._jdf.queryExecution().optimizedPlan())
+    filtered = reports.explore(scores, "scores", [], ["count"], filters={"plan_tier": ["pro"]}, customers=customers)
+    assert filtered.first()["count"] == 1
+    with pytest.raises(ValueError):
+        reports.explore(scores, "scores", [], ["no_such_measure"])
