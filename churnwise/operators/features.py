@@ -64,7 +64,7 @@ def _support_window_start(d: Column) -> Column:
 def usage_trend_at(events: DataFrame, dates: DateLike | Iterable[DateLike]) -> DataFrame:
     """Usage totals and relative change per (snapshot_date, customer_id)."""
     ds = _dates(dates)
-    daily = usage_daily(events, ds[-1]).where(F.col("usage_date") >= F.lit(ds[0] - dt.timedelta(days=60)))
+    daily = usage_daily(events, ds[-1], since=ds[0] - dt.timedelta(days=60))
     tagged = attach_snapshots(daily, F.col("usage_date"), ds, _usage_window_start)
     recent = F.col("usage_date") >= F.date_sub("snapshot_date", 30)
     agg = tagged.groupBy("snapshot_date", "customer_id").agg(

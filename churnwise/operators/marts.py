@@ -25,15 +25,18 @@ def end_of_day(as_of: str | dt.date):
     return timestamp_literal(dt.datetime(nxt.year, nxt.month, nxt.day))
 
 
-def usage_daily(events: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+def usage_daily(events: DataFrame, as_of: str | dt.date | None = None, since: str | dt.date | None = None) -> DataFrame:
     """Event count per customer and UTC day; idle days have no row.
 
     Rows without a customer are skipped; with ``as_of`` rows dated after it are
-    ignored.  Repeated rows count each time.
+    ignored, and with ``since`` rows dated before it.  Repeated rows count each
+    time.
     """
     rows = events.where(F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull())
     if as_of is not None:
         rows = rows.where(F.col("event_ts") < end_of_day(as_of))
+    if since is not None:
+        rows = rows.where(F.col("event_ts") >= end_of_day(as_date(since) - dt.timedelta(days=1)))
     return (
         rows.groupBy("customer_id", utc_date("event_ts").alias("usage_date"))
         .agg(F.count(F.lit(1)).alias("usage_events"))
