@@ -40,6 +40,11 @@ def _inputs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> RetentionInp
     return RetentionInputs(spark, root, as_of)
 
 
+def _warehouse(spark: SparkSession, job: str) -> Warehouse:
+    """A fresh warehouse folder for one run of ``job`` under the checkpoint root."""
+    return Warehouse(spark, run_workspace(spark, job))
+
+
 # Staging and marts ---------------------------------------------------------------------------
 
 
@@ -136,7 +141,11 @@ def score_stats_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_distribution(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return monitoring.score_distribution(_inputs(spark, root, as_of).scores_as_of, as_of)
+    """Approximate decile profile of ``as_of``, written to the distribution table's ``as_of`` partition."""
+    profile = monitoring.score_distribution(_inputs(spark, root, as_of).scores_as_of, as_of)
+    out = _warehouse(spark, "score_distribution").publish(profile, "monitoring", "prediction_distribution",
+                                                          partition_by="snapshot_date")
+    return out.select(*profile.columns)
 
 
 def score_distribution_exact(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -148,12 +157,17 @@ def top_decile_quality(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     return monitoring.top_decile_quality(inp.scores_as_of, inp.training, as_of)
 
 
-def pick_champion(spark: SparkSession, root: str, run_ts=DEFAULT_SELECTION_TS) -> DataFrame:
+def _champion(spark: SparkSession, root: str, run_ts=DEFAULT_SELECTION_TS) -> DataFrame:
     return monitoring.pick_champion(_inputs(spark, root).metrics_log, run_ts)
 
 
+def pick_champion(spark: SparkSession, root: str, run_ts=DEFAULT_SELECTION_TS) -> DataFrame:
+    """Choose the champion and replace the one-row champion table with it."""
+    return _warehouse(spark, "pick_champion").publish(_champion(spark, root, run_ts), "monitoring", "model_champion")
+
+
 def latest_model_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return monitoring.latest_model_report(pick_champion(spark, root), top_decile_quality(spark, root, as_of))
+    return monitoring.latest_model_report(_champion(spark, root), top_decile_quality(spark, root, as_of))
 
 
 # Quality -------------------------------------------------------------------------------------
@@ -169,9 +183,11 @@ def unique_violations(spark: SparkSession, root: str, column: str = "customer_id
 
 
 def quality_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Record the five retention checks of ``as_of`` in the quality results table."""
     inp = _inputs(spark, root, as_of)
-    return quality.quality_report(inp.customers, inp.training, inp.scores_as_of, inp.decisions, inp.scenarios,
-                                  run_ts)
+    report = quality.quality_report(inp.customers, inp.training, inp.scores_as_of, inp.decisions, inp.scenarios,
+                                    run_ts)
+    return _warehouse(spark, "quality_report").publish(report, "monitoring", "data_quality_mart_ml")
 
 
 # Reports -------------------------------------------------------------------------------------
@@ -197,7 +213,7 @@ def risk_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def champion_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.champion_summary(pick_champion(spark, root))
+    return reports.champion_summary(_champion(spark, root))
 
 
 def cohort_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -298,10 +314,6 @@ def extract_eval_metrics(spark: SparkSession, root: str) -> DataFrame:
 # Jobs that publish tables --------------------------------------------------------------------
 
 
-def _warehouse(spark: SparkSession, job: str) -> Warehouse:
-    return Warehouse(spark, run_workspace(spark, job))
-
-
 def subscription_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return jobs.publish_subscription_snapshot(_inputs(spark, root, as_of), _warehouse(spark, "subscription_snapshot"))
 
