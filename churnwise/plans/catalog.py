@@ -366,9 +366,9 @@ def ingest_usage_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_usage_daily(spark: SparkSession, root: str) -> DataFrame:
     """Fold the whole message stream into daily counts once and return the current table."""
     work = run_workspace(spark, "stream_usage_daily")
-    table, ckpt = f"{work}/mart/usage_daily_stream_changes", f"{work}/checkpoints/usage_daily_stream"
-    usage_stream.stream_usage_daily(usage_stream.read_message_stream(spark, root), table, ckpt).awaitTermination()
-    return usage_stream.read_stream_usage_daily(spark, table)
+    changes, ckpt = f"{work}/mart/usage_daily_stream_changes", f"{work}/checkpoints/usage_daily_stream"
+    usage_stream.stream_usage_daily(usage_stream.read_message_stream(spark, root), changes, ckpt).awaitTermination()
+    return usage_stream.compact_stream_usage_daily(spark, changes, f"{work}/mart/usage_daily_stream")
 
 
 def baseline_scores(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

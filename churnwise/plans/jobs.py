@@ -258,7 +258,8 @@ def weekly_retrain(
     inputs: RetentionInputs, wh: Warehouse, run_ts=DEFAULT_RUN_TS, raise_on_gate: bool = True
 ) -> DataFrame:
     """Weekly batch: rebuild features, gate, train the baseline and the challenger, log
-    both evaluations, refresh monitoring and the champion.  Retention tables are left alone.
+    their evaluations and the newest evaluation document of each model, refresh
+    monitoring and the champion.  Retention tables are left alone.
 
     Returns the challenger leaderboard, or the test results when the gate stops the run.
     """
@@ -273,6 +274,10 @@ def weekly_retrain(
     challenger, board = models.train_challenger(inputs.training, path=wh.path(*CHALLENGER_MODEL_PATH))
     if not wh.exists("monitoring", "model_metrics_history"):
         append_model_metrics(inputs.metrics_log, wh.metrics_log_path())
+    # Models evaluated by other tools report through evaluation documents: log each model's
+    # newest evaluation at its own creation time.
+    newest = evaluations.extract_eval_metrics(inputs.eval_documents).withColumnRenamed("created_at", "run_ts")
+    append_model_metrics(newest, wh.metrics_log_path())
     labels = inputs.training.select("customer_id", "churned_30d")
     for name, model in ((monitoring.BASELINE_MODEL, baseline), (monitoring.CHALLENGER_MODEL, challenger)):
         scored = models.score_customers(model, inputs.training, inputs.as_of).join(labels, "customer_id")

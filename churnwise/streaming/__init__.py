@@ -1,10 +1,11 @@
 """Structured Streaming jobs over the usage message stream."""
 
 from churnwise.streaming.usage import (
+    compact_stream_usage_daily,
     decode_usage_messages,
     ingest_usage_stream,
     read_stream_usage_daily,
     stream_usage_daily,
 )
 
-__all__ = ["decode_usage_messages", "ingest_usage_stream", "read_stream_usage_daily", "stream_usage_daily"]
+__all__ = ["compact_stream_usage_daily", "decode_usage_messages", "ingest_usage_stream", "read_stream_usage_daily", "stream_usage_daily"]

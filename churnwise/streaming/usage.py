@@ -108,3 +108,13 @@ def read_stream_usage_daily(spark: SparkSession, path: str) -> DataFrame:
     changes = spark.read.parquet(path)
     return latest_per_key(changes, ["customer_id", "usage_date"], ["batch_id"]).select(
         "customer_id", "usage_date", "usage_events")
+
+
+def compact_stream_usage_daily(spark: SparkSession, changes: str, table: str) -> DataFrame:
+    """Write the current daily usage table at ``table`` from the changes at ``changes``.
+
+    The table is rebuilt in full from the change log, so it can run after any
+    number of micro-batches; the change log stays the source of truth.
+    """
+    read_stream_usage_daily(spark, changes).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
