@@ -1,0 +1,2 @@
+WITH {staged_subscribers}
+SELECT * FROM clean

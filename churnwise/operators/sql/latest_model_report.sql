@@ -1,0 +1,41 @@
+WITH {staged_subscribers}, {usage_features}, {retention_inputs},
+latest AS (
+  SELECT *
+  FROM model_metrics_log
+  WHERE model_name IN ('churn_logreg_baseline', 'churn_tabular_challenger')
+  QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY run_ts DESC) = 1
+),
+b AS (SELECT * FROM latest WHERE model_name = 'churn_logreg_baseline'),
+c AS (SELECT * FROM latest WHERE model_name = 'churn_tabular_challenger'),
+champion AS (
+  SELECT
+    TIMESTAMPTZ '2024-07-01 00:00:00+00' AS selected_at,
+    CASE
+      WHEN c.model_name IS NULL THEN 'churn_logreg_baseline'
+      WHEN b.model_name IS NULL THEN 'churn_tabular_challenger'
+      WHEN c.auc > b.auc THEN 'churn_tabular_challenger'
+      ELSE 'churn_logreg_baseline'
+    END AS champion_model_name,
+    b.auc AS baseline_auc,
+    c.auc AS challenger_auc
+  FROM b FULL OUTER JOIN c ON TRUE
+),
+joined AS (
+  SELECT s.customer_id, s.predicted_churn_prob, t.churned_30d
+  FROM scores s JOIN training t USING (customer_id)
+  WHERE s.snapshot_date = DATE '2024-06-30'
+),
+decile_ranked AS (
+  SELECT *, row_number() OVER (ORDER BY predicted_churn_prob DESC NULLS LAST, customer_id) AS pos,
+    count(*) OVER () AS n
+  FROM joined
+),
+top AS (
+  SELECT
+    DATE '2024-06-30' AS snapshot_date,
+    count(*) FILTER (WHERE pos <= ceil(n / 10.0) AND churned_30d = 1)
+      / nullif(count(*) FILTER (WHERE pos <= ceil(n / 10.0)), 0) AS precision_at_10,
+    count(*) FILTER (WHERE pos <= ceil(n / 10.0) AND churned_30d = 1) / nullif(sum(churned_30d), 0) AS recall_at_10
+  FROM decile_ranked
+)
+SELECT champion.*, top.* FROM champion FULL OUTER JOIN top ON TRUE

@@ -1,0 +1,2 @@
+WITH {staged_subscribers}, {usage_features}, {retention_inputs}
+SELECT * FROM scores

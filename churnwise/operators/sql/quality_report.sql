@@ -1,0 +1,17 @@
+WITH {staged_subscribers}, {usage_features}, {retention_inputs},
+checks AS (
+  SELECT 'dim_customer_null_customer_id' AS check_name,
+    (SELECT count(*) FROM chosen WHERE customer_id IS NULL) AS failed_rows
+  UNION ALL
+  SELECT 'fct_churn_training_null_label', (SELECT count(*) FROM training WHERE churned_30d IS NULL)
+  UNION ALL
+  SELECT 'customer_churn_scores_null_prob',
+    (SELECT count(*) FROM scores WHERE snapshot_date = DATE '2024-06-30' AND predicted_churn_prob IS NULL)
+  UNION ALL
+  SELECT 'retention_decision_engine_null_roi', (SELECT count(*) FROM ranked WHERE roi_score IS NULL)
+  UNION ALL
+  SELECT 'retention_what_if_simulator_empty', CASE WHEN (SELECT count(*) FROM scenarios) = 0 THEN 1 ELSE 0 END
+)
+SELECT TIMESTAMPTZ '2024-06-30 00:00:00+00' AS checked_at, check_name, CAST(failed_rows AS BIGINT) AS failed_rows,
+  failed_rows = 0 AS passed
+FROM checks
