@@ -61,10 +61,19 @@ def _support_window_start(d: Column) -> Column:
     return F.add_months(F.trunc(d, "month"), -1)
 
 
-def usage_trend_at(events: DataFrame, dates: DateLike | Iterable[DateLike]) -> DataFrame:
-    """Usage totals and relative change per (snapshot_date, customer_id)."""
+def usage_trend_at(
+    events: DataFrame | None, dates: DateLike | Iterable[DateLike], daily: DataFrame | None = None
+) -> DataFrame:
+    """Usage totals and relative change per (snapshot_date, customer_id).
+
+    Takes raw ``events``, or ``daily`` usage rows (customer_id, usage_date,
+    usage_events) when the daily mart already exists.
+    """
     ds = _dates(dates)
-    daily = usage_daily(events, ds[-1], since=ds[0] - dt.timedelta(days=60))
+    if daily is None:
+        daily = usage_daily(events, ds[-1], since=ds[0] - dt.timedelta(days=60))
+    else:
+        daily = daily.where(F.col("usage_date").between(F.lit(ds[0] - dt.timedelta(days=60)), F.lit(ds[-1])))
     tagged = attach_snapshots(daily, F.col("usage_date"), ds, _usage_window_start)
     recent = F.col("usage_date") >= F.date_sub("snapshot_date", 30)
     agg = tagged.groupBy("snapshot_date", "customer_id").agg(
@@ -131,21 +140,23 @@ def subscriptions_at(clean: DataFrame, dates: DateLike | Iterable[DateLike]) ->
 
 def health_features(
     clean: DataFrame,
-    events: DataFrame,
+    events: DataFrame | None,
     invoices: DataFrame,
     tickets: DataFrame,
     dates: DateLike | Iterable[DateLike],
+    daily_usage: DataFrame | None = None,
 ) -> DataFrame:
     """Health rows per subscription and snapshot date, with subscription status and start date.
 
     Features are matched on the exact customer id; activity of customers
     without a subscription is ignored.  Missing failures and resolution hours
-    are 0; a missing usage change stays NULL.
+    are 0; a missing usage change stays NULL.  ``daily_usage`` may replace
+    ``events`` with an existing daily usage mart.
     """
     ds = _dates(dates)
     keys = ["snapshot_date", "customer_id"]
     subs = subscriptions_at(clean, ds)
-    usage = usage_trend_at(events, ds).select(*keys, "usage_drop_pct")
+    usage = usage_trend_at(events, ds, daily=daily_usage).select(*keys, "usage_drop_pct")
     failed = recent_failed_invoices_at(invoices, ds)
     hours = recent_resolution_hours_at(tickets, ds)
     return (

@@ -63,3 +63,14 @@ def support_monthly(tickets: DataFrame, as_of: str | dt.date | None = None) -> D
         F.avg("resolution_hours").alias("avg_resolution_hours"),
         F.count_if(clean_text("priority").isin(*HIGH_PRIORITIES)).alias("high_priority_tickets"),
     )
+
+
+def usage_daily_from_spine(usage_days: DataFrame) -> DataFrame:
+    """Daily usage from a derived usage spine without expanding it into events.
+
+    Derived events never leave their day, so counting them per customer and
+    day gives exactly the spine's ``daily_events`` on days that have any.
+    """
+    return usage_days.where(F.col("daily_events") > 0).select(
+        "customer_id", "usage_date", F.col("daily_events").alias("usage_events")
+    )

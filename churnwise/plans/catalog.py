@@ -297,6 +297,21 @@ def expand_usage_events(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return histories.expand_usage_events(histories.expand_usage_days(_inputs(spark, root).clean, as_of))
 
 
+def derived_health_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Health features computed only from the subscriber export, through the derived
+    invoice, ticket and usage histories (for deployments with no activity feeds).
+
+    Daily usage comes straight from the usage spine, so the events are never expanded.
+    """
+    clean = _inputs(spark, root).clean
+    days = histories.expand_usage_days(clean, as_of)
+    health = features.health_features(
+        clean, None, histories.expand_invoices(clean, as_of), histories.expand_tickets(clean, as_of), [as_of],
+        daily_usage=marts.usage_daily_from_spine(days),
+    )
+    return health.select(*features.HEALTH_COLUMNS)
+
+
 # Models and evaluations ----------------------------------------------------------------------
 
 

@@ -131,3 +131,17 @@ def test_snapshot_jobs_replace_only_their_dates(spark, workdir):
     single = catalog.health_snapshot(spark, folder, "2024-05-12").collect()
     backfilled = table.where(F.col("snapshot_date") == dt.date(2024, 5, 12)).drop("snapshot_date").collect()
     assert sorted(map(tuple, backfilled)) == sorted(tuple(r[c] for c in backfilled[0].__fields__) for r in single)
+
+
+def test_daily_usage_from_spine_equals_counted_events(spark):
+    from churnwise.operators import features, marts
+
+    clean = staging.clean_subscribers(landing(spark, EDGE_ROWS))
+    days = histories.expand_usage_days(clean, AS_OF)
+    from_spine = marts.usage_daily_from_spine(days)
+    from_events = marts.usage_daily(histories.expand_usage_events(days), AS_OF)
+    assert sorted(from_spine.collect()) == sorted(from_events.collect())
+    inv, tix = histories.expand_invoices(clean, AS_OF), histories.expand_tickets(clean, AS_OF)
+    a = features.health_features(clean, None, inv, tix, [AS_OF], daily_usage=from_spine)
+    b = features.health_features(clean, histories.expand_usage_events(days), inv, tix, [AS_OF])
+    assert sorted(a.collect()) == sorted(b.collect())
