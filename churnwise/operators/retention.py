@@ -127,6 +127,24 @@ def rank_interventions(priced: DataFrame, capacity: int = DEFAULT_CAPACITY) -> D
     )
 
 
+def shortlist(priced: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """Only the selected rows of ``rank_interventions``: the first ``capacity`` customers
+    of each snapshot with their ``priority_rank``.
+
+    The window is filtered against a literal bound, so Spark keeps a top-k per
+    partition before the shuffle and only ``capacity`` rows per partition and
+    snapshot move; the ranks equal the full ranking's for these rows.
+    """
+    w = Window.partitionBy("snapshot_date").orderBy(*priority_order())
+    top = priced.withColumn("priority_rank", F.row_number().over(w).cast("long")).where(
+        F.col("priority_rank") <= int(capacity))
+    return top.select(
+        *[c for c in DECISION_COLUMNS if c not in ("priority_rank", "selected_for_intervention")],
+        "priority_rank",
+        F.lit(True).alias("selected_for_intervention"),
+    )
+
+
 def scenario_grid(
     decisions: DataFrame,
     capacities: Iterable[int] = DEFAULT_CAPACITIES,
@@ -134,7 +152,8 @@ def scenario_grid(
 ) -> DataFrame:
     """What-if rollup for every capacity and risk threshold, per snapshot.
 
-    A cell keeps customers with probability >= threshold, takes the first
+    Takes priced actions or decisions (the selection flag is not used).  A
+    cell keeps customers with probability >= threshold, takes the first
     ``capacity`` of them in shortlist order and sums risk, saving and cost.
     Ranking per (snapshot, threshold) is filtered against the largest capacity
     as a literal, so Spark applies a per-partition top-k before the shuffle.

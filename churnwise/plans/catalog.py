@@ -124,7 +124,7 @@ def capacity_marginal_gain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 
 def top_interventions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit: int = 200) -> DataFrame:
     inp = _inputs(spark, root, as_of)
-    return retention.top_interventions(inp.decisions_newest, limit, newest_date=inp.newest_date)
+    return retention.top_interventions(inp.shortlist_newest, limit, newest_date=inp.newest_date)
 
 
 def customer_risk(spark: SparkSession, root: str, customer_ids=None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -185,7 +185,8 @@ def unique_violations(spark: SparkSession, root: str, column: str = "customer_id
 def quality_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Record the five retention checks of ``as_of`` in the quality results table."""
     inp = _inputs(spark, root, as_of)
-    report = quality.quality_report(inp.customers, inp.training, inp.scores_as_of, inp.decisions, inp.scenarios,
+    # Ranking does not change ROI, so the NULL-ROI check reads the priced rows.
+    report = quality.quality_report(inp.customers, inp.training, inp.scores_as_of, inp.priced, inp.scenarios,
                                     run_ts)
     return _warehouse(spark, "quality_report").publish(report, "monitoring", "data_quality_mart_ml")
 
@@ -218,12 +219,12 @@ def champion_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, root, as_of)
-    return reports.cohort_kpis(inp.decisions_newest, inp.customers, newest_date=inp.newest_date)
+    return reports.cohort_kpis(inp.shortlist_newest, inp.customers, newest_date=inp.newest_date)
 
 
 def cohort_mix(spark: SparkSession, root: str, by: str = "primary_risk_driver", as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, root, as_of)
-    return reports.cohort_mix(inp.decisions_newest, inp.customers, by, newest_date=inp.newest_date)
+    return reports.cohort_mix(inp.shortlist_newest, inp.customers, by, newest_date=inp.newest_date)
 
 
 def cohort_mix_by_action(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -233,7 +234,7 @@ def cohort_mix_by_action(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 def intervention_shortlist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, root, as_of)
-    return reports.intervention_shortlist(inp.decisions_newest, inp.customers, newest_date=inp.newest_date)
+    return reports.intervention_shortlist(inp.shortlist_newest, inp.customers, newest_date=inp.newest_date)
 
 
 def auc_history(spark: SparkSession, root: str) -> DataFrame:

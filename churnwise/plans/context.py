@@ -117,23 +117,28 @@ class RetentionInputs:
         return self.scores.where(F.col("snapshot_date") == self.newest_date)
 
     @cached_property
-    def decisions_newest(self) -> DataFrame:
-        """Decisions of the newest snapshot only; ranking is per snapshot, so this equals
-        filtering ``decisions`` but ranks one snapshot instead of all."""
-        return retention.rank_interventions(retention.price_actions(retention.action_list(self.scores_newest,
-                                                                                          self.training)))
+    def shortlist_newest(self) -> DataFrame:
+        """Selected decisions of the newest snapshot only; ranking is per snapshot, so these
+        equal the selected rows of ``decisions`` for that date."""
+        return retention.shortlist(retention.price_actions(retention.action_list(self.scores_newest,
+                                                                                 self.training)))
 
     @cached_property
     def actions(self) -> DataFrame:
         return retention.action_list(self.scores, self.training)
 
+    @cached_property
+    def priced(self) -> DataFrame:
+        return retention.price_actions(self.actions)
+
     @cached_property
     def decisions(self) -> DataFrame:
-        return retention.rank_interventions(retention.price_actions(self.actions))
+        return retention.rank_interventions(self.priced)
 
     @cached_property
     def scenarios(self) -> DataFrame:
-        return retention.scenario_grid(self.decisions)
+        """The what-if grid reads priced actions directly: it ranks within each cell itself."""
+        return retention.scenario_grid(self.priced)
 
     @cached_property
     def gains(self) -> DataFrame:

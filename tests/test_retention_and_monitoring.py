@@ -177,3 +177,13 @@ def test_global_row_number_matches_window(spark):
 def test_latest_per_key_nulls_lowest(spark):
     df = spark.createDataFrame([("a", None, 1), ("a", 2, 2), ("b", None, 3)], "k string, o int, v int")
     assert sorted((r.k, r.v) for r in latest_per_key(df, ["k"], ["o"]).collect()) == [("a", 2), ("b", 3)]
+
+
+def test_shortlist_equals_selected_rows_of_full_ranking(spark):
+    rows = [(f"R{i:03d}", (i % 17) / 17, float(10 + i % 7)) for i in range(300)]
+    priced = retention.price_actions(retention.action_list(scores(spark, rows), spark.createDataFrame([], TRAIN_DDL)))
+    full = retention.rank_interventions(priced, capacity=50).where("selected_for_intervention")
+    top = retention.shortlist(priced, capacity=50)
+    assert sorted(full.collect()) == sorted(top.collect())
+    assert sorted(retention.scenario_grid(priced).collect()) == sorted(
+        retention.scenario_grid(retention.rank_interventions(priced)).collect())
