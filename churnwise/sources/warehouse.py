@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,11 +115,12 @@ class Warehouse:
         return read_table(self.spark, self.root, layer, name)
 
     def exists(self, layer: str, name: str) -> bool:
-        path = self.path(layer, name)
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        """Whether table ``layer.name`` has been published (its folder holds readable data)."""
+        try:
+            self.spark.read.parquet(self.path(layer, name)).schema
+        except AnalysisException:
+            return False
+        return True
 
     def metrics_log_path(self) -> str:
         return self.path("monitoring", "model_metrics_history")
