@@ -49,30 +49,37 @@ def _warehouse(spark: SparkSession, job: str) -> Warehouse:
 
 
 def clean_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """The subscriber export cleaned to seven typed columns; every row kept."""
     return _inputs(spark, root).clean
 
 
 def subscriptions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One subscription per customer id with status, start and cancel dates as of ``as_of``."""
     return _inputs(spark, root, as_of).subscriptions
 
 
 def customer_dimension(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customer dimension: creation time, country, industry, company size and plan tier."""
     return _inputs(spark, root, as_of).customers
 
 
 def plan_dimension(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Plan tiers in use with their rank."""
     return staging.plan_dimension(_inputs(spark, root, as_of).customers)
 
 
 def usage_daily(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Usage events per customer and UTC day up to ``as_of``."""
     return marts.usage_daily(_inputs(spark, root).events, as_of)
 
 
 def billing_monthly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Billed amount and failed-invoice count per customer and month up to ``as_of``."""
     return marts.billing_monthly(_inputs(spark, root).invoices, as_of)
 
 
 def support_monthly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mean resolution hours and high-priority tickets per customer and month up to ``as_of``."""
     return marts.support_monthly(_inputs(spark, root).tickets, as_of)
 
 
@@ -80,22 +87,27 @@ def support_monthly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 
 
 def usage_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Usage of the last 31 days against the 30 days before, per customer."""
     return features.usage_trend(_inputs(spark, root).events, as_of)
 
 
 def recent_failed_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Failed invoices over ``as_of``'s month and the three before, per customer."""
     return features.recent_failed_invoices(_inputs(spark, root).invoices, as_of)
 
 
 def recent_resolution_hours(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mean of monthly mean resolution hours over ``as_of``'s month and the one before."""
     return features.recent_resolution_hours(_inputs(spark, root).tickets, as_of)
 
 
 def health_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The four health features of every subscriber as of ``as_of``."""
     return _inputs(spark, root, as_of).health
 
 
 def training_set(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Labelled health rows of subscribers with at least 14 days of tenure."""
     return _inputs(spark, root, as_of).training
 
 
@@ -103,26 +115,32 @@ def training_set(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
 
 
 def normalize_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Batch predictions of every snapshot in the score schema."""
     return _inputs(spark, root).scores
 
 
 def action_list(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Risk driver and recommended action of every scored customer."""
     return _inputs(spark, root, as_of).actions
 
 
 def rank_interventions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Priced decisions of every snapshot ranked by ROI, the first 200 flagged for outreach."""
     return _inputs(spark, root, as_of).decisions
 
 
 def scenario_grid(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What-if rollup of outreach value per snapshot, capacity and risk threshold."""
     return _inputs(spark, root, as_of).scenarios
 
 
 def capacity_marginal_gain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Net value gained between every pair of capacities, per snapshot and threshold."""
     return _inputs(spark, root, as_of).gains
 
 
 def top_interventions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit: int = 200) -> DataFrame:
+    """The newest snapshot's outreach shortlist in rank order."""
     inp = _inputs(spark, root, as_of)
     return retention.top_interventions(inp.shortlist_newest, limit, newest_date=inp.newest_date)
 
@@ -137,6 +155,7 @@ def customer_risk(spark: SparkSession, root: str, customer_ids=None, as_of=DEFAU
 
 
 def score_stats_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, mean and spread of churn scores per snapshot."""
     return monitoring.score_stats_by_day(_inputs(spark, root).scores)
 
 
@@ -149,10 +168,12 @@ def score_distribution(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def score_distribution_exact(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Exact decile boundaries, mean, spread and count of ``as_of``'s scores."""
     return monitoring.score_distribution_exact(_inputs(spark, root, as_of).scores_as_of, as_of)
 
 
 def top_decile_quality(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Top-decile precision and recall of ``as_of``'s scores against the newest labels."""
     inp = _inputs(spark, root, as_of)
     return monitoring.top_decile_quality(inp.scores_as_of, inp.training, as_of)
 
@@ -167,6 +188,7 @@ def pick_champion(spark: SparkSession, root: str, run_ts=DEFAULT_SELECTION_TS) -
 
 
 def latest_model_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Newest champion choice beside the newest top-decile quality."""
     return monitoring.latest_model_report(_champion(spark, root), top_decile_quality(spark, root, as_of))
 
 
@@ -175,10 +197,12 @@ def latest_model_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 def not_null_violations(spark: SparkSession, root: str, table: str = "usage_events",
                         column: str = "customer_id") -> DataFrame:
+    """Rows of a raw table whose column is NULL (default: usage events without a customer)."""
     return quality.not_null_violations(_inputs(spark, root).raw(table), column)
 
 
 def unique_violations(spark: SparkSession, root: str, column: str = "customer_id") -> DataFrame:
+    """Customer ids held by more than one cleaned subscriber row, with their counts."""
     return quality.unique_violations(_inputs(spark, root).clean, column)
 
 
@@ -195,6 +219,7 @@ def quality_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_ts=D
 
 
 def risk_by_segment(spark: SparkSession, root: str, by: str = "plan_tier", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """MRR at risk of the newest snapshot by plan tier (or country), largest first."""
     inp = _inputs(spark, root, as_of)
     return reports.risk_by_segment(inp.scores, inp.customers, by, newest_date=inp.newest_date)
 
@@ -205,24 +230,29 @@ def risk_by_country(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 
 
 def risk_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """High-risk count, MRR at risk and mean probability of the newest snapshot."""
     inp = _inputs(spark, root)
     return reports.risk_kpis(inp.scores, newest_date=inp.newest_date)
 
 
 def risk_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean churn probability per snapshot."""
     return reports.risk_trend(_inputs(spark, root).scores)
 
 
 def champion_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Champion name with baseline and challenger AUC for the dashboard."""
     return reports.champion_summary(_champion(spark, root))
 
 
 def cohort_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Size, expected saving and MRR at risk of the newest outreach cohort."""
     inp = _inputs(spark, root, as_of)
     return reports.cohort_kpis(inp.shortlist_newest, inp.customers, newest_date=inp.newest_date)
 
 
 def cohort_mix(spark: SparkSession, root: str, by: str = "primary_risk_driver", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Newest outreach cohort counted by risk driver (or policy action), largest first."""
     inp = _inputs(spark, root, as_of)
     return reports.cohort_mix(inp.shortlist_newest, inp.customers, by, newest_date=inp.newest_date)
 
@@ -233,23 +263,28 @@ def cohort_mix_by_action(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 
 def intervention_shortlist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The shortlist tile: selected customers by rank with their plan tier."""
     inp = _inputs(spark, root, as_of)
     return reports.intervention_shortlist(inp.shortlist_newest, inp.customers, newest_date=inp.newest_date)
 
 
 def auc_history(spark: SparkSession, root: str) -> DataFrame:
+    """AUC per logged run time, one column per model."""
     return reports.auc_history(_inputs(spark, root).metrics_log)
 
 
 def top_decile_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Top-decile precision and recall per snapshot."""
     return reports.top_decile_trend(top_decile_quality(spark, root, as_of))
 
 
 def drift_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Score mean, spread, count and decile text per snapshot for the drift tile."""
     return reports.drift_trend(score_distribution_exact(spark, root, as_of))
 
 
 def scenario_ranking(spark: SparkSession, root: str, by: str = "net", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What-if scenarios by net value (or by saving), with saving and cost."""
     return reports.scenario_ranking(_inputs(spark, root, as_of).scenarios, by)
 
 
@@ -259,10 +294,12 @@ def scenario_ranking_by_saving(spark: SparkSession, root: str, as_of=DEFAULT_AS_
 
 
 def scenario_detail(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers, saving, cost and net value per scenario, capacity and threshold."""
     return reports.scenario_detail(_inputs(spark, root, as_of).scenarios)
 
 
 def marginal_gain_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Marginal net value per capacity pair and threshold, summed over snapshots."""
     return reports.marginal_gain_report(_inputs(spark, root, as_of).gains)
 
 
@@ -283,18 +320,22 @@ def explore(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def expand_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Derived monthly invoice history of every subscriber."""
     return histories.expand_invoices(_inputs(spark, root).clean, as_of)
 
 
 def expand_tickets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Derived support tickets of every subscriber."""
     return histories.expand_tickets(_inputs(spark, root).clean, as_of)
 
 
 def expand_usage_days(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Derived daily usage-intensity spine of every subscriber, ending on ``as_of``."""
     return histories.expand_usage_days(_inputs(spark, root).clean, as_of)
 
 
 def expand_usage_events(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Derived usage events, one row per event of the usage spine."""
     return histories.expand_usage_events(histories.expand_usage_days(_inputs(spark, root).clean, as_of))
 
 
@@ -324,6 +365,7 @@ def evaluate_classifier(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 
 def extract_eval_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """AUC, log loss, precision and recall of each model's newest evaluation document."""
     return evaluations.extract_eval_metrics(_inputs(spark, root).eval_documents)
 
 
@@ -331,31 +373,38 @@ def extract_eval_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscription_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Subscriptions stamped with ``as_of``, written to that date's partition only."""
     return jobs.publish_subscription_snapshot(_inputs(spark, root, as_of), _warehouse(spark, "subscription_snapshot"))
 
 
 def health_backfill(spark: SparkSession, root: str, dates=DEFAULT_BACKFILL_DATES) -> DataFrame:
+    """Health snapshots for past dates, each from data dated on or before it, in one pass."""
     return jobs.health_backfill(_inputs(spark, root), _warehouse(spark, "health_backfill"), dates)
 
 
 def staging_quality_gate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Results of the declared not-null and unique tests on the staged tables."""
     return jobs.staging_quality_gate(_inputs(spark, root, as_of))
 
 
 def daily_model_monitoring(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the day's monitoring tables and return its summary row."""
     return jobs.daily_model_monitoring(_inputs(spark, root, as_of), _warehouse(spark, "daily_model_monitoring"))
 
 
 def log_model_evaluations(spark: SparkSession, root: str) -> DataFrame:
+    """Append metrics of every evaluation document to a new metrics log and return it."""
     return jobs.log_model_evaluations(_inputs(spark, root).eval_documents, _warehouse(spark, "log_model_evaluations"))
 
 
 def train_baseline(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fit and save the baseline logistic regression; returns its coefficients."""
     _, coefficients = jobs.train_and_save_baseline(_inputs(spark, root, as_of), _warehouse(spark, "train_baseline"))
     return coefficients
 
 
 def train_challenger(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Search challenger models and save the winner; returns the leaderboard."""
     wh = _warehouse(spark, "train_challenger")
     _, board = models.train_challenger(_inputs(spark, root, as_of).training, path=wh.path(*jobs.CHALLENGER_MODEL_PATH))
     return board
