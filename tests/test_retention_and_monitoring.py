@@ -187,3 +187,18 @@ def test_shortlist_equals_selected_rows_of_full_ranking(spark):
     assert sorted(full.collect()) == sorted(top.collect())
     assert sorted(retention.scenario_grid(priced).collect()) == sorted(
         retention.scenario_grid(retention.rank_interventions(priced)).collect())
+
+
+def test_empty_inputs_give_empty_or_null_results(spark):
+    empty_scores = spark.createDataFrame([], SCORE_DDL)
+    empty_training = spark.createDataFrame([], TRAIN_DDL)
+    priced = retention.price_actions(retention.action_list(empty_scores, empty_training))
+    assert retention.rank_interventions(priced).count() == 0
+    assert retention.scenario_grid(priced).count() == 0
+    assert retention.capacity_marginal_gain(retention.scenario_grid(priced)).count() == 0
+    exact = monitoring.score_distribution_exact(empty_scores, SNAP).first()
+    assert exact.prob_deciles is None and exact.scored_customers == 0
+    approx = monitoring.score_distribution(empty_scores, SNAP).first()
+    assert approx.prob_deciles is None and approx.scored_customers == 0
+    top = monitoring.top_decile_quality(empty_scores, empty_training, SNAP).first()
+    assert top.scored_customers == 0 and top.precision_at_10 is None
