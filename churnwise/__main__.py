@@ -35,6 +35,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--warehouse", required=True, help="root folder of published tables")
         s.add_argument("--as-of", default=DEFAULT_AS_OF)
         s.add_argument("--run-ts", default=DEFAULT_RUN_TS)
+        s.add_argument("--derived-histories", action="store_true",
+                       help="derive usage, invoices and tickets from the subscriber export alone")
         if name == "health-backfill":
             s.add_argument("--dates", nargs="+", required=True)
     for name in ("ingest-stream", "stream-usage-daily"):
@@ -72,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
             usage_stream.compact_stream_usage_daily(spark, wh.path("mart", "usage_daily_stream_changes"),
                                                     wh.path("mart", "usage_daily_stream"))
         return 0
-    inputs = RetentionInputs(spark, args.raw, args.as_of)
+    inputs = RetentionInputs(spark, args.raw, args.as_of, derived_histories=args.derived_histories)
     if args.command == "daily-refresh":
         jobs.daily_refresh(inputs, wh, run_ts=args.run_ts).show(truncate=False)
     elif args.command == "weekly-retrain":

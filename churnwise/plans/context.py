@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions import as_date
-from churnwise.operators import features, retention, scoring, staging
+from churnwise.operators import features, histories, marts, retention, scoring, staging
 from churnwise.sources.tables import read_raw
 
 # The latest complete day of the activity feeds; the default snapshot date.
@@ -27,12 +27,19 @@ DEFAULT_BACKFILL_DATES = tuple(dt.date(2024, 5, 5) + dt.timedelta(days=7 * i) fo
 
 
 class RetentionInputs:
-    """Raw tables under ``root`` and the tables derived from them for ``as_of``."""
+    """Raw tables under ``root`` and the tables derived from them for ``as_of``.
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF):
+    With ``derived_histories`` the subscriber export is the only input: usage,
+    invoices and tickets are derived from it (see ``operators.histories``), and
+    daily usage is read from the usage spine without expanding events.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF,
+                 derived_histories: bool = False):
         self.spark = spark
         self.root = root
         self.as_of = as_date(as_of)
+        self.derived_histories = derived_histories
 
     def adopt(self, **tables: DataFrame) -> RetentionInputs:
         """Use already materialised tables (for example published copies) in place of the
@@ -50,18 +57,35 @@ class RetentionInputs:
     def landing(self) -> DataFrame:
         return self.raw("subscriber_landing")
 
+    @cached_property
+    def usage_days(self) -> DataFrame:
+        """The derived usage spine (derived-history mode only)."""
+        return histories.expand_usage_days(self.clean, self.as_of)
+
     @cached_property
     def events(self) -> DataFrame:
+        if self.derived_histories:
+            return histories.expand_usage_events(self.usage_days)
         return self.raw("usage_events")
 
     @cached_property
     def invoices(self) -> DataFrame:
+        if self.derived_histories:
+            return histories.expand_invoices(self.clean, self.as_of)
         return self.raw("invoices")
 
     @cached_property
     def tickets(self) -> DataFrame:
+        if self.derived_histories:
+            return histories.expand_tickets(self.clean, self.as_of)
         return self.raw("support_tickets")
 
+    @cached_property
+    def daily_usage(self) -> DataFrame:
+        if self.derived_histories:
+            return marts.usage_daily_from_spine(self.usage_days)
+        return marts.usage_daily(self.events, self.as_of)
+
     @cached_property
     def predictions(self) -> DataFrame:
         return self.raw("batch_predictions")
@@ -88,6 +112,9 @@ class RetentionInputs:
 
     @cached_property
     def health_wide(self) -> DataFrame:
+        if self.derived_histories:
+            return features.health_features(self.clean, None, self.invoices, self.tickets, [self.as_of],
+                                            daily_usage=self.daily_usage)
         return features.health_features(self.clean, self.events, self.invoices, self.tickets, [self.as_of])
 
     @cached_property

@@ -87,7 +87,7 @@ def staged_tables(inputs: RetentionInputs) -> dict[str, DataFrame]:
         "subscriptions": inputs.subscriptions,
         "customer_dimension": inputs.customers,
         "subscription_snapshot": staging.subscription_snapshot(inputs.subscriptions, inputs.as_of),
-        "usage_daily": marts.usage_daily(inputs.events, inputs.as_of),
+        "usage_daily": inputs.daily_usage,
         "billing_monthly": marts.billing_monthly(inputs.invoices, inputs.as_of),
         "support_monthly": marts.support_monthly(inputs.tickets, inputs.as_of),
         "health_snapshot": inputs.health,

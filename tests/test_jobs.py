@@ -70,3 +70,15 @@ def test_weekly_retrain_logs_both_models(spark, workdir, clean_folder):
         F.col("run_ts") == F.lit("2024-06-30 00:00:00").cast("timestamp")).collect()}
     assert names == {"churn_logreg_baseline", "churn_tabular_challenger"}
     assert not wh.exists("mart", "retention_decision_engine")
+
+
+def test_daily_refresh_on_derived_histories(spark, workdir, clean_folder):
+    """The export-only flow: activity is derived from the subscriber rows."""
+    wh = Warehouse(spark, workdir)
+    inputs = RetentionInputs(spark, clean_folder, "2024-06-30", derived_histories=True)
+    log = {r.step: r.status for r in jobs.daily_refresh(inputs, wh).collect()}
+    assert log["retention"] == "done"
+    daily = wh.read("mart", "fact_usage_daily")
+    spine = inputs.usage_days.where("daily_events > 0")
+    assert daily.count() == spine.count()
+    assert wh.read("mart", "fact_billing_monthly").count() > 0
