@@ -1,0 +1,7 @@
+WITH {staged_subscribers}, {usage_features}, {retention_inputs}
+SELECT scenario_id, sum(net_expected_value) AS net_expected_value,
+  sum(total_expected_mrr_saved) AS total_expected_mrr_saved, sum(total_action_cost) AS total_action_cost
+FROM scenarios
+GROUP BY 1
+ORDER BY total_expected_mrr_saved DESC
+LIMIT 500

@@ -1,0 +1,11 @@
+WITH {staged_subscribers}, {usage_features}, {retention_inputs}
+SELECT
+  *,
+  CASE
+    WHEN ((CAST('0x' || substr(md5(customer_id || ':split'), 1, 15) AS BIGINT) % 100000000) % 10000) / 10000.0 < 0.7
+      THEN 'train'
+    WHEN ((CAST('0x' || substr(md5(customer_id || ':split'), 1, 15) AS BIGINT) % 100000000) % 10000) / 10000.0 < 0.85
+      THEN 'validation'
+    ELSE 'test'
+  END AS split
+FROM training
