@@ -2,8 +2,8 @@
 
 Examples::
 
-    spark-submit -m churnwise daily-refresh --raw s3://bucket/raw --warehouse s3://bucket/wh --as-of 2024-06-30
-    spark-submit -m churnwise query scenario_grid --raw s3://bucket/raw --out s3://bucket/out/scenario_grid
+    python -m churnwise daily-refresh --raw /data/raw --warehouse /data/wh --as-of 2024-06-30
+    python -m churnwise query scenario_grid --raw /data/raw --out /data/out/scenario_grid
     python -m churnwise ingest-stream --raw /data/raw --warehouse /data/wh
 """
 
