@@ -45,6 +45,9 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--warehouse", required=True)
         s.add_argument("--continuous", action="store_true", help="keep running instead of draining once")
         s.add_argument("--interval", default="1 minute")
+    land = sub.add_parser("load-landing", help="replace the raw landing table with a subscriber export CSV")
+    land.add_argument("--csv", required=True)
+    land.add_argument("--warehouse", required=True)
     q = sub.add_parser("query")
     q.add_argument("name", choices=sorted(_queries()))
     q.add_argument("--raw", required=True)
@@ -59,6 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         _queries()[args.name](spark, args.raw).write.mode("overwrite").parquet(args.out)
         return 0
     wh = Warehouse(spark, args.warehouse)
+    if args.command == "load-landing":
+        print(f"landing rows: {jobs.publish_landing(args.csv, wh).count()}")
+        return 0
     if args.command in ("ingest-stream", "stream-usage-daily"):
         messages = usage_stream.read_message_stream(spark, args.raw)
         if args.command == "ingest-stream":

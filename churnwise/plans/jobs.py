@@ -33,6 +33,7 @@ from churnwise.plans.context import (
     DEFAULT_SELECTION_TS,
     RetentionInputs,
 )
+from churnwise.sources.tables import load_landing_csv
 from churnwise.sources.warehouse import Warehouse, append_model_metrics
 
 BASELINE_MODEL_PATH = ("ml", "churn_baseline_model")
@@ -57,6 +58,17 @@ UNIQUE_TESTS = (
 )
 
 
+def publish_landing(csv_path: str, wh: Warehouse) -> DataFrame:
+    """Load a subscriber export CSV and replace the raw landing table with it.
+
+    The table is written as ``raw/subscriber_landing`` under the warehouse
+    root, so ``RetentionInputs(spark, <root>/raw)`` reads it like any raw table.
+    """
+    landing = load_landing_csv(wh.spark, csv_path)
+    landing.write.mode("overwrite").parquet(wh.path("raw", "subscriber_landing.parquet"))
+    return wh.spark.read.parquet(wh.path("raw", "subscriber_landing.parquet"))
+
+
 def _snapshot_rows(df: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
     return df.where(F.col("snapshot_date").isin(*[as_date(d) for d in dates]))
 

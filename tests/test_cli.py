@@ -19,3 +19,17 @@ def test_backfill_command_publishes_dates(spark, workdir):
     dates = {r.snapshot_date.isoformat() for r in
              spark.read.parquet(os.path.join(wh, "mart", "customer_health_snapshot_daily")).collect()}
     assert dates == {"2024-06-23", "2024-06-30"}
+
+
+def test_load_landing_command(spark, workdir):
+    # Made-up two-row export.
+    csv = os.path.join(workdir, "export.csv")
+    with open(csv, "w") as fh:
+        fh.write("customerID,SeniorCitizen,tenure,MonthlyCharges,Contract,InternetService,Churn\n")
+        fh.write("X1,0,5,10.0,One year,DSL,No\nX2,1,7,12.5,Two year,No,Yes\n")
+    wh = os.path.join(workdir, "wh")
+    assert main(["load-landing", "--csv", csv, "--warehouse", wh]) == 0
+    from churnwise.plans import catalog
+
+    subs = catalog.subscriptions(spark, os.path.join(wh, "raw"))
+    assert sorted(r.customer_id for r in subs.collect()) == ["X1", "X2"]
