@@ -65,10 +65,16 @@ def publish_table(
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
     path = os.path.join(root, layer, name)
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
+        # Cluster rows by partition value before writing: each task then covers a contiguous
+        # range of dates (a large date spread over several tasks by a row hash), so the table
+        # gets about one file per task instead of one per task and date.  No task count is
+        # fixed, so adaptive execution sizes the tasks from the data.
+        clustered = df.repartitionByRange(F.col(partition_by), F.xxhash64(*df.columns))
+        clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
