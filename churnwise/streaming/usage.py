@@ -59,11 +59,22 @@ def read_message_stream(spark: SparkSession, folder: str, name: str = "usage_mes
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = os.path.join(folder, name + ".parquet")
-    if os.path.isdir(path):
+    if _is_directory(spark, path):
         return reader.parquet(path)
+    # A single file: stream the folder, keeping only that file name.
     return reader.option("pathGlobFilter", name + ".parquet").parquet(folder)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory on whatever file system it names."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(hpath))
+    except Exception:
+        return os.path.isdir(path)
+
+
 def ingest_usage_stream(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     """Append decoded usage events to the Parquet table at ``path``.
