@@ -101,3 +101,19 @@ def test_explore_joins_customers_only_when_needed(spark):
     assert filtered.first()["count"] == 1
     with pytest.raises(ValueError):
         reports.explore(scores, "scores", [], ["no_such_measure"])
+
+
+def test_report_filters(spark):
+    from churnwise.operators import reports
+
+    rows = [(dt.date(2024, 6, d), f"cap_{c}_thr_0{t}", c, t / 10, 1, 10.0 * c, 1.0, 10.0 * c - 1.0)
+            for d in (23, 30) for c in (100, 200) for t in (6, 7)]
+    grid = spark.createDataFrame(rows, "snapshot_date date, scenario_id string, capacity_limit long, "
+                                       "risk_threshold double, selected_customers long, "
+                                       "total_expected_mrr_saved double, total_action_cost double, "
+                                       "net_expected_value double")
+    ranked = reports.scenario_ranking(grid, thresholds=[0.7], snapshot_dates=["2024-06-30"]).collect()
+    assert [r.scenario_id for r in ranked] == ["cap_200_thr_07", "cap_100_thr_07"]
+    detail = reports.scenario_detail(grid, capacities=[100]).collect()
+    assert {r.scenario_id for r in detail} == {"cap_100_thr_06", "cap_100_thr_07"}
+    assert all(r.selected_customers == 2 for r in detail)
