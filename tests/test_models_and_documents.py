@@ -129,3 +129,34 @@ def test_newest_document_per_model(spark):
     assert out["m1"].auc == 0.7 and out["m1"].created_at.month == 2
     assert out["m2"].auc == 0.65
     assert evaluations.metrics_log_rows(docs).count() == 4
+
+
+def test_baseline_reaches_the_likelihood_optimum_on_real_rows(spark):
+    """Newton's method on the collected sf0.01 training rows gives the same coefficients."""
+    import numpy as np
+
+    from churnwise.plans import catalog
+    from tests.conftest import data_dir
+
+    training = catalog.training_set(spark, data_dir("sf0.01"))
+    got = {r.term: r.coefficient for r in models.coefficient_table(models.train_baseline(training)).collect()}
+    rows = training.select("monthly_mrr", "usage_drop_pct", "failed_invoices_90d", "avg_resolution_hours_30d",
+                           "churned_30d").collect()
+    x = np.array([[np.nan if v is None else float(v) for v in r[:4]] for r in rows])
+    y = np.array([float(r[4]) for r in rows])
+    means = np.nanmean(x, axis=0)
+    x = np.where(np.isnan(x), means, x)
+    design = np.column_stack([np.ones(len(x)), x])
+    beta = np.zeros(design.shape[1])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-design @ beta))
+        grad = design.T @ (y - p)
+        hess = design.T @ (design * (p * (1 - p))[:, None])
+        step = np.linalg.solve(hess, grad)
+        beta += step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    want = dict(zip(["intercept", "monthly_mrr", "usage_drop_pct", "failed_invoices_90d",
+                     "avg_resolution_hours_30d"], beta))
+    for term, value in want.items():
+        assert got[term] == pytest.approx(value, rel=1e-4, abs=1e-6), term
