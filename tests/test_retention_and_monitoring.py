@@ -202,3 +202,25 @@ def test_empty_inputs_give_empty_or_null_results(spark):
     assert approx.prob_deciles is None and approx.scored_customers == 0
     top = monitoring.top_decile_quality(empty_scores, empty_training, SNAP).first()
     assert top.scored_customers == 0 and top.precision_at_10 is None
+
+
+def test_normalize_predictions_rules(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up prediction tables in the shapes other scoring tools write.
+    two_structs = spark.createDataFrame(
+        [("c1", 5.0, ([0.9, 0.1],), ([0.2, 0.8],))],
+        "customer_id string, monthly_mrr double, other struct<scores: array<double>>, "
+        "predicted_churned_30d struct<scores: array<double>>")
+    row = scoring.normalize_predictions(two_structs, as_of=SNAP).first()
+    assert row.predicted_churn_prob == 0.8
+    scalar_scores = spark.createDataFrame([("c1", 5.0, (0.35,))],
+                                          "customer_id string, monthly_mrr double, predicted struct<scores: double>")
+    assert scoring.normalize_predictions(scalar_scores, as_of=SNAP).first().predicted_churn_prob == 0.35
+    first_class = scoring.normalize_predictions(two_structs, as_of=SNAP, position=0).first()
+    assert first_class.predicted_churn_prob == 0.2
+    explicit = scoring.normalize_predictions(two_structs, as_of=SNAP, score_expr=F.lit(0.5)).first()
+    assert explicit.predicted_churn_prob == 0.5 and explicit.mrr_at_risk == 2.5
+    with pytest.raises(ValueError):
+        scoring.normalize_predictions(spark.createDataFrame([("c1", 1.0)], "customer_id string, monthly_mrr double"),
+                                      as_of=SNAP)
