@@ -8,7 +8,7 @@ from tests.conftest import data_dir
 from tests.helpers import RAW_TABLES, assert_rows_equal, duckdb_rows
 
 ORACLES = all_oracle_sql()
-SCALES = ["sf0.01", "odd"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
