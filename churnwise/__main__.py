@@ -57,7 +57,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"churnwise-{args.command}").getOrCreate()
+    # Batch runs need no web UI; a launcher can still turn it on with its own settings.
+    spark = (SparkSession.builder.appName(f"churnwise-{args.command}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     if args.command == "query":
         _queries()[args.name](spark, args.raw).write.mode("overwrite").parquet(args.out)
         return 0
