@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    # Batch runs need no web UI; a launcher can still turn it on with its own settings.
+    # Batch runs need no web UI.
     spark = (SparkSession.builder.appName(f"churnwise-{args.command}")
              .config("spark.ui.enabled", "false").getOrCreate())
     if args.command == "query":
