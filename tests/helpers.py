@@ -54,11 +54,18 @@ def _close(a, b) -> bool:
 
 
 def assert_rows_equal(got, expected, columns) -> None:
-    """Multiset equality of rows on ``columns``; doubles compare with a relative tolerance."""
-    g = rows_of(got, columns, digits=4)
-    e = rows_of(expected, columns, digits=4)
+    """Multiset equality of rows on ``columns``; doubles compare with a relative tolerance.
+
+    Rows are paired after sorting on values rounded to four digits, then each
+    pair is compared at full precision.
+    """
+
+    def keyed(records):
+        pairs = [(tuple(normalize(r[c], 4) for c in columns), tuple(normalize(r[c], 15) for c in columns))
+                 for r in records]
+        return sorted(pairs, key=lambda p: tuple((x is None, str(x)) for x in p[0]))
+
+    g, e = keyed(got), keyed(expected)
     assert len(g) == len(e), (len(g), len(e))
-    full_g = sorted((tuple(normalize(r[c], 15) for c in columns) for r in got), key=lambda t: str(rows_of([dict(zip(columns, t))], columns, 4)))
-    full_e = sorted((tuple(normalize(r[c], 15) for c in columns) for r in expected), key=lambda t: str(rows_of([dict(zip(columns, t))], columns, 4)))
-    for a, b in zip(full_g, full_e):
+    for (_, a), (_, b) in zip(g, e):
         assert _close(a, b), (a, b)
