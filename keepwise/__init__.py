@@ -1,4 +1,4 @@
-"""churnwise: subscription-retention analytics on Spark.
+"""keepwise: subscription-retention analytics on Spark.
 
 Stages subscriber exports and activity feeds, builds billing, support and usage
 marts, derives customer health features, trains churn classifiers with MLlib and

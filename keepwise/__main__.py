@@ -2,9 +2,9 @@
 
 Examples::
 
-    python -m churnwise daily-refresh --raw /data/raw --warehouse /data/wh --as-of 2024-06-30
-    python -m churnwise query scenario_grid --raw /data/raw --out /data/out/scenario_grid
-    python -m churnwise ingest-stream --raw /data/raw --warehouse /data/wh
+    python -m keepwise daily-refresh --raw /data/raw --warehouse /data/wh --as-of 2024-06-30
+    python -m keepwise query scenario_grid --raw /data/raw --out /data/out/scenario_grid
+    python -m keepwise ingest-stream --raw /data/raw --warehouse /data/wh
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from churnwise.plans import catalog, jobs
-from churnwise.plans.context import DEFAULT_AS_OF, DEFAULT_RUN_TS, RetentionInputs
-from churnwise.sources.warehouse import Warehouse
-from churnwise.streaming import usage as usage_stream
+from keepwise.plans import catalog, jobs
+from keepwise.plans.context import DEFAULT_AS_OF, DEFAULT_RUN_TS, RetentionInputs
+from keepwise.sources.warehouse import Warehouse
+from keepwise.streaming import usage as usage_stream
 
 
 def _queries() -> dict:
@@ -27,7 +27,7 @@ def _queries() -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    p = argparse.ArgumentParser(prog="churnwise", description=__doc__.split("\n")[0])
+    p = argparse.ArgumentParser(prog="keepwise", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
     for name in ("daily-refresh", "weekly-retrain", "health-backfill"):
         s = sub.add_parser(name)
@@ -58,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     # Batch runs need no web UI.
-    spark = (SparkSession.builder.appName(f"churnwise-{args.command}")
+    spark = (SparkSession.builder.appName(f"keepwise-{args.command}")
              .config("spark.ui.enabled", "false").getOrCreate())
     if args.command == "query":
         _queries()[args.name](spark, args.raw).write.mode("overwrite").parquet(args.out)

@@ -1,6 +1,6 @@
 """Column-level helpers shared by the operators."""
 
-from churnwise.functions.scalars import (
+from keepwise.functions.scalars import (
     CHURNED_LABELS,
     churned,
     clean_text,
@@ -9,7 +9,7 @@ from churnwise.functions.scalars import (
     stable_hash,
     strip_ws,
 )
-from churnwise.functions.time import (
+from keepwise.functions.time import (
     as_date,
     date_literal_array,
     month_start,

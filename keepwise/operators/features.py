@@ -24,9 +24,9 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions import as_date, churned, clean_text, date_literal_array, month_start, utc_date
-from churnwise.operators.marts import end_of_day, usage_daily
-from churnwise.operators.staging import chosen_subscribers
+from keepwise.functions import as_date, churned, clean_text, date_literal_array, month_start, utc_date
+from keepwise.operators.marts import end_of_day, usage_daily
+from keepwise.operators.staging import chosen_subscribers
 
 DateLike = str | dt.date
 MIN_TENURE_DAYS = 14

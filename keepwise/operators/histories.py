@@ -24,9 +24,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions import as_date, churned, padded_id, stable_hash, utc_midnight
-from churnwise.operators.ordering import global_row_number
-from churnwise.operators.staging import chosen_subscribers
+from keepwise.functions import as_date, churned, padded_id, stable_hash, utc_midnight
+from keepwise.operators.ordering import global_row_number
+from keepwise.operators.staging import chosen_subscribers
 
 # Ticket priorities and event types of the derived histories, indexed from 0.
 TICKET_PRIORITIES = ("low", "medium", "high", "critical")

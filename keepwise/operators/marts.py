@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions import as_date, clean_text, month_start, timestamp_literal, utc_date
+from keepwise.functions import as_date, clean_text, month_start, timestamp_literal, utc_date
 
 # Ticket priorities that count as high priority.
 HIGH_PRIORITIES = ("high", "critical")

@@ -16,9 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.functions import as_date, stable_hash
-from churnwise.operators.features import FEATURES
-from churnwise.operators.ordering import global_row_number
+from keepwise.functions import as_date, stable_hash
+from keepwise.operators.features import FEATURES
+from keepwise.operators.ordering import global_row_number
 
 LABEL = "churned_30d"
 PROB_CLIP = 1e-15

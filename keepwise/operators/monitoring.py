@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions import as_date, timestamp_literal
-from churnwise.operators.ordering import global_row_number, latest_per_key
+from keepwise.functions import as_date, timestamp_literal
+from keepwise.operators.ordering import global_row_number, latest_per_key
 
 # Model names compared by the champion selection.
 BASELINE_MODEL = "churn_logreg_baseline"

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.sources.warehouse import checkpoint_root
+from keepwise.sources.warehouse import checkpoint_root
 
 _LOCAL_MASK = (1 << 33) - 1
 

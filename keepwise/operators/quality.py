@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions import timestamp_literal
+from keepwise.functions import timestamp_literal
 
 
 class QualityGateError(RuntimeError):

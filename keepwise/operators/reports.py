@@ -11,9 +11,9 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions import as_date
-from churnwise.operators.monitoring import BASELINE_MODEL, CHALLENGER_MODEL
-from churnwise.operators.retention import newest_snapshot
+from keepwise.functions import as_date
+from keepwise.operators.monitoring import BASELINE_MODEL, CHALLENGER_MODEL
+from keepwise.operators.retention import newest_snapshot
 
 TILE_LIMIT = 500
 SHORTLIST_LIMIT = 200

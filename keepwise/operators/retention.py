@@ -14,8 +14,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions import as_date
-from churnwise.operators.ordering import global_row_number, latest_per_key
+from keepwise.functions import as_date
+from keepwise.operators.ordering import global_row_number, latest_per_key
 
 # Risk-driver rules in priority order; the first matching rule wins:
 # (driver, recommended action, description of the condition).

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.functions import as_date
+from keepwise.functions import as_date
 
 SCORE_COLUMNS = ("snapshot_date", "customer_id", "predicted_churn_prob", "monthly_mrr", "mrr_at_risk")
 _FLOATS = (T.DoubleType, T.FloatType)

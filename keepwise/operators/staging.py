@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions import as_date, churned, lower_trim, stable_hash, strip_ws, utc_midnight
-from churnwise.operators.ordering import latest_per_key
+from keepwise.functions import as_date, churned, lower_trim, stable_hash, strip_ws, utc_midnight
+from keepwise.operators.ordering import latest_per_key
 
 # Plan tiers and their rank in the plan dimension; any other tier ranks 0.
 PLAN_RANKS = {"basic": 1, "pro": 2, "enterprise": 3}

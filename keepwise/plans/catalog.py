@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators import (
+from keepwise.operators import (
     evaluations,
     features,
     histories,
@@ -23,17 +23,17 @@ from churnwise.operators import (
     scoring,
     staging,
 )
-from churnwise.plans import jobs
-from churnwise.plans.context import (
+from keepwise.plans import jobs
+from keepwise.plans.context import (
     DEFAULT_AS_OF,
     DEFAULT_BACKFILL_DATES,
     DEFAULT_RUN_TS,
     DEFAULT_SELECTION_TS,
     RetentionInputs,
 )
-from churnwise.sources.tables import RAW_SCHEMAS
-from churnwise.sources.warehouse import Warehouse, run_workspace
-from churnwise.streaming import usage as usage_stream
+from keepwise.sources.tables import RAW_SCHEMAS
+from keepwise.sources.warehouse import Warehouse, run_workspace
+from keepwise.streaming import usage as usage_stream
 
 
 def _inputs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> RetentionInputs:

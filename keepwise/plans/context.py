@@ -12,9 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.functions import as_date
-from churnwise.operators import features, histories, marts, retention, scoring, staging
-from churnwise.sources.tables import read_raw
+from keepwise.functions import as_date
+from keepwise.operators import features, histories, marts, retention, scoring, staging
+from keepwise.sources.tables import read_raw
 
 # The latest complete day of the activity feeds; the default snapshot date.
 DEFAULT_AS_OF = "2024-06-30"

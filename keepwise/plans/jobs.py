@@ -15,8 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions import as_date, timestamp_literal
-from churnwise.operators import (
+from keepwise.functions import as_date, timestamp_literal
+from keepwise.operators import (
     evaluations,
     features,
     marts,
@@ -27,14 +27,14 @@ from churnwise.operators import (
     scoring,
     staging,
 )
-from churnwise.plans.context import (
+from keepwise.plans.context import (
     DEFAULT_BACKFILL_DATES,
     DEFAULT_RUN_TS,
     DEFAULT_SELECTION_TS,
     RetentionInputs,
 )
-from churnwise.sources.tables import load_landing_csv
-from churnwise.sources.warehouse import Warehouse, append_model_metrics
+from keepwise.sources.tables import load_landing_csv
+from keepwise.sources.warehouse import Warehouse, append_model_metrics
 
 BASELINE_MODEL_PATH = ("ml", "churn_baseline_model")
 CHALLENGER_MODEL_PATH = ("ml", "churn_challenger_model")

@@ -1,7 +1,7 @@
 """Readers and writers: raw input tables, published tables, the metrics log."""
 
-from churnwise.sources.tables import RAW_SCHEMAS, load_landing_csv, read_raw
-from churnwise.sources.warehouse import (
+from keepwise.sources.tables import RAW_SCHEMAS, load_landing_csv, read_raw
+from keepwise.sources.warehouse import (
     Warehouse,
     append_model_metrics,
     checkpoint_root,

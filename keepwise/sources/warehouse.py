@@ -9,7 +9,6 @@ and the model metrics log is append-only.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -27,27 +26,21 @@ METRICS_LOG_SCHEMA = (
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none, a local-mode session gets a fresh temporary
-    folder; on a cluster that is an error, since a machine-local folder is not
-    visible to other executors.
+    A session without that setting checkpoints under its warehouse folder
+    (``spark.sql.warehouse.dir``), which every executor can reach as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="churnwise-checkpoint-"))
-    else:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints")
     return sc.getCheckpointDir()
 
 
 def run_workspace(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
-    return os.path.join(checkpoint_root(spark), "churnwise-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), "keepwise-runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def publish_table(

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the usage message stream."""
 
-from churnwise.streaming.usage import (
+from keepwise.streaming.usage import (
     compact_stream_usage_daily,
     decode_usage_messages,
     ingest_usage_stream,

@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnwise.functions import utc_date, utc_timestamp_from_text
-from churnwise.operators.ordering import latest_per_key
-from churnwise.sources.tables import RAW_SCHEMAS
+from keepwise.functions import utc_date, utc_timestamp_from_text
+from keepwise.operators.ordering import latest_per_key
+from keepwise.sources.tables import RAW_SCHEMAS
 
 EVENT_COLUMNS = ("event_id", "customer_id", "event_ts", "event_type")
 

@@ -19,7 +19,7 @@ def spark():
 
     session = (
         SparkSession.builder.master("local[4]")
-        .appName("churnwise-tests")
+        .appName("keepwise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -28,11 +28,11 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnwise-test-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keepwise-test-ckpt-"))
     yield session
     session.stop()
 
 
 @pytest.fixture()
 def workdir():
-    return tempfile.mkdtemp(prefix="churnwise-test-")
+    return tempfile.mkdtemp(prefix="keepwise-test-")

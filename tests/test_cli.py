@@ -2,7 +2,7 @@
 
 import os
 
-from churnwise.__main__ import main
+from keepwise.__main__ import main
 from tests.conftest import data_dir
 
 
@@ -29,7 +29,7 @@ def test_load_landing_command(spark, workdir):
         fh.write("X1,0,5,10.0,One year,DSL,No\nX2,1,7,12.5,Two year,No,Yes\n")
     wh = os.path.join(workdir, "wh")
     assert main(["load-landing", "--csv", csv, "--warehouse", wh]) == 0
-    from churnwise.plans import catalog
+    from keepwise.plans import catalog
 
     subs = catalog.subscriptions(spark, os.path.join(wh, "raw"))
     assert sorted(r.customer_id for r in subs.collect()) == ["X1", "X2"]

@@ -4,9 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from churnwise.functions import stable_hash
-from churnwise.operators import features, marts, staging
-from churnwise.sources.tables import LANDING_COLUMNS
+from keepwise.functions import stable_hash
+from keepwise.operators import features, marts, staging
+from keepwise.sources.tables import LANDING_COLUMNS
 
 AS_OF = dt.date(2024, 3, 31)
 

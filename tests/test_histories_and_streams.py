@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from churnwise.operators import histories, staging
-from churnwise.plans import catalog
-from churnwise.streaming import usage as usage_stream
+from keepwise.operators import histories, staging
+from keepwise.plans import catalog
+from keepwise.streaming import usage as usage_stream
 from tests.conftest import data_dir
 from tests.test_features_and_staging import EDGE_ROWS, landing
 
@@ -115,9 +115,9 @@ def test_stream_tables_match_batch_decode(spark):
 
 
 def test_snapshot_jobs_replace_only_their_dates(spark, workdir):
-    from churnwise.plans import jobs
-    from churnwise.plans.context import RetentionInputs
-    from churnwise.sources.warehouse import Warehouse
+    from keepwise.plans import jobs
+    from keepwise.plans.context import RetentionInputs
+    from keepwise.sources.warehouse import Warehouse
 
     folder = data_dir("sf0.001")
     wh = Warehouse(spark, workdir)
@@ -134,7 +134,7 @@ def test_snapshot_jobs_replace_only_their_dates(spark, workdir):
 
 
 def test_daily_usage_from_spine_equals_counted_events(spark):
-    from churnwise.operators import features, marts
+    from keepwise.operators import features, marts
 
     clean = staging.clean_subscribers(landing(spark, EDGE_ROWS))
     days = histories.expand_usage_days(clean, AS_OF)

@@ -5,11 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import quality
-from churnwise.plans import jobs
-from churnwise.plans.context import RetentionInputs
-from churnwise.sources.tables import RAW_SCHEMAS, read_raw
-from churnwise.sources.warehouse import Warehouse
+from keepwise.operators import quality
+from keepwise.plans import jobs
+from keepwise.plans.context import RetentionInputs
+from keepwise.sources.tables import RAW_SCHEMAS, read_raw
+from keepwise.sources.warehouse import Warehouse
 from tests.conftest import data_dir
 
 

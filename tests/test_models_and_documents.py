@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from churnwise.operators import evaluations, models
+from keepwise.operators import evaluations, models
 
 
 def test_evaluate_classifier_worked_example(spark):
@@ -135,7 +135,7 @@ def test_baseline_reaches_the_likelihood_optimum_on_real_rows(spark):
     """Newton's method on the collected sf0.01 training rows gives the same coefficients."""
     import numpy as np
 
-    from churnwise.plans import catalog
+    from keepwise.plans import catalog
     from tests.conftest import data_dir
 
     training = catalog.training_set(spark, data_dir("sf0.01"))

@@ -2,8 +2,8 @@
 
 import pytest
 
-from churnwise.operators.oracle_sql import all_oracle_sql
-from churnwise.plans import catalog
+from keepwise.operators.oracle_sql import all_oracle_sql
+from keepwise.plans import catalog
 from tests.conftest import data_dir
 from tests.helpers import RAW_TABLES, assert_rows_equal, duckdb_rows
 

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from churnwise.operators.ordering import global_row_number, latest_per_key
+from keepwise.operators.ordering import global_row_number, latest_per_key
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(-3, 3)),

@@ -1,6 +1,6 @@
 """Physical-plan checks: pruning and pushdown reach the scan, hot paths stay in the JVM."""
 
-from churnwise.plans import catalog
+from keepwise.plans import catalog
 from tests.conftest import data_dir
 
 

@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import monitoring, quality, retention, scoring
-from churnwise.operators.ordering import global_row_number, latest_per_key
+from keepwise.operators import monitoring, quality, retention, scoring
+from keepwise.operators.ordering import global_row_number, latest_per_key
 
 SNAP = dt.date(2024, 3, 31)
 SCORE_DDL = "snapshot_date date, customer_id string, predicted_churn_prob double, monthly_mrr double, mrr_at_risk double"

@@ -6,9 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import retention, staging
-from churnwise.operators.ordering import sequence_ids
-from churnwise.sources import append_model_metrics, load_landing_csv, publish_table, read_table
+from keepwise.operators import retention, staging
+from keepwise.operators.ordering import sequence_ids
+from keepwise.sources import append_model_metrics, load_landing_csv, publish_table, read_table
 
 
 def test_landing_csv_round_trip(spark, workdir):
@@ -84,7 +84,7 @@ def test_customer_risk_and_top_interventions(spark):
 
 
 def test_explore_joins_customers_only_when_needed(spark):
-    from churnwise.operators import reports
+    from keepwise.operators import reports
 
     snap = dt.date(2024, 6, 30)
     scores = spark.createDataFrame(
@@ -104,7 +104,7 @@ def test_explore_joins_customers_only_when_needed(spark):
 
 
 def test_report_filters(spark):
-    from churnwise.operators import reports
+    from keepwise.operators import reports
 
     rows = [(dt.date(2024, 6, d), f"cap_{c}_thr_0{t}", c, t / 10, 1, 10.0 * c, 1.0, 10.0 * c - 1.0)
             for d in (23, 30) for c in (100, 200) for t in (6, 7)]
