@@ -85,6 +85,16 @@ def near_duplicates(
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def keep_one_of_similar(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` without near duplicates, with their own columns.
+
+    Of each group the smallest id stays.  Rows without an id stay, as they are
+    linked with nothing.
+    """
+    found = near_duplicates(docs, **options).where("doc_id <> component_id").select(F.col("doc_id").alias("similar_id"))
+    return docs.join(found, docs["doc_id"] == found["similar_id"], "left_anti")
+
+
 def _shared_segments(profiles: DataFrame, members: DataFrame) -> DataFrame:
     """Rows ``segment, doc_id`` of the segments that at least two different sets have in common."""
     first = members.where("doc_id = first_id").select("doc_id")

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from keepwise.llm import exact_duplicates as exact
 from keepwise.llm import near_duplicates as near
+from keepwise.llm.html_text import extract_pages
+from keepwise.llm.licenses import scan_licenses
 from keepwise.llm.mixing import sample_copies
 from keepwise.llm.packing import pack_documents
+from keepwise.llm.quality import judge_documents
 from keepwise.llm.repeated_lines import drop_repeated_lines
 from keepwise.llm.token_counts import token_counts
 from keepwise.llm.tokenizing import tokenizer_file
@@ -54,3 +57,18 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Digest of each document's text after lines shared by many documents are dropped."""
     cleaned = drop_repeated_lines(_documents(spark, root).select("doc_id", "text"))
     return cleaned.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of each web page."""
+    return extract_pages(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document declares."""
+    return scan_licenses(_documents(spark, root))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of each document, and whether the quality rules keep it."""
+    return judge_documents(_documents(spark, root))

@@ -31,7 +31,8 @@ def drop_repeated_lines(
 
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"),
-        F.monotonically_increasing_id().alias("row"), F.posexplode(lines).alias("place", "line"))
+        F.monotonically_increasing_id().alias("row"), lines.alias("lines"))
+    rows = rows.select("doc", "row", F.posexplode("lines").alias("place", "line"))
     marked = (rows.withColumn("doc", F.when(F.col("place") == 0, F.col("doc")))
               .withColumn("key", _line_hash(F.col("line"), min_key_chars)).join(common, "key", "left"))
     kept = F.collect_list(F.when(F.col("common").isNull(), F.struct("place", "line")))
@@ -41,6 +42,18 @@ def drop_repeated_lines(
             .select("doc", F.array_join("kept.line", "\n").alias("text"), "n_lines", "n_dropped"))
 
 
+def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with their own columns and the text that ``drop_repeated_lines`` leaves.
+
+    A length in ``n_chars`` is brought up to date.
+    """
+    cleaned = drop_repeated_lines(docs, **options)
+    columns = {c: F.col(f"doc.`{c}`") for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*[columns[c].alias(c) for c in docs.columns])
+
+
 def _line_hash(line: Column, min_key_chars: int) -> Column:
     """128 bits that stand for a line's key; null for keys that are too short to count."""
     key = line_key(line)

@@ -16,7 +16,8 @@ BLOCK_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240630)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+_FOLDED_VALUES = _BYTE_VALUES.copy()
+_FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -54,7 +55,7 @@ class _Powers:
             cls.up, cls.down = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Start position and hash of every word in a block of UTF-8 bytes."""
     space = np.ones(len(data) + 2, bool)
     space[1:-1] = _IS_SPACE[data]
@@ -62,7 +63,7 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     _Powers.reach(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _Powers.up[:len(data)], out=sums[1:])
+    np.cumsum((_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data] * _Powers.up[:len(data)], out=sums[1:])
     return starts, mix((sums[ends] - sums[starts]) * _Powers.down[starts])
 
 
@@ -80,16 +81,21 @@ def text_shingles(texts: list[str | None], width: int = WIDTH) -> Iterator[np.nd
     yield from _block_shingles(block, width)
 
 
+def word_runs(words: np.ndarray, width: int = WIDTH) -> np.ndarray:
+    """Hashes of all runs of ``width`` successive words."""
+    runs = np.zeros(max(len(words) - width + 1, 0), np.uint64)
+    for place in range(width):
+        runs += words[place:place + len(runs)] * _PLACES[place]
+    return mix(runs)
+
+
 def _block_shingles(block: list[bytes], width: int) -> Iterator[np.ndarray]:
     if not block:
         return
     starts, words = word_hashes(np.frombuffer(b"\n".join(block), np.uint8))
     ends = np.cumsum([len(data) + 1 for data in block])
     bounds = np.concatenate(([0], np.searchsorted(starts, ends)))
-    runs = np.zeros(max(len(words) - width + 1, 0), np.uint64)
-    for place in range(width):
-        runs += words[place:place + len(runs)] * _PLACES[place]
-    runs = mix(runs)
+    runs = word_runs(words, width)
     for first, last in zip(bounds[:-1], bounds[1:]):
         n = last - first
         if n >= width:
