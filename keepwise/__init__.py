@@ -1,7 +1,7 @@
 """keepwise: subscription-retention analytics on Spark.
 
 Stages subscriber exports and activity feeds, builds billing, support and usage
-marts, derives customer health features, trains churn classifiers with MLlib and
+marts, derives customer health features, trains cancellation classifiers with MLlib and
 turns scores into a capacity-limited outreach list, with what-if analysis, model
 monitoring, data-quality checks and report queries.  Everything is a
 ``DataFrame -> DataFrame`` function, so Catalyst plans and distributes it.

@@ -1,8 +1,8 @@
 """Column-level helpers shared by the operators."""
 
 from keepwise.functions.scalars import (
-    CHURNED_LABELS,
-    churned,
+    CANCELED_LABELS,
+    canceled,
     clean_text,
     lower_trim,
     padded_id,
@@ -20,9 +20,9 @@ from keepwise.functions.time import (
 )
 
 __all__ = [
-    "CHURNED_LABELS",
+    "CANCELED_LABELS",
     "as_date",
-    "churned",
+    "canceled",
     "clean_text",
     "date_literal_array",
     "lower_trim",

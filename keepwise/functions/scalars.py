@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Churn labels (after trimming and lowercasing) that mean the customer churned.
-CHURNED_LABELS = ("yes", "true", "1")
+# Labels (after trimming and lowercasing) that mean the customer canceled.
+CANCELED_LABELS = ("yes", "true", "1")
 
 # Characters removed by strip_ws: space, tab, newline, carriage return, vertical tab, form feed.
 WHITESPACE = " \t\n\r\x0b\x0c"
@@ -31,9 +31,9 @@ def clean_text(c: Column | str) -> Column:
     return lower_trim(c)
 
 
-def churned(label: Column | str) -> Column:
-    """True when a cleaned churn label means churned; NULL labels are not churned."""
-    return F.coalesce(_col(label).isin(*CHURNED_LABELS), F.lit(False))
+def canceled(label: Column | str) -> Column:
+    """True when a cleaned label means canceled; NULL labels are not canceled."""
+    return F.coalesce(_col(label).isin(*CANCELED_LABELS), F.lit(False))
 
 
 def stable_hash(c: Column | str) -> Column:

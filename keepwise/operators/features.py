@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepwise.functions import as_date, churned, clean_text, date_literal_array, month_start, utc_date
+from keepwise.functions import as_date, canceled, clean_text, date_literal_array, month_start, utc_date
 from keepwise.operators.marts import end_of_day, usage_daily
 from keepwise.operators.staging import chosen_subscribers
 
@@ -126,15 +126,15 @@ def subscriptions_at(clean: DataFrame, dates: DateLike | Iterable[DateLike]) ->
     """Subscriptions as of every snapshot date, keyed by (snapshot_date, customer_id)."""
     ds = _dates(dates)
     chosen = chosen_subscribers(clean).withColumn("snapshot_date", F.explode(date_literal_array(ds)))
-    is_churned = churned("churn_label")
+    is_canceled = canceled("cancel_label")
     start = F.add_months(F.col("snapshot_date"), -F.col("tenure").cast("int"))
     return chosen.select(
         "snapshot_date",
         "customer_id",
-        F.when(is_churned, "canceled").otherwise("active").alias("status"),
+        F.when(is_canceled, "canceled").otherwise("active").alias("status"),
         "monthly_mrr",
         start.alias("start_date"),
-        F.when(is_churned, F.add_months(start, F.col("tenure").cast("int"))).alias("cancel_date"),
+        F.when(is_canceled, F.add_months(start, F.col("tenure").cast("int"))).alias("cancel_date"),
     )
 
 

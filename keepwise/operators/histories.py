@@ -1,11 +1,11 @@
 """Stand-in histories derived from the subscriber export.
 
 The export has no invoices, tickets or usage, so deterministic histories are
-derived from tenure, charges and the churn label, seeded by the stable hash
+derived from tenure, charges and the cancellation label, seeded by the stable hash
 ``r = h(customer_id)``:
 
 * invoices: one per month of tenure, 1 in 17 failed;
-* tickets: ``min(12, floor(tenure / 6) + 2 if churned)`` per customer;
+* tickets: ``min(12, floor(tenure / 6) + 2 if canceled)`` per customer;
 * usage days: a spine of ``min(120, max(7, 4 * tenure))`` days ending at the
   snapshot, with an intensity from the charges;
 * usage events: one row per event of each day.
@@ -24,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepwise.functions import as_date, churned, padded_id, stable_hash, utc_midnight
+from keepwise.functions import as_date, canceled, padded_id, stable_hash, utc_midnight
 from keepwise.operators.ordering import global_row_number
 from keepwise.operators.staging import chosen_subscribers
 
@@ -65,10 +65,10 @@ def expand_invoices(clean: DataFrame, as_of: str | dt.date) -> DataFrame:
 
 
 def expand_tickets(clean: DataFrame, as_of: str | dt.date) -> DataFrame:
-    """Derived support tickets: more for long tenure and two extra for churned subscribers."""
+    """Derived support tickets: more for long tenure and two extra for canceled subscribers."""
     as_of = as_date(as_of)
     t = F.col("tenure")
-    extra = F.when(churned("churn_label"), F.lit(2)).otherwise(F.lit(0))
+    extra = F.when(canceled("cancel_label"), F.lit(2)).otherwise(F.lit(0))
     subs = chosen_subscribers(clean).select(
         "customer_id", "tenure",
         F.add_months(F.lit(as_of), -t.cast("int")).alias("start_date"),

@@ -1,4 +1,4 @@
-"""Churn models with MLlib: the baseline logistic regression, the challenger search,
+"""Cancellation models with MLlib: the baseline logistic regression, the challenger search,
 batch scoring, dataset splits and classifier evaluation.
 
 The four features are the health features; the label is ``churned_30d``.
@@ -7,6 +7,7 @@ The four features are the health features; the label is ``churned_30d``.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -66,10 +67,10 @@ def coefficient_table(model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def churn_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Apply a fitted pipeline and add ``predicted_churn_prob`` = P(label = 1)."""
+def cancel_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Apply a fitted pipeline and add ``predicted_prob`` = P(label = 1)."""
     out = model.transform(_model_input(df))
-    return out.withColumn("predicted_churn_prob", vector_to_array("probability")[1])
+    return out.withColumn("predicted_prob", vector_to_array("probability")[1])
 
 
 def score_customers(model: PipelineModel, features: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
@@ -77,14 +78,14 @@ def score_customers(model: PipelineModel, features: DataFrame, as_of: str | dt.d
 
     Rows keep their own ``snapshot_date`` unless ``as_of`` is given.
     """
-    scored = churn_probability(model, features)
+    scored = cancel_probability(model, features)
     snap = F.lit(as_date(as_of)) if as_of is not None else F.col("snapshot_date")
     return scored.select(
         snap.alias("snapshot_date"),
         "customer_id",
-        F.col("predicted_churn_prob"),
+        F.col("predicted_prob"),
         F.col("monthly_mrr"),
-        (F.col("predicted_churn_prob") * F.col("monthly_mrr")).alias("mrr_at_risk"),
+        (F.col("predicted_prob") * F.col("monthly_mrr")).alias("mrr_at_risk"),
     )
 
 
@@ -96,17 +97,17 @@ def split_dataset(df: DataFrame, fractions: Sequence[float] = (0.7, 0.15, 0.15),
     """
     if abs(sum(fractions) - 1.0) > 1e-9 or len(fractions) not in (2, 3):
         raise ValueError("fractions must be 2 or 3 values summing to 1")
-    u = (stable_hash(F.concat(F.col("customer_id"), F.lit(":" + salt))) % 10_000) / 10_000.0
-    split = F.when(u < fractions[0], "train")
+    bucket = stable_hash(F.concat(F.col("customer_id"), F.lit(":" + salt))) % 100
+    split = F.when(bucket < round(100 * fractions[0]), "train")
     if len(fractions) == 3:
-        split = split.when(u < fractions[0] + fractions[1], "validation").otherwise("test")
+        split = split.when(bucket < round(100 * (fractions[0] + fractions[1])), "validation").otherwise("test")
     else:
         split = split.otherwise("test")
     return df.withColumn("split", split)
 
 
 def evaluate_classifier(
-    labelled: DataFrame, label: str = LABEL, prob: str = "predicted_churn_prob", threshold: float = 0.5
+    labelled: DataFrame, label: str = LABEL, prob: str = "predicted_prob", threshold: float = 0.5
 ) -> DataFrame:
     """ROC AUC, log loss, precision, recall, accuracy and F1 in one row.
 
@@ -153,6 +154,20 @@ def evaluate_classifier(
     )
 
 
+def score_held_out(model: PipelineModel, training: DataFrame) -> DataFrame:
+    """``test_rows, auc, log_loss, precision, recall`` of a model on the test split."""
+    rows = cancel_probability(model, split_dataset(training).where("split = 'test'"))
+    size = rows.agg(F.count("*").alias("test_rows"))
+    return size.join(evaluate_classifier(rows).withColumnRenamed("roc_auc", "auc")).select(
+        "test_rows", "auc", "log_loss", "precision", "recall")
+
+
+def train_held_out_baseline(training: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """The baseline fitted without the test split, and the rows that it was fitted on."""
+    fitted = split_dataset(training).where("split <> 'test'").drop("split")
+    return train_baseline(fitted), fitted
+
+
 def default_candidates(seed: int = 7) -> list[tuple[str, object]]:
     """Challenger search space: gradient-boosted trees with early stopping and a random forest."""
     common = {"featuresCol": "features", "labelCol": "label", "seed": seed}
@@ -170,25 +185,31 @@ def train_challenger(
     candidates: Sequence[tuple[str, object]] | None = None,
     path: str | None = None,
     fractions: Sequence[float] = (0.7, 0.15, 0.15),
+    budget_seconds: float = 3600.0,
 ) -> tuple[PipelineModel, DataFrame]:
     """Search candidate models on the four features, maximising validation ROC AUC.
 
     Rows are split by customer id; every candidate is fitted on the train rows
     (boosted trees also watch the validation rows to stop early), the best
-    validation AUC wins and its test AUC is reported.  The budget is the
-    candidate list.  Returns the winning pipeline and a leaderboard.
+    validation AUC wins and its test AUC is reported.  Once ``budget_seconds`` are
+    spent no further candidate is begun; those left out are on the leaderboard
+    without figures.  Returns the winning pipeline and the leaderboard.
     """
     data = split_dataset(_model_input(training), fractions).withColumn("label", F.col(LABEL).cast("double"))
     data = data.withColumn("is_validation", F.col("split") == "validation")
     fit_rows = data.where(F.col("split") != "test")
     board = []
     best = None
+    began = time.monotonic()
     for name, estimator in candidates or default_candidates():
+        if best and time.monotonic() - began > budget_seconds:
+            board.append((name, None, None))
+            continue
         uses_validation = estimator.hasParam("validationIndicatorCol") and estimator.isSet("validationIndicatorCol")
         model = Pipeline(stages=[*_feature_stages(), estimator]).fit(
             fit_rows if uses_validation else fit_rows.where(F.col("split") == "train")
         )
-        scored = churn_probability(model, data.drop("features"))
+        scored = cancel_probability(model, data.drop("features"))
         aucs = {
             split: evaluate_classifier(scored.where(F.col("split") == split), label="label").first()["roc_auc"]
             for split in ("validation", "test")

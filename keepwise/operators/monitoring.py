@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepwise.functions import as_date, timestamp_literal
@@ -21,8 +21,8 @@ def score_stats_by_day(scores: DataFrame) -> DataFrame:
     """Row count, mean and sample standard deviation of the probability per snapshot."""
     return scores.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("scored_customers"),
-        F.avg("predicted_churn_prob").alias("avg_score"),
-        F.stddev_samp("predicted_churn_prob").alias("std_score"),
+        F.avg("predicted_prob").alias("avg_score"),
+        F.stddev_samp("predicted_prob").alias("std_score"),
     )
 
 
@@ -41,7 +41,7 @@ def score_distribution(scores: DataFrame, as_of: str | dt.date, accuracy: int =
     distributed aggregate.  The first and last boundaries are the exact
     minimum and maximum.  No drift test is applied.
     """
-    prob = F.col("predicted_churn_prob")
+    prob = F.col("predicted_prob")
     inner = F.percentile_approx(prob, [i / DECILES for i in range(1, DECILES)], accuracy)
     deciles = F.concat(F.array(F.min(prob)), inner, F.array(F.max(prob)))
     return scores.agg(
@@ -58,7 +58,7 @@ def score_distribution_exact(scores: DataFrame, as_of: str | dt.date) -> DataFra
     max(1, ceil(i*m/10)) among the m non-NULL values, in integer arithmetic.
     One global aggregate then reads the boundaries and the summary statistics.
     """
-    prob = F.col("predicted_churn_prob")
+    prob = F.col("predicted_prob")
     values = scores.select(prob.alias("v"), "customer_id")
     # Equal values may be a large share of the rows; the customer id spreads them over ranges.
     numbered = global_row_number(values, [F.col("v").asc_nulls_last(), F.col("customer_id").asc_nulls_last()],
@@ -84,10 +84,10 @@ def top_decile_quality(
     """
     labels = latest_per_key(training.select("customer_id", "snapshot_date", "churned_30d"),
                             ["customer_id"], ["snapshot_date"]).drop("snapshot_date")
-    scored = scores.select("customer_id", "predicted_churn_prob").join(labels, "customer_id", "inner")
+    scored = scores.select("customer_id", "predicted_prob").join(labels, "customer_id", "inner")
     numbered = global_row_number(
         scored,
-        [F.col("predicted_churn_prob").desc_nulls_last(), F.col("customer_id").asc_nulls_last()],
+        [F.col("predicted_prob").desc_nulls_last(), F.col("customer_id").asc_nulls_last()],
         out="_pos",
     )
     n = numbered.select(F.count(F.lit(1))).scalar()
@@ -95,19 +95,19 @@ def top_decile_quality(
     agg = numbered.agg(
         F.count(F.lit(1)).alias("scored_customers"),
         F.count_if(top).alias("customers_in_top10pct"),
-        F.count_if(top & (F.col("churned_30d") == 1)).alias("true_churners_in_top10pct"),
-        F.coalesce(F.sum("churned_30d"), F.lit(0)).cast("long").alias("all_true_churners"),
+        F.count_if(top & (F.col("churned_30d") == 1)).alias("canceled_in_top10pct"),
+        F.coalesce(F.sum("churned_30d"), F.lit(0)).cast("long").alias("all_canceled"),
     )
     return agg.select(
         F.lit(as_date(as_of)).alias("snapshot_date"),
         "scored_customers",
         "customers_in_top10pct",
-        "true_churners_in_top10pct",
-        "all_true_churners",
-        F.try_divide(F.col("true_churners_in_top10pct").cast("double"),
+        "canceled_in_top10pct",
+        "all_canceled",
+        F.try_divide(F.col("canceled_in_top10pct").cast("double"),
                      F.nullif(F.col("customers_in_top10pct"), F.lit(0)).cast("double")).alias("precision_at_10"),
-        F.try_divide(F.col("true_churners_in_top10pct").cast("double"),
-                     F.nullif(F.col("all_true_churners"), F.lit(0)).cast("double")).alias("recall_at_10"),
+        F.try_divide(F.col("canceled_in_top10pct").cast("double"),
+                     F.nullif(F.col("all_canceled"), F.lit(0)).cast("double")).alias("recall_at_10"),
     )
 
 
@@ -173,3 +173,29 @@ def latest_model_report(champion: DataFrame, top_decile: DataFrame) -> DataFrame
         *[F.col(f"ch.{c}").alias(c) for c in champ_cols],
         *[F.col(f"tq.{c}").alias(c) for c in quality_cols],
     )
+
+
+def score_drift(scores: DataFrame) -> DataFrame:
+    """Distance between each snapshot's scores and those of the snapshot before.
+
+    ``max_gap`` is the largest difference between the shares of scores up to any
+    value, ``mean_shift`` the difference of the means; both are NULL when either
+    snapshot has no score.  Only distinct scores are put in order, not customers.
+    """
+    days = scores.groupBy("snapshot_date").agg(F.count("predicted_prob").alias("n"), F.avg("predicted_prob").alias("mean"))
+    by_day = Window.orderBy("snapshot_date")
+    pairs = days.select(
+        "snapshot_date", "n", "mean", F.lag("snapshot_date").over(by_day).alias("previous_date"),
+        F.lag("n").over(by_day).alias("previous_n"), F.lag("mean").over(by_day).alias("previous_mean"),
+    ).where("previous_date is not null")
+    counts = scores.where("predicted_prob is not null").groupBy("snapshot_date", "predicted_prob").count()
+    steps = pairs.join(counts, "snapshot_date").select("snapshot_date", "predicted_prob", (F.col("count") / F.col("n")).alias("step"))
+    earlier = pairs.join(counts.withColumnRenamed("snapshot_date", "previous_date"), "previous_date").select(
+        "snapshot_date", "predicted_prob", (-F.col("count") / F.col("previous_n")).alias("step"))
+    moves = steps.union(earlier).groupBy("snapshot_date", "predicted_prob").agg(F.sum("step").alias("step"))
+    running = F.sum("step").over(Window.partitionBy("snapshot_date").orderBy("predicted_prob"))
+    gaps = moves.withColumn("gap", F.abs(running)).groupBy("snapshot_date").agg(F.max("gap").alias("gap"))
+    both = (F.col("n") > 0) & (F.col("previous_n") > 0)
+    return pairs.join(gaps, "snapshot_date", "left").select(
+        "snapshot_date", "previous_date", F.when(both, F.col("gap")).alias("max_gap"),
+        (F.col("mean") - F.col("previous_mean")).alias("mean_shift"))

@@ -84,7 +84,7 @@ def quality_report(
         ("dim_customer_null_customer_id", customers.agg(F.count_if(F.col("customer_id").isNull()).alias("failed_rows"))),
         ("fct_churn_training_null_label", training.agg(F.count_if(F.col("churned_30d").isNull()).alias("failed_rows"))),
         ("customer_churn_scores_null_prob",
-         scores.agg(F.count_if(F.col("predicted_churn_prob").isNull()).alias("failed_rows"))),
+         scores.agg(F.count_if(F.col("predicted_prob").isNull()).alias("failed_rows"))),
         ("retention_decision_engine_null_roi",
          decisions.agg(F.count_if(F.col("roi_score").isNull()).alias("failed_rows"))),
         ("retention_what_if_simulator_empty",

@@ -16,7 +16,6 @@ from keepwise.operators.monitoring import BASELINE_MODEL, CHALLENGER_MODEL
 from keepwise.operators.retention import newest_snapshot
 
 TILE_LIMIT = 500
-SHORTLIST_LIMIT = 200
 HIGH_RISK = 0.7
 
 
@@ -41,16 +40,16 @@ def risk_kpis(scores: DataFrame, high_risk: float = HIGH_RISK, snapshot_dates=No
     """High-risk count, total MRR at risk and mean probability of the newest snapshot."""
     rows = newest_snapshot(scores, snapshot_dates, newest_date)
     return rows.agg(
-        F.count_if(F.col("predicted_churn_prob") >= high_risk).alias("high_risk_customers"),
+        F.count_if(F.col("predicted_prob") >= high_risk).alias("high_risk_customers"),
         F.sum("mrr_at_risk").alias("total_mrr_at_risk"),
-        F.avg("predicted_churn_prob").alias("avg_churn_prob"),
+        F.avg("predicted_prob").alias("avg_predicted_prob"),
     )
 
 
 def risk_trend(scores: DataFrame, snapshot_dates=None) -> DataFrame:
     """Mean probability per snapshot, in date order."""
     rows = _in(scores, "snapshot_date", snapshot_dates)
-    return rows.groupBy("snapshot_date").agg(F.avg("predicted_churn_prob").alias("avg_churn_prob")).orderBy(
+    return rows.groupBy("snapshot_date").agg(F.avg("predicted_prob").alias("avg_predicted_prob")).orderBy(
         "snapshot_date"
     )
 
@@ -106,12 +105,12 @@ def cohort_kpis(decisions: DataFrame, customers: DataFrame | None = None, snapsh
 
 def intervention_shortlist(decisions: DataFrame, customers: DataFrame, snapshot_dates=None, plan_tiers=None,
                            drivers=None, newest_date: Column | None = None) -> DataFrame:
-    """Selected customers by rank with their plan tier (at most 200 rows)."""
+    """Selected customers by rank with their plan tier."""
     rows = _with_customer(newest_snapshot(decisions, snapshot_dates, newest_date).where(F.col("selected_for_intervention")),
                           customers, True)
     rows = _in(_in(rows, "plan_tier", plan_tiers), "primary_risk_driver", drivers)
-    return rows.orderBy("snapshot_date", "priority_rank").limit(SHORTLIST_LIMIT).select(
-        "customer_id", "predicted_churn_prob", "monthly_mrr", "mrr_at_risk", "primary_risk_driver",
+    return rows.orderBy("snapshot_date", "priority_rank").select(
+        "customer_id", "predicted_prob", "monthly_mrr", "mrr_at_risk", "primary_risk_driver",
         "policy_action_name", "roi_score", "expected_mrr_saved", "plan_tier", "priority_rank",
     )
 
@@ -126,7 +125,6 @@ def cohort_mix(decisions: DataFrame, customers: DataFrame | None = None, by: str
         rows.groupBy(by)
         .agg(F.count(F.lit(1)).alias("customers"))
         .orderBy(F.col("customers").desc(), F.col(by).asc_nulls_last())
-        .limit(TILE_LIMIT)
     )
 
 
@@ -228,9 +226,9 @@ def marginal_gain_report(gains: DataFrame, snapshot_dates=None, thresholds=None)
 EXPLORE_MEASURES: Mapping[str, Mapping[str, Callable[[], Column]]] = {
     "scores": {
         "count": lambda: F.count(F.lit(1)),
-        "high_risk_count": lambda: F.count_if(F.col("predicted_churn_prob") >= HIGH_RISK),
+        "high_risk_count": lambda: F.count_if(F.col("predicted_prob") >= HIGH_RISK),
         "total_mrr_at_risk": lambda: F.sum("mrr_at_risk"),
-        "avg_churn_prob": lambda: F.avg("predicted_churn_prob"),
+        "avg_predicted_prob": lambda: F.avg("predicted_prob"),
     },
     "decisions": {
         "count": lambda: F.count(F.lit(1)),
@@ -269,7 +267,7 @@ def explore(
     measures: Sequence[str],
     filters: Mapping[str, Iterable] | None = None,
     sort: Sequence[tuple[str, bool]] | None = None,
-    limit: int = TILE_LIMIT,
+    limit: int | None = None,
     customers: DataFrame | None = None,
 ) -> DataFrame:
     """Ad-hoc grouped query over a published table.
@@ -277,7 +275,8 @@ def explore(
     ``kind`` names the fact table's measure set (see ``EXPLORE_MEASURES``).
     Customer fields (country, industry, plan tier) left-join the customer
     dimension only when a dimension or filter uses them.  ``filters`` maps a
-    column to allowed values; ``sort`` is a list of (column, descending).
+    column to allowed values; ``sort`` is a list of (column, descending); all
+    groups are returned unless ``limit`` is given.
     """
     available = EXPLORE_MEASURES[kind]
     unknown = [m for m in measures if m not in available]
@@ -291,4 +290,5 @@ def explore(
     out = rows.groupBy(*dimensions).agg(*[available[m]().alias(m) for m in measures])
     order = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in (sort or [])]
     order += [F.col(d).asc_nulls_first() for d in dimensions]
-    return (out.orderBy(*order) if order else out).limit(int(limit))
+    out = out.orderBy(*order) if order else out
+    return out if limit is None else out.limit(int(limit))

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from keepwise.functions import as_date
 from keepwise.operators.ordering import global_row_number, latest_per_key
 
-# Risk-driver rules in priority order; the first matching rule wins:
-# (driver, recommended action, description of the condition).
+# Risk drivers in priority order, each with its recommended action; ``action_list`` has the conditions.
 DRIVER_RULES = (
-    ("payment_issues", "billing_outreach", "failed_invoices_90d >= 2"),
-    ("support_pain", "csm_escalation", "avg_resolution_hours_30d > 48"),
-    ("usage_drop", "product_training_session", "usage_drop_pct < -0.3"),
-    ("general_engagement_risk", "retention_email_and_checkin", "otherwise, or no features"),
+    ("payment_issues", "billing_outreach"),
+    ("support_pain", "csm_escalation"),
+    ("usage_drop", "product_training_session"),
+    ("general_engagement_risk", "retention_email_and_checkin"),
 )
 
 # Default retention policy: (driver, action name, action cost, success rate).
@@ -41,7 +40,7 @@ DEFAULT_CAPACITIES = (100, 200, 300, 500)
 DEFAULT_THRESHOLDS = (0.6, 0.7, 0.8)
 
 DECISION_COLUMNS = (
-    "snapshot_date", "customer_id", "predicted_churn_prob", "monthly_mrr", "mrr_at_risk",
+    "snapshot_date", "customer_id", "predicted_prob", "monthly_mrr", "mrr_at_risk",
     "primary_risk_driver", "base_recommended_action", "policy_action_name", "action_cost",
     "action_success_rate", "expected_mrr_saved", "roi_score", "priority_rank",
     "selected_for_intervention",
@@ -69,14 +68,14 @@ def action_list(scores: DataFrame, training: DataFrame) -> DataFrame:
     ]
     driver = F.lit(DRIVER_RULES[-1][0])
     action = F.lit(DRIVER_RULES[-1][1])
-    for cond, (drv, act, _) in reversed(list(zip(conditions, DRIVER_RULES[:-1]))):
+    for cond, (drv, act) in reversed(list(zip(conditions, DRIVER_RULES[:-1]))):
         driver = F.when(cond, F.lit(drv)).otherwise(driver)
         action = F.when(cond, F.lit(act)).otherwise(action)
     return joined.select(
         *[c for c in scores.columns],
         driver.alias("primary_risk_driver"),
         action.alias("recommended_action"),
-        (F.col("predicted_churn_prob") * F.col("monthly_mrr")).alias("priority_score"),
+        (F.col("predicted_prob") * F.col("monthly_mrr")).alias("priority_score"),
     )
 
 
@@ -97,10 +96,10 @@ def price_actions(actions: DataFrame, policy: Sequence[tuple[str, str, float, fl
     """
     rate = _policy_lookup(policy, 3).cast("double")
     cost = _policy_lookup(policy, 2).cast("double")
-    saved = F.col("predicted_churn_prob") * F.col("monthly_mrr") * F.col("action_success_rate")
+    saved = F.col("predicted_prob") * F.col("monthly_mrr") * F.col("action_success_rate")
     return (
         actions.select(
-            "snapshot_date", "customer_id", "predicted_churn_prob", "monthly_mrr", "mrr_at_risk",
+            "snapshot_date", "customer_id", "predicted_prob", "monthly_mrr", "mrr_at_risk",
             "primary_risk_driver",
             F.col("recommended_action").alias("base_recommended_action"),
             _policy_lookup(policy, 1).alias("policy_action_name"),
@@ -161,7 +160,7 @@ def scenario_grid(
     """
     caps = sorted({int(c) for c in capacities})
     thrs = sorted({float(t) for t in thresholds})
-    prob = F.col("predicted_churn_prob")
+    prob = F.col("predicted_prob")
     eligible = decisions.select(
         "snapshot_date", "customer_id", "mrr_at_risk", "expected_mrr_saved", "action_cost", "roi_score",
         F.explode(F.filter(F.array(*[F.lit(t) for t in thrs]), lambda t: prob >= t)).alias("risk_threshold"),
@@ -196,31 +195,18 @@ def scenario_grid(
     )
 
 
-def capacity_marginal_gain(scenarios: DataFrame, capacities: Iterable[int] = DEFAULT_CAPACITIES) -> DataFrame:
+def capacity_marginal_gain(scenarios: DataFrame) -> DataFrame:
     """Net value gained by moving from each capacity to every larger one, per snapshot and threshold.
 
-    Pairs come from the capacity grid (a literal list), and each base row is
-    equi-joined to its larger-capacity row, so no data-dependent pairing is done.
+    The pairs are those of the capacities that the scenarios have.
     """
-    caps = sorted({int(c) for c in capacities})
-    keys = ["snapshot_date", "risk_threshold"]
-    base = scenarios.select(
-        *keys,
-        F.col("capacity_limit").alias("base_capacity"),
-        F.col("net_expected_value").alias("_base_net"),
-    ).withColumn(
-        "new_capacity",
-        F.explode(F.filter(F.array(*[F.lit(c).cast("long") for c in caps]), lambda c: c > F.col("base_capacity"))),
-    )
-    new = scenarios.select(*keys, F.col("capacity_limit").alias("new_capacity"),
-                           F.col("net_expected_value").alias("_new_net"))
-    return base.join(new, [*keys, "new_capacity"], "inner").select(
-        "snapshot_date",
-        "risk_threshold",
-        F.col("base_capacity").cast("long").alias("base_capacity"),
-        F.col("new_capacity").cast("long").alias("new_capacity"),
-        (F.col("_new_net") - F.col("_base_net")).alias("marginal_net_value"),
-    )
+    nets = F.sort_array(F.collect_list(F.struct("capacity_limit", "net_expected_value"))).alias("nets")
+    base = scenarios.groupBy("snapshot_date", "risk_threshold").agg(nets).select("*", F.explode("nets").alias("base"))
+    larger = F.filter("nets", lambda n: n["capacity_limit"] > F.col("base.capacity_limit"))
+    return base.select("snapshot_date", "risk_threshold", "base", F.explode(larger).alias("new")).select(
+        "snapshot_date", "risk_threshold",
+        F.col("base.capacity_limit").alias("base_capacity"), F.col("new.capacity_limit").alias("new_capacity"),
+        (F.col("new.net_expected_value") - F.col("base.net_expected_value")).alias("marginal_net_value"))
 
 
 def newest_snapshot(
@@ -239,25 +225,28 @@ def newest_snapshot(
     return df.where(F.col("snapshot_date") == newest_date)
 
 
-def customer_risk(scores: DataFrame, decisions: DataFrame, customer_ids: Sequence[str] | None = None) -> DataFrame:
+def customer_risk(scores: DataFrame, priced: DataFrame, selected: DataFrame,
+                  customer_ids: Sequence[str] | None = None) -> DataFrame:
     """Newest score of each requested customer (all when ``customer_ids`` is None) with its
-    decision of that snapshot; unknown ids give no row."""
-    wanted = scores if customer_ids is None else scores.where(F.col("customer_id").isin(*customer_ids))
-    latest = latest_per_key(wanted, ["customer_id"], ["snapshot_date"])
-    decision = decisions.select(
-        "customer_id", "snapshot_date", "primary_risk_driver", "policy_action_name", "expected_mrr_saved",
-        "roi_score", "selected_for_intervention",
-    )
-    return latest.join(decision, ["customer_id", "snapshot_date"], "left")
+    priced action of that snapshot and whether the shortlists have it; unknown ids give no row."""
+    def wanted(df: DataFrame) -> DataFrame:
+        return df if customer_ids is None else df.where(F.col("customer_id").isin(*customer_ids))
+
+    key = ["customer_id", "snapshot_date"]
+    latest = latest_per_key(wanted(scores), ["customer_id"], ["snapshot_date"])
+    action = wanted(priced).select(*key, "primary_risk_driver", "policy_action_name", "expected_mrr_saved", "roi_score")
+    flags = wanted(selected).select(*key, "selected_for_intervention")
+    return latest.join(action, key, "left").join(flags, key, "left").withColumn(
+        "selected_for_intervention", F.coalesce("selected_for_intervention", F.lit(False)))
 
 
 def top_interventions(decisions: DataFrame, limit: int = 50, snapshot_dates=None,
                       newest_date: Column | None = None) -> DataFrame:
-    """Selected customers of the newest snapshot by rank; ``limit`` must be 1..500."""
-    if not 1 <= int(limit) <= 500:
-        raise ValueError("limit must be between 1 and 500")
+    """Selected customers of the newest snapshot by rank, the first ``limit`` of them."""
+    if int(limit) < 1:
+        raise ValueError("limit must be at least 1")
     rows = newest_snapshot(decisions, snapshot_dates, newest_date).where(F.col("selected_for_intervention"))
     return rows.orderBy("priority_rank").limit(int(limit)).select(
-        "snapshot_date", "customer_id", "predicted_churn_prob", "monthly_mrr", "mrr_at_risk",
+        "snapshot_date", "customer_id", "predicted_prob", "monthly_mrr", "mrr_at_risk",
         "primary_risk_driver", "policy_action_name", "expected_mrr_saved", "roi_score", "priority_rank",
     )

@@ -1,129 +1,49 @@
-"""Scores: map prediction tables of any shape to the score schema.
+"""Scores: map batch predictions to the score schema.
 
-A score row is ``snapshot_date, customer_id, predicted_churn_prob,
+A score row is ``snapshot_date, customer_id, predicted_prob,
 monthly_mrr, mrr_at_risk`` with ``mrr_at_risk = probability * monthly_mrr``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keepwise.functions import as_date
 
-SCORE_COLUMNS = ("snapshot_date", "customer_id", "predicted_churn_prob", "monthly_mrr", "mrr_at_risk")
-_FLOATS = (T.DoubleType, T.FloatType)
+SCORE_COLUMNS = ("snapshot_date", "customer_id", "predicted_prob", "monthly_mrr", "mrr_at_risk")
 
+#: Where the batch prediction table holds the probability: the score of its second class.
+PROBABILITY_FIELD = "get(predicted_churned_30d.scores, 1)"
 
-def _squash(name: str) -> str:
-    return name.lower().replace("_", "")
 
-
-def _find_id_column(df: DataFrame) -> str:
-    if "customer_id" in df.columns:
-        return "customer_id"
-    for c in df.columns:
-        if re.fullmatch(r"customer_?id", c, flags=re.IGNORECASE):
-            return c
-    raise ValueError("prediction table has no customer id column")
-
-
-def _is_float_scores(field: T.StructField) -> bool:
-    dtype = field.dataType
-    if isinstance(dtype, T.ArrayType):
-        dtype = dtype.elementType
-    return isinstance(dtype, _FLOATS)
-
-
-def probability_column(df: DataFrame, target: str = "churned_30d", position: int = 1) -> Column:
-    """Pick the churn probability out of a prediction table's schema.
-
-    In order: the first float column whose squashed name (lowercase, no
-    underscores) contains ``prob``, ends in ``confidence`` or is ``score``;
-    a struct with float ``scores``, preferring names that contain ``target``,
-    then names starting with ``predict``, then the shortest; otherwise the
-    shortest-named struct with any ``scores``.  An array of scores yields its
-    element at zero-based ``position`` (NULL when out of range).
-    """
-    for f in df.schema.fields:
-        s = _squash(f.name)
-        if isinstance(f.dataType, _FLOATS) and ("prob" in s or s.endswith("confidence") or s == "score"):
-            return F.col(f"`{f.name}`").cast("double")
-
-    def scores_of(f: T.StructField) -> T.StructField | None:
-        if not isinstance(f.dataType, T.StructType):
-            return None
-        return next((g for g in f.dataType.fields if g.name == "scores"), None)
-
-    structs = [f for f in df.schema.fields if scores_of(f) is not None]
-    typed = [f for f in structs if _is_float_scores(scores_of(f))]
-    if typed:
-        t = target.lower()
-        typed.sort(key=lambda f: (t not in f.name.lower(), not f.name.lower().startswith("predict"), len(f.name)))
-        chosen = typed[0]
-    elif structs:
-        chosen = min(structs, key=lambda f: len(f.name))
-    else:
-        raise ValueError("prediction table has no probability column and no struct with scores")
-    scores = F.col(f"`{chosen.name}`.scores")
-    if isinstance(scores_of(chosen).dataType, T.ArrayType):
-        return F.get(scores, position).cast("double")
-    return scores.cast("double")
-
-
-def normalize_predictions(
-    df: DataFrame,
-    as_of: str | dt.date | None = None,
-    target: str = "churned_30d",
-    score_expr: Column | None = None,
-    position: int = 1,
-) -> DataFrame:
+def normalize_predictions(predictions: DataFrame, probability: Column | None = None) -> DataFrame:
     """Map a prediction table to the score schema, one row per snapshot and customer.
 
-    ``score_expr`` overrides the probability search.  Without a
-    ``snapshot_date`` column the rows are stamped with ``as_of``.  Repeated
-    rows of one customer and snapshot are copies and are kept once.
+    ``predictions`` has ``snapshot_date, customer_id, monthly_mrr`` and a field with
+    the probability of cancellation, by default
+    ``PROBABILITY_FIELD``; a table without it
+    is an error.  Repeated rows of one customer and snapshot are copies and are
+    kept once.
     """
-    if "monthly_mrr" not in df.columns:
-        raise ValueError("prediction table needs a monthly_mrr column")
-    id_col = _find_id_column(df)
-    prob = score_expr if score_expr is not None else probability_column(df, target, position)
-    if "snapshot_date" in df.columns:
-        snap = F.col("snapshot_date").cast("date")
-    elif as_of is not None:
-        snap = F.lit(as_date(as_of))
-    else:
-        raise ValueError("prediction table has no snapshot_date; pass as_of")
-    out = df.select(
-        snap.alias("snapshot_date"),
-        F.col(f"`{id_col}`").cast("string").alias("customer_id"),
-        prob.alias("predicted_churn_prob"),
-        F.col("monthly_mrr").cast("double").alias("monthly_mrr"),
+    out = predictions.select(
+        F.col("snapshot_date").cast("date"),
+        F.col("customer_id").cast("string"),
+        (F.expr(PROBABILITY_FIELD) if probability is None else probability).cast("double").alias("predicted_prob"),
+        F.col("monthly_mrr").cast("double"),
     )
     out = out.dropDuplicates(["snapshot_date", "customer_id"])
-    return out.withColumn("mrr_at_risk", F.col("predicted_churn_prob") * F.col("monthly_mrr"))
+    return out.withColumn("mrr_at_risk", F.col("predicted_prob") * F.col("monthly_mrr"))
 
 
 def scores_at(scores: DataFrame, as_of: str | dt.date) -> DataFrame:
     return scores.where(F.col("snapshot_date") == F.lit(as_date(as_of)))
 
 
-def labelled_predictions(
-    df: DataFrame, as_of: str | dt.date | None = None, label: str = "churned_30d", position: int = 1
-) -> DataFrame:
-    """Scores with their label column, one row per snapshot and customer (copies kept once).
-
-    With ``as_of`` only that snapshot is kept.
-    """
-    rows = df if as_of is None else df.where(F.col("snapshot_date") == F.lit(as_date(as_of)))
-    rows = rows.dropDuplicates(["snapshot_date", _find_id_column(rows)])
+def labelled_predictions(predictions: DataFrame, as_of: str | dt.date, label: str = "churned_30d") -> DataFrame:
+    """The scores of one snapshot with their label column, copies kept once."""
+    rows = scores_at(predictions, as_of).dropDuplicates(["snapshot_date", "customer_id"])
     return rows.select(
-        F.col("snapshot_date"),
-        F.col(f"`{_find_id_column(rows)}`").cast("string").alias("customer_id"),
-        probability_column(rows, label, position).alias("predicted_churn_prob"),
-        F.col(label).cast("long").alias(label),
-    )
+        "snapshot_date", "customer_id", F.expr(PROBABILITY_FIELD).cast("double").alias("predicted_prob"), F.col(label).cast("long"))

@@ -6,7 +6,7 @@ counts AS (
     CAST(DATE '2024-06-30' - to_months(CAST(tenure AS INTEGER)) AS DATE) AS start_date,
     CAST('0x' || substr(md5(customer_id), 1, 15) AS BIGINT) % 100000000 AS r,
     CASE WHEN tenure IS NULL THEN 0
-      ELSE least(12, CAST(floor(tenure / 6) AS BIGINT) + CASE WHEN churn_label IN ('yes', 'true', '1') THEN 2 ELSE 0 END)
+      ELSE least(12, CAST(floor(tenure / 6) AS BIGINT) + CASE WHEN cancel_label IN ('yes', 'true', '1') THEN 2 ELSE 0 END)
     END AS n
   FROM chosen
 ),

@@ -1,6 +1,6 @@
 WITH {staged_subscribers}, {usage_features}, {retention_inputs}
 SELECT
-  r.customer_id, r.predicted_churn_prob, r.monthly_mrr, r.mrr_at_risk, r.primary_risk_driver,
+  r.customer_id, r.predicted_prob, r.monthly_mrr, r.mrr_at_risk, r.primary_risk_driver,
   CASE r.primary_risk_driver WHEN 'payment_issues' THEN 'billing_outreach' WHEN 'usage_drop' THEN 'product_training_call'
     WHEN 'support_pain' THEN 'priority_support_callback' ELSE 'csm_checkin_email' END AS policy_action_name,
   r.roi_score, r.expected_mrr_saved,

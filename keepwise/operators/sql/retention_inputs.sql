@@ -2,7 +2,7 @@ scores AS (
   SELECT
     snapshot_date,
     customer_id,
-    CAST(predicted_churned_30d.scores[2] AS DOUBLE) AS predicted_churn_prob,
+    CAST(predicted_churned_30d.scores[2] AS DOUBLE) AS predicted_prob,
     monthly_mrr,
     CAST(predicted_churned_30d.scores[2] AS DOUBLE) * monthly_mrr AS mrr_at_risk
   FROM batch_predictions
@@ -56,8 +56,8 @@ priced AS (
 decisions AS (
   SELECT
     *,
-    predicted_churn_prob * monthly_mrr * action_success_rate AS expected_mrr_saved,
-    predicted_churn_prob * monthly_mrr * action_success_rate - action_cost AS roi_score
+    predicted_prob * monthly_mrr * action_success_rate AS expected_mrr_saved,
+    predicted_prob * monthly_mrr * action_success_rate - action_cost AS roi_score
   FROM priced
 ),
 ranked AS (
@@ -68,37 +68,4 @@ ranked AS (
       ORDER BY roi_score DESC NULLS LAST, customer_id ASC
     ) AS priority_rank
   FROM decisions
-),
-grid AS (
-  SELECT c.capacity_limit, t.risk_threshold
-  FROM (VALUES (100), (200), (300), (500)) AS c(capacity_limit),
-       (VALUES (0.6::DOUBLE), (0.7::DOUBLE), (0.8::DOUBLE)) AS t(risk_threshold)
-),
-eligible AS (
-  SELECT
-    r.snapshot_date, g.capacity_limit, g.risk_threshold, r.customer_id, r.mrr_at_risk, r.expected_mrr_saved,
-    r.action_cost,
-    row_number() OVER (
-      PARTITION BY r.snapshot_date, g.capacity_limit, g.risk_threshold
-      ORDER BY r.roi_score DESC NULLS LAST, r.customer_id ASC
-    ) AS scenario_rank
-  FROM ranked r
-  JOIN grid g ON r.predicted_churn_prob >= g.risk_threshold
-),
-scenarios AS (
-  SELECT
-    snapshot_date,
-    'cap_' || CAST(capacity_limit AS VARCHAR) || '_thr_' || replace(CAST(risk_threshold AS VARCHAR), '.', '')
-      AS scenario_id,
-    CAST(capacity_limit AS BIGINT) AS capacity_limit,
-    risk_threshold,
-    CAST(count(*) AS BIGINT) AS selected_customers,
-    sum(mrr_at_risk) AS total_mrr_at_risk_selected,
-    sum(expected_mrr_saved) AS total_expected_mrr_saved,
-    sum(action_cost) AS total_action_cost,
-    sum(expected_mrr_saved) - sum(action_cost) AS net_expected_value,
-    (sum(expected_mrr_saved) - sum(action_cost)) / count(*) AS avg_roi_per_customer
-  FROM eligible
-  WHERE scenario_rank <= capacity_limit
-  GROUP BY 1, 2, 3, 4
 )

@@ -1,2 +1,2 @@
 WITH {staged_subscribers}, {usage_features}, {retention_inputs}
-SELECT snapshot_date, avg(predicted_churn_prob) AS avg_churn_prob FROM scores GROUP BY 1 ORDER BY 1
+SELECT snapshot_date, avg(predicted_prob) AS avg_predicted_prob FROM scores GROUP BY 1 ORDER BY 1

@@ -11,7 +11,7 @@ clean AS (
     END AS monthly_mrr,
     Contract AS contract,
     InternetService AS internet_service,
-    lower(trim(Churn, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS churn_label
+    lower(trim(Churn, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS cancel_label
   FROM subscriber_landing
 ),
 chosen AS (
@@ -27,10 +27,10 @@ subs AS (
     'S' || lpad(CAST(CAST('0x' || substr(md5(customer_id || ':sub'), 1, 15) AS BIGINT) % 100000000 AS VARCHAR), 8, '0')
       AS subscription_id,
     customer_id,
-    CASE WHEN churn_label IN ('yes', 'true', '1') THEN 'canceled' ELSE 'active' END AS status,
+    CASE WHEN cancel_label IN ('yes', 'true', '1') THEN 'canceled' ELSE 'active' END AS status,
     monthly_mrr,
     CAST(DATE '2024-06-30' - to_months(CAST(tenure AS INTEGER)) AS DATE) AS start_date,
-    CASE WHEN churn_label IN ('yes', 'true', '1')
+    CASE WHEN cancel_label IN ('yes', 'true', '1')
       THEN CAST(CAST(DATE '2024-06-30' - to_months(CAST(tenure AS INTEGER)) AS DATE) + to_months(CAST(tenure AS INTEGER)) AS DATE)
     END AS cancel_date
   FROM chosen

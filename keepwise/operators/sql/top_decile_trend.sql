@@ -1,12 +1,12 @@
 WITH {staged_subscribers}, {usage_features}, {retention_inputs},
 joined AS (
-  SELECT s.customer_id, s.predicted_churn_prob, t.churned_30d
+  SELECT s.customer_id, s.predicted_prob, t.churned_30d
   FROM scores s
   JOIN training t USING (customer_id)
   WHERE s.snapshot_date = DATE '2024-06-30'
 ),
 decile_ranked AS (
-  SELECT *, row_number() OVER (ORDER BY predicted_churn_prob DESC NULLS LAST, customer_id) AS pos,
+  SELECT *, row_number() OVER (ORDER BY predicted_prob DESC NULLS LAST, customer_id) AS pos,
     count(*) OVER () AS n
   FROM joined
 )

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepwise.functions import as_date, churned, lower_trim, stable_hash, strip_ws, utc_midnight
+from keepwise.functions import as_date, canceled, lower_trim, stable_hash, strip_ws, utc_midnight
 from keepwise.operators.ordering import latest_per_key
 
 # Plan tiers and their rank in the plan dimension; any other tier ranks 0.
@@ -37,7 +37,7 @@ def clean_subscribers(landing: DataFrame) -> DataFrame:
         .alias("monthly_mrr"),
         F.col("Contract").alias("contract"),
         F.col("InternetService").alias("internet_service"),
-        lower_trim("Churn").alias("churn_label"),
+        lower_trim("Churn").alias("cancel_label"),
     )
 
 
@@ -54,22 +54,22 @@ def subscriptions(clean: DataFrame, as_of: str | dt.date) -> DataFrame:
     """One subscription per customer, derived from the chosen subscriber row.
 
     ``start_date`` is ``as_of`` minus tenure calendar months (a day past the
-    month's end becomes its last day); churned subscribers cancel tenure months
+    month's end becomes its last day); canceled subscribers cancel tenure months
     after the start, in a second month step.
     """
     as_of = as_date(as_of)
     chosen = chosen_subscribers(clean)
-    is_churned = churned("churn_label")
+    is_canceled = canceled("cancel_label")
     start = F.add_months(F.lit(as_of), -F.col("tenure").cast("int"))
     return chosen.select(
         F.concat(F.lit("S"), F.format_string("%08d", stable_hash(F.concat("customer_id", F.lit(":sub"))))).alias(
             "subscription_id"
         ),
         "customer_id",
-        F.when(is_churned, "canceled").otherwise("active").alias("status"),
+        F.when(is_canceled, "canceled").otherwise("active").alias("status"),
         "monthly_mrr",
         start.alias("start_date"),
-        F.when(is_churned, F.add_months(start, F.col("tenure").cast("int"))).alias("cancel_date"),
+        F.when(is_canceled, F.add_months(start, F.col("tenure").cast("int"))).alias("cancel_date"),
     )
 
 
@@ -105,3 +105,48 @@ def plan_dimension(customers: DataFrame) -> DataFrame:
     for tier, r in PLAN_RANKS.items():
         rank = F.when(F.col("plan_tier") == tier, F.lit(r)).otherwise(rank)
     return customers.select("plan_tier").distinct().select("plan_tier", rank.cast("long").alias("plan_rank"))
+
+
+def retention_curve(clean: DataFrame) -> DataFrame:
+    """How the share of customers kept falls with tenure, per plan tier.
+
+    Active customers count up to their present tenure only.  Customers without a
+    tenure are left out.
+    """
+    tiers = customer_dimension(clean, dt.date(2000, 1, 1)).select("customer_id", "plan_tier")
+    ended = chosen_subscribers(clean).select("customer_id", "tenure", canceled("cancel_label").alias("ended"))
+    months = (ended.where("tenure is not null").join(tiers, "customer_id").groupBy("plan_tier", F.col("tenure").alias("tenure_months"))
+              .agg(F.count("*").alias("customers"), F.count_if("ended").alias("canceled")))
+    later = Window.partitionBy("plan_tier").orderBy(F.desc("tenure_months"))
+    earlier = Window.partitionBy("plan_tier").orderBy("tenure_months")
+    rates = months.withColumn("at_risk", F.sum("customers").over(later)).withColumn(
+        "cancel_rate", F.col("canceled") / F.col("at_risk"))
+    kept = F.aggregate(F.collect_list("cancel_rate").over(earlier), F.lit(1.0), lambda share, rate: share * (1 - rate))
+    return rates.select("plan_tier", "tenure_months", "at_risk", "canceled", "cancel_rate", kept.alias("kept_share"))
+
+
+def judge_subscribers(landing: DataFrame) -> DataFrame:
+    """Export rows with the reason why a refresh cannot take them; NULL for accepted rows.
+
+    The first of these applies: ``missing_id``; ``bad_number`` (tenure or
+    SeniorCitizen is no whole number, or MonthlyCharges no decimal number);
+    ``superseded`` by the accepted row of the same id, the one with the greatest
+    tenure and then the greatest charge.  Adds ``customer_id, tenure_months,
+    monthly_mrr`` as read.
+    """
+    whole, decimal = r"^[0-9]+$", r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+
+    def number(column: str, pattern: str, kind: str) -> Column:
+        return F.when(strip_ws(column).rlike(pattern), strip_ws(column).try_cast(kind))
+
+    read = landing.withColumns({
+        "customer_id": F.nullif(strip_ws("customerID"), F.lit("")),
+        "tenure_months": number("tenure", whole, "long"),
+        "monthly_mrr": number("MonthlyCharges", decimal, "double"),
+    })
+    bad = F.col("tenure_months").isNull() | F.col("monthly_mrr").isNull() | number("SeniorCitizen", whole, "long").isNull()
+    reason = F.when(F.col("customer_id").isNull(), "missing_id").when(bad, "bad_number")
+    best_first = Window.partitionBy("customer_id", "reason").orderBy(F.desc("tenure_months"), F.desc("monthly_mrr"))
+    ranked = read.withColumn("reason", reason).withColumn("place", F.row_number().over(best_first))
+    return ranked.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("place") > 1), "superseded").otherwise(
+        F.col("reason"))).drop("place")

@@ -146,24 +146,27 @@ def top_interventions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit
 
 
 def customer_risk(spark: SparkSession, root: str, customer_ids=None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Risk lookup; without ids it answers for every scored customer."""
+    """Risk lookup; without ids it answers for every scored customer.
+
+    Nobody is ranked for it: whether a customer is selected comes from the bounded shortlists.
+    """
     inp = _inputs(spark, root, as_of)
-    return retention.customer_risk(inp.scores, inp.decisions, customer_ids)
+    return retention.customer_risk(inp.scores, inp.priced, retention.shortlist(inp.priced), customer_ids)
 
 
 # Monitoring ----------------------------------------------------------------------------------
 
 
 def score_stats_by_day(spark: SparkSession, root: str) -> DataFrame:
-    """Row count, mean and spread of churn scores per snapshot."""
+    """Row count, mean and spread of cancellation scores per snapshot."""
     return monitoring.score_stats_by_day(_inputs(spark, root).scores)
 
 
 def score_distribution(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Approximate decile profile of ``as_of``, written to the distribution table's ``as_of`` partition."""
     profile = monitoring.score_distribution(_inputs(spark, root, as_of).scores_as_of, as_of)
-    out = _warehouse(spark, "score_distribution").publish(profile, "monitoring", "prediction_distribution",
-                                                          partition_by="snapshot_date")
+    out = _warehouse(spark, "score_distribution").publish(profile, "monitoring", "score_deciles",
+                                                          partition_by="snapshot_date", values=[as_of])
     return out.select(*profile.columns)
 
 
@@ -184,7 +187,7 @@ def _champion(spark: SparkSession, root: str, run_ts=DEFAULT_SELECTION_TS) -> Da
 
 def pick_champion(spark: SparkSession, root: str, run_ts=DEFAULT_SELECTION_TS) -> DataFrame:
     """Choose the champion and replace the one-row champion table with it."""
-    return _warehouse(spark, "pick_champion").publish(_champion(spark, root, run_ts), "monitoring", "model_champion")
+    return _warehouse(spark, "pick_champion").publish(_champion(spark, root, run_ts), "monitoring", "champion")
 
 
 def latest_model_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -212,7 +215,7 @@ def quality_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_ts=D
     # Ranking does not change ROI, so the NULL-ROI check reads the priced rows.
     report = quality.quality_report(inp.customers, inp.training, inp.scores_as_of, inp.priced, inp.scenarios,
                                     run_ts)
-    return _warehouse(spark, "quality_report").publish(report, "monitoring", "data_quality_mart_ml")
+    return _warehouse(spark, "quality_report").publish(report, "monitoring", "quality_results")
 
 
 # Reports -------------------------------------------------------------------------------------
@@ -236,7 +239,7 @@ def risk_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Mean churn probability per snapshot."""
+    """Mean cancellation probability per snapshot."""
     return reports.risk_trend(_inputs(spark, root).scores)
 
 
@@ -303,17 +306,23 @@ def marginal_gain_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return reports.marginal_gain_report(_inputs(spark, root, as_of).gains)
 
 
-def explore(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Example exploration: outreach decisions of every snapshot by plan tier and risk driver."""
+#: Published fact tables that ``explore`` offers, and where the inputs have them.
+FACTS = {
+    "scores": "scores", "decisions": "decisions", "scenarios": "scenarios", "marginal_gain": "gains", "metrics_log": "metrics_log",
+}
+
+
+def explore(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, fact: str = "decisions",
+            dimensions=("snapshot_date", "plan_tier", "primary_risk_driver"),
+            measures=("count", "selected_count", "total_expected_mrr_saved", "total_mrr_at_risk", "avg_roi_score"),
+            filters=None, sort=(("snapshot_date", False),), limit: int | None = None) -> DataFrame:
+    """Group a fact table by chosen fields; by default the outreach decisions by snapshot, plan tier and driver.
+
+    ``filters`` maps a column to allowed values and ``sort`` lists (column,
+    descending); see ``reports.explore``.
+    """
     inp = _inputs(spark, root, as_of)
-    return reports.explore(
-        inp.decisions,
-        "decisions",
-        dimensions=["snapshot_date", "plan_tier", "primary_risk_driver"],
-        measures=["count", "selected_count", "total_expected_mrr_saved", "total_mrr_at_risk", "avg_roi_score"],
-        sort=[("snapshot_date", False), ("total_mrr_at_risk", True)],
-        customers=inp.customers,
-    )
+    return reports.explore(getattr(inp, FACTS[fact]), fact, dimensions, measures, filters, sort, limit, inp.customers)
 
 
 # Derived histories ---------------------------------------------------------------------------
@@ -399,25 +408,64 @@ def log_model_evaluations(spark: SparkSession, root: str) -> DataFrame:
 
 def train_baseline(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fit and save the baseline logistic regression; returns its coefficients."""
-    _, coefficients = jobs.train_and_save_baseline(_inputs(spark, root, as_of), _warehouse(spark, "train_baseline"))
+    wh = _warehouse(spark, "train_baseline")
+    _, coefficients = jobs.train_and_save_baseline(jobs.store_training(_inputs(spark, root, as_of), wh), wh)
     return coefficients
 
 
 def train_challenger(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Search challenger models and save the winner; returns the leaderboard."""
     wh = _warehouse(spark, "train_challenger")
-    _, board = models.train_challenger(_inputs(spark, root, as_of).training, path=wh.path(*jobs.CHALLENGER_MODEL_PATH))
+    _, board = models.train_challenger(jobs.store_training(_inputs(spark, root, as_of), wh).training, path=wh.path(*jobs.CHALLENGER_MODEL_PATH))
     return board
 
 
+def _accepted(spark: SparkSession, root: str, as_of) -> RetentionInputs:
+    """Inputs of the refreshes: the accepted export takes the place of the raw one."""
+    return RetentionInputs(spark, root, as_of, subscribers="subscriber_export")
+
+
 def daily_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run the daily refresh; returns its run log (a failed quality gate stops it before training)."""
-    return jobs.daily_refresh(_inputs(spark, root, as_of), _warehouse(spark, "daily_refresh"), raise_on_gate=False)
+    """Run the daily refresh; returns the outreach decisions of ``as_of``."""
+    return jobs.daily_refresh(_accepted(spark, root, as_of), _warehouse(spark, "daily_refresh"))
 
 
 def weekly_retrain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run the weekly retrain; returns the challenger leaderboard, or the failed gate's test results."""
-    return jobs.weekly_retrain(_inputs(spark, root, as_of), _warehouse(spark, "weekly_retrain"), raise_on_gate=False)
+    """Run the weekly retrain; returns both models' held-out metrics and the champion."""
+    return jobs.weekly_retrain(_accepted(spark, root, as_of), _warehouse(spark, "weekly_retrain"))
+
+
+def evaluate_baseline_holdout(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The baseline's metrics on customers left out of its fit, also appended to the metrics log."""
+    wh = _warehouse(spark, "evaluate_baseline_holdout")
+    return jobs.evaluate_baseline_holdout(jobs.store_training(_inputs(spark, root, as_of), wh), wh)
+
+
+def publish_challenger_scores(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Train the challenger and publish its score of every training row."""
+    wh = _warehouse(spark, "publish_challenger_scores")
+    return jobs.publish_challenger_scores(jobs.store_training(_inputs(spark, root, as_of), wh), wh)[1]
+
+
+def score_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each snapshot's score distribution has moved from the one before."""
+    return monitoring.score_drift(_inputs(spark, root).scores)
+
+
+def retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers kept by tenure, per plan tier."""
+    return staging.retention_curve(_inputs(spark, root).clean)
+
+
+def quarantine_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Split the raw export into accepted and quarantined rows, write both and return the quarantined ones."""
+    wh = _warehouse(spark, "quarantine_subscribers")
+    judged = wh.publish(staging.judge_subscribers(_inputs(spark, root).landing), "staging", "judged_subscribers")
+    columns = _inputs(spark, root).landing.columns
+    wh.publish(judged.where("reason is null").select(*columns), "staging", "accepted_subscribers")
+    wh.publish(judged.where("reason is not null").select(*columns, "reason"), "staging", "quarantined_subscribers")
+    return judged.where("reason is not null").select("customer_id", "tenure_months", "monthly_mrr", "reason").withColumnRenamed(
+        "tenure_months", "tenure")
 
 
 def ingest_usage_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -438,7 +486,7 @@ def stream_usage_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def baseline_scores(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fit the baseline on the training set and score every training row (the daily scoring step)."""
-    inp = _inputs(spark, root, as_of)
+    inp = jobs.store_training(_inputs(spark, root, as_of), _warehouse(spark, "baseline_scores"))
     model = models.train_baseline(inp.training)
     return models.score_customers(model, inp.training, as_of)
 

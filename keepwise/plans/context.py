@@ -1,7 +1,8 @@
 """Shared wiring from raw tables to every derived table of one snapshot date.
 
 ``RetentionInputs`` builds each DataFrame once, lazily, so the jobs and report
-queries reuse one plan per table.  Nothing here triggers Spark work.
+queries reuse one plan per table.  Tables that need a global numbering, such as
+``decisions``, write a checkpoint when they are first read; the others run nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keepwise.functions import as_date
 from keepwise.operators import features, histories, marts, retention, scoring, staging
-from keepwise.sources.tables import read_raw
+from keepwise.sources.tables import raw_path, read_raw
 
 # The latest complete day of the activity feeds; the default snapshot date.
 DEFAULT_AS_OF = "2024-06-30"
@@ -35,11 +36,12 @@ class RetentionInputs:
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF,
-                 derived_histories: bool = False):
+                 derived_histories: bool = False, subscribers: str = "subscriber_landing"):
         self.spark = spark
         self.root = root
         self.as_of = as_date(as_of)
         self.derived_histories = derived_histories
+        self.subscribers = subscribers
 
     def adopt(self, **tables: DataFrame) -> RetentionInputs:
         """Use already materialised tables (for example published copies) in place of the
@@ -55,7 +57,11 @@ class RetentionInputs:
 
     @cached_property
     def landing(self) -> DataFrame:
-        return self.raw("subscriber_landing")
+        """The subscriber export as text, whichever types its table has."""
+        if self.subscribers == "subscriber_landing":
+            return self.raw("subscriber_landing")
+        accepted = self.spark.read.parquet(raw_path(self.root, self.subscribers))
+        return accepted.select(*[F.col(c).cast("string") for c in accepted.columns])
 
     @cached_property
     def usage_days(self) -> DataFrame:

@@ -36,8 +36,8 @@ from keepwise.plans.context import (
 from keepwise.sources.tables import load_landing_csv
 from keepwise.sources.warehouse import Warehouse, append_model_metrics
 
-BASELINE_MODEL_PATH = ("ml", "churn_baseline_model")
-CHALLENGER_MODEL_PATH = ("ml", "churn_challenger_model")
+BASELINE_MODEL_PATH = ("ml", "baseline_model")
+CHALLENGER_MODEL_PATH = ("ml", "challenger_model")
 
 # Declared column tests of the staged tables: (table, column).
 NOT_NULL_TESTS = (
@@ -76,7 +76,7 @@ def _snapshot_rows(df: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
 def publish_subscription_snapshot(inputs: RetentionInputs, wh: Warehouse) -> DataFrame:
     """Write the subscription snapshot of ``as_of``, replacing only that date's partition."""
     snap = staging.subscription_snapshot(inputs.subscriptions, inputs.as_of)
-    out = wh.publish(snap, "mart", "fact_subscription_daily", partition_by="snapshot_date")
+    out = wh.publish(snap, "mart", "subscription_days", partition_by="snapshot_date", values=[inputs.as_of])
     return _snapshot_rows(out, [inputs.as_of]).select(*snap.columns)
 
 
@@ -88,8 +88,8 @@ def health_backfill(inputs: RetentionInputs, wh: Warehouse, dates: Iterable = DE
     """
     ds = sorted({as_date(d) for d in dates})
     health = features.health_features(inputs.clean, inputs.events, inputs.invoices, inputs.tickets, ds)
-    out = wh.publish(health.select(*features.HEALTH_COLUMNS), "mart", "customer_health_snapshot_daily",
-                     partition_by="snapshot_date")
+    out = wh.publish(health.select(*features.HEALTH_COLUMNS), "mart", "customer_health",
+                     partition_by="snapshot_date", values=ds)
     return _snapshot_rows(out, ds).select(*features.HEALTH_COLUMNS)
 
 
@@ -112,11 +112,6 @@ def staging_quality_gate(inputs: RetentionInputs) -> DataFrame:
     return quality.column_tests(staged_tables(inputs), NOT_NULL_TESTS, UNIQUE_TESTS)
 
 
-def run_quality_gate(inputs: RetentionInputs, wh: Warehouse) -> list[dict]:
-    """Write all test results, then raise ``QualityGateError`` if any test failed."""
-    return _gate(inputs, wh, staged_tables(inputs))
-
-
 def daily_model_monitoring(
     inputs: RetentionInputs,
     wh: Warehouse,
@@ -129,13 +124,13 @@ def daily_model_monitoring(
     as_of = inputs.as_of
     scores = inputs.scores_as_of if scores is None else scoring.scores_at(scores, as_of)
     log = inputs.metrics_log if log is None else log
-    stats = wh.publish(monitoring.score_stats_by_day(scores), "monitoring", "score_distribution_daily",
-                       partition_by="snapshot_date")
-    wh.publish(monitoring.score_distribution(scores, as_of), "monitoring", "prediction_distribution",
-               partition_by="snapshot_date")
+    stats = wh.publish(monitoring.score_stats_by_day(scores), "monitoring", "score_stats",
+                       partition_by="snapshot_date", values=[inputs.as_of])
+    wh.publish(monitoring.score_distribution(scores, as_of), "monitoring", "score_deciles",
+               partition_by="snapshot_date", values=[inputs.as_of])
     top = wh.publish(monitoring.top_decile_quality(scores, inputs.training, as_of), "monitoring",
-                     "precision_recall_top10_daily", partition_by="snapshot_date")
-    champion = wh.publish(monitoring.pick_champion(log, run_ts), "monitoring", "model_champion")
+                     "top_decile_quality", partition_by="snapshot_date", values=[inputs.as_of])
+    champion = wh.publish(monitoring.pick_champion(log, run_ts), "monitoring", "champion")
     day = F.lit(as_of)
     parts = [
         stats.where(F.col("snapshot_date") == day).select("scored_customers", "avg_score", "std_score"),
@@ -164,39 +159,32 @@ def train_and_save_baseline(inputs: RetentionInputs, wh: Warehouse):
 def publish_retention(inputs: RetentionInputs, wh: Warehouse, scores: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Write action list, decisions, scenarios, marginal gains and quality results for ``as_of``."""
     day_scores = scoring.scores_at(scores, inputs.as_of)
-    actions = wh.publish(retention.action_list(day_scores, inputs.training), "mart", "retention_action_list",
-                         partition_by="snapshot_date")
+    actions = wh.publish(retention.action_list(day_scores, inputs.training), "mart", "outreach_actions",
+                         partition_by="snapshot_date", values=[inputs.as_of])
     decisions = wh.publish(retention.rank_interventions(retention.price_actions(_snapshot_rows(actions, [inputs.as_of]))),
-                           "mart", "retention_decision_engine", partition_by="snapshot_date")
+                           "mart", "outreach_decisions", partition_by="snapshot_date", values=[inputs.as_of])
     decisions = _snapshot_rows(decisions, [inputs.as_of])
-    scenarios = wh.publish(retention.scenario_grid(decisions), "mart", "retention_what_if_simulator",
-                           partition_by="snapshot_date")
+    scenarios = wh.publish(retention.scenario_grid(decisions), "mart", "outreach_scenarios",
+                           partition_by="snapshot_date", values=[inputs.as_of])
     scenarios = _snapshot_rows(scenarios, [inputs.as_of])
-    wh.publish(retention.capacity_marginal_gain(scenarios), "mart", "retention_capacity_marginal_gain",
-               partition_by="snapshot_date")
+    wh.publish(retention.capacity_marginal_gain(scenarios), "mart", "capacity_gains",
+               partition_by="snapshot_date", values=[inputs.as_of])
     wh.publish(quality.quality_report(inputs.customers, inputs.training, day_scores, decisions, scenarios, run_ts),
-               "monitoring", "data_quality_mart_ml")
+               "monitoring", "quality_results")
     return decisions
 
 
-def _run_log(wh: Warehouse, job: str, steps: list[tuple[str, str, str]], run_ts) -> DataFrame:
-    rows = wh.spark.createDataFrame(steps, "step string, status string, detail string").select(
-        timestamp_literal(run_ts).alias("run_ts"), F.lit(job).alias("job"), "step", "status", "detail")
-    rows.write.mode("append").parquet(wh.path("monitoring", "job_runs"))
-    return wh.read("monitoring", "job_runs").where(F.col("job") == job)
-
-
 # Where each staged table is published: (layer, name, partitioned by snapshot date).
 STAGED_LAYOUT = {
     "clean_subscribers": ("staging", "clean_subscribers", False),
     "subscriptions": ("staging", "subscriptions", False),
-    "customer_dimension": ("mart", "dim_customer", False),
-    "subscription_snapshot": ("mart", "fact_subscription_daily", True),
-    "usage_daily": ("mart", "fact_usage_daily", False),
-    "billing_monthly": ("mart", "fact_billing_monthly", False),
-    "support_monthly": ("mart", "fact_support_monthly", False),
-    "health_snapshot": ("mart", "customer_health_snapshot_daily", True),
-    "training_set": ("ml", "fct_churn_training", True),
+    "customer_dimension": ("mart", "customers", False),
+    "subscription_snapshot": ("mart", "subscription_days", True),
+    "usage_daily": ("mart", "usage_days", False),
+    "billing_monthly": ("mart", "billing_months", False),
+    "support_monthly": ("mart", "support_months", False),
+    "health_snapshot": ("mart", "customer_health", True),
+    "training_set": ("ml", "training_rows", True),
 }
 
 
@@ -210,7 +198,8 @@ def publish_staged(inputs: RetentionInputs, wh: Warehouse) -> dict[str, DataFram
     published: dict[str, DataFrame] = {}
     for name, df in built.items():
         layer, table, by_date = STAGED_LAYOUT[name]
-        out = wh.publish(df, layer, table, partition_by="snapshot_date" if by_date else None)
+        out = wh.publish(df, layer, table, partition_by="snapshot_date" if by_date else None,
+                         values=[inputs.as_of] if by_date else [])
         published[name] = _snapshot_rows(out, [inputs.as_of]) if by_date else out
     inputs.adopt(
         clean=published["clean_subscribers"],
@@ -228,76 +217,93 @@ def _gate(inputs: RetentionInputs, wh: Warehouse, staged: dict[str, DataFrame])
     return quality.enforce_gate(results)
 
 
-def daily_refresh(inputs: RetentionInputs, wh: Warehouse, run_ts=DEFAULT_RUN_TS, raise_on_gate: bool = True) -> DataFrame:
+def store_training(inputs: RetentionInputs, wh: Warehouse) -> RetentionInputs:
+    """Write ``as_of``'s training rows once, for models to read as often as they need."""
+    rows = wh.publish(inputs.training, "ml", "training_rows", partition_by="snapshot_date", values=[inputs.as_of])
+    return inputs.adopt(training=_snapshot_rows(rows, [inputs.as_of]))
+
+
+def _log_metrics(inputs: RetentionInputs, wh: Warehouse, model_name: str, metrics: DataFrame, run_ts) -> None:
+    """Append a model's held-out metrics to the log, which begins with the rows given as input."""
+    if not wh.exists("monitoring", "model_metrics_history"):
+        append_model_metrics(inputs.metrics_log, wh.metrics_log_path())
+    append_model_metrics(metrics.select(timestamp_literal(run_ts).alias("run_ts"), F.lit(model_name).alias("model_name"), "*"),
+                         wh.metrics_log_path())
+
+
+def evaluate_baseline_holdout(inputs: RetentionInputs, wh: Warehouse, run_ts=DEFAULT_SELECTION_TS) -> DataFrame:
+    """Fit the baseline without the test customers, measure it on them and log the result."""
+    model, fitted = models.train_held_out_baseline(inputs.training)
+    metrics = wh.publish(models.score_held_out(model, inputs.training), "monitoring", "baseline_holdout")
+    _log_metrics(inputs, wh, monitoring.BASELINE_MODEL, metrics, run_ts)
+    return fitted.agg(F.count("*").alias("fitted_rows")).join(metrics).select(
+        timestamp_literal(run_ts).alias("run_ts"), "fitted_rows", *metrics.columns)
+
+
+def publish_challenger_scores(inputs: RetentionInputs, wh: Warehouse, budget_seconds: float = 3600.0):
+    """Train and save the challenger and write its scores of ``as_of`` to a table of their own.
+
+    Returns the model and the scores.
+    """
+    model, _ = models.train_challenger(inputs.training, path=wh.path(*CHALLENGER_MODEL_PATH),
+                                       budget_seconds=budget_seconds)
+    scores = wh.publish(models.score_customers(model, inputs.training, inputs.as_of), "ml", "challenger_scores",
+                        partition_by="snapshot_date", values=[inputs.as_of])
+    return model, _snapshot_rows(scores, [inputs.as_of]).select(*scoring.SCORE_COLUMNS)
+
+
+def publish_baseline_scores(inputs: RetentionInputs, wh: Warehouse) -> DataFrame:
+    """Fit the baseline on all training rows, save it and write its scores of ``as_of``."""
+    model = models.train_baseline(inputs.training, wh.path(*BASELINE_MODEL_PATH))
+    scores = wh.publish(models.score_customers(model, inputs.training, inputs.as_of), "ml", "customer_scores",
+                        partition_by="snapshot_date", values=[inputs.as_of])
+    return _snapshot_rows(scores, [inputs.as_of])
+
+
+def daily_refresh(inputs: RetentionInputs, wh: Warehouse, run_ts=DEFAULT_SELECTION_TS) -> DataFrame:
     """Daily batch: stage and publish marts and features, gate on quality, train and
     score the baseline, then write monitoring and retention tables.
 
-    A failed gate stops the run before training; every test result is written
-    first.  Each step reads the tables the previous step published.  Returns
-    the run log.
+    A failed gate raises ``QualityGateError`` before training; every test result is
+    written first.  Each step reads the tables the previous step published.  The
+    logged metrics are those on customers that the measured model never saw.
+    Returns the day's outreach decisions.
     """
-    steps: list[tuple[str, str, str]] = []
-    staged = publish_staged(inputs, wh)
-    steps.append(("build", "done", "staged tables, marts and features published"))
-    try:
-        _gate(inputs, wh, staged)
-        steps.append(("quality_gate", "passed", ""))
-    except quality.QualityGateError as err:
-        steps.append(("quality_gate", "stopped", ", ".join(err.failed)))
-        log = _run_log(wh, "daily_refresh", steps, run_ts)
-        if raise_on_gate:
-            raise
-        return log
-    model, _ = train_and_save_baseline(inputs, wh)
-    scores = wh.publish(models.score_customers(model, inputs.training, inputs.as_of), "ml", "customer_churn_scores",
-                        partition_by="snapshot_date")
-    scores = _snapshot_rows(scores, [inputs.as_of])
-    steps.append(("train_and_score", "done", "baseline trained and training rows scored"))
-    if not wh.exists("monitoring", "model_metrics_history"):
-        append_model_metrics(inputs.metrics_log, wh.metrics_log_path())
-    labelled = scores.join(inputs.training.select("customer_id", "churned_30d"), "customer_id")
-    metrics = models.evaluate_classifier(labelled).select(
-        timestamp_literal(run_ts).alias("run_ts"), F.lit(monitoring.BASELINE_MODEL).alias("model_name"), "*")
-    append_model_metrics(metrics, wh.metrics_log_path())
-    daily_model_monitoring(inputs, wh, scores=scores, log=wh.read_metrics_log())
-    steps.append(("monitoring", "done", "score statistics, distribution, top decile and champion written"))
-    publish_retention(inputs, wh, scores, run_ts)
-    steps.append(("retention", "done", "action list, decisions, scenarios, gains and quality results written"))
-    return _run_log(wh, "daily_refresh", steps, run_ts)
-
-
-def weekly_retrain(
-    inputs: RetentionInputs, wh: Warehouse, run_ts=DEFAULT_RUN_TS, raise_on_gate: bool = True
-) -> DataFrame:
-    """Weekly batch: rebuild features, gate, train the baseline and the challenger, log
-    their evaluations and the newest evaluation document of each model, refresh
-    monitoring and the champion.  Retention tables are left alone.
+    _gate(inputs, wh, publish_staged(inputs, wh))
+    scores = publish_baseline_scores(inputs, wh)
+    evaluate_baseline_holdout(inputs, wh, run_ts)
+    daily_model_monitoring(inputs, wh, scores=scores, log=wh.read_metrics_log(), run_ts=run_ts)
+    return publish_retention(inputs, wh, scores, run_ts).select(*retention.DECISION_COLUMNS)
+
 
-    Returns the challenger leaderboard, or the test results when the gate stops the run.
+def weekly_retrain(inputs: RetentionInputs, wh: Warehouse, run_ts=DEFAULT_SELECTION_TS) -> DataFrame:
+    """Weekly batch: rebuild features, gate, train both models, compare them on customers
+    that neither has seen, and refresh monitoring and the champion.
+
+    Evaluation documents of other tools are logged once each.  Retention tables are
+    left alone.  Returns both models' metrics and which one is the champion.
     """
-    staged = publish_staged(inputs, wh)
-    try:
-        _gate(inputs, wh, staged)
-    except quality.QualityGateError:
-        if raise_on_gate:
-            raise
-        return wh.read("monitoring", "staging_test_results")
-    baseline, _ = train_and_save_baseline(inputs, wh)
-    challenger, board = models.train_challenger(inputs.training, path=wh.path(*CHALLENGER_MODEL_PATH))
-    if not wh.exists("monitoring", "model_metrics_history"):
-        append_model_metrics(inputs.metrics_log, wh.metrics_log_path())
-    # Models evaluated by other tools report through evaluation documents: log each model's
-    # newest evaluation at its own creation time.
-    newest = evaluations.extract_eval_metrics(inputs.eval_documents).withColumnRenamed("created_at", "run_ts")
-    append_model_metrics(newest, wh.metrics_log_path())
-    labels = inputs.training.select("customer_id", "churned_30d")
-    for name, model in ((monitoring.BASELINE_MODEL, baseline), (monitoring.CHALLENGER_MODEL, challenger)):
-        scored = models.score_customers(model, inputs.training, inputs.as_of).join(labels, "customer_id")
-        metrics = models.evaluate_classifier(scored).select(
-            timestamp_literal(run_ts).alias("run_ts"), F.lit(name).alias("model_name"), "*")
-        append_model_metrics(metrics, wh.metrics_log_path())
-    baseline_scores = wh.publish(models.score_customers(baseline, inputs.training, inputs.as_of), "ml",
-                                 "customer_churn_scores", partition_by="snapshot_date")
-    daily_model_monitoring(inputs, wh, scores=baseline_scores, log=wh.read_metrics_log())
-    wh.publish(board.withColumn("run_ts", timestamp_literal(run_ts)), "ml", "challenger_leaderboard")
-    return wh.read("ml", "challenger_leaderboard")
+    _gate(inputs, wh, publish_staged(inputs, wh))
+    scores = publish_baseline_scores(inputs, wh)
+    evaluate_baseline_holdout(inputs, wh, run_ts)
+    challenger, _ = publish_challenger_scores(inputs, wh)
+    measured = wh.publish(models.score_held_out(challenger, inputs.training), "monitoring", "challenger_holdout")
+    _log_metrics(inputs, wh, monitoring.CHALLENGER_MODEL, measured, run_ts)
+    _log_new_evaluations(inputs.eval_documents, wh)
+    daily_model_monitoring(inputs, wh, scores=scores, log=wh.read_metrics_log(), run_ts=run_ts)
+    return compare_models(wh.read("monitoring", "baseline_holdout"), measured)
+
+
+def _log_new_evaluations(documents: DataFrame, wh: Warehouse) -> None:
+    """Log the evaluation documents whose model and time the log does not have yet."""
+    logged = wh.read_metrics_log().select("model_name", "run_ts").distinct()
+    rows = evaluations.metrics_log_rows(documents).distinct().join(logged, ["model_name", "run_ts"], "left_anti")
+    append_model_metrics(rows, wh.metrics_log_path())
+
+
+def compare_models(baseline: DataFrame, challenger: DataFrame) -> DataFrame:
+    """One row per model role with its held-out metrics; only a strictly higher AUC makes the challenger champion."""
+    base, new = baseline.select("auc").scalar(), challenger.select("auc").scalar()
+    wins = F.coalesce(new > base, F.lit(False))
+    return baseline.select(F.lit("baseline").alias("model_role"), "*", (~wins).alias("is_champion")).union(
+        challenger.select(F.lit("challenger"), "*", wins))

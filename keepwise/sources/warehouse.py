@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,23 +50,23 @@ def publish_table(
     layer: str,
     name: str,
     partition_by: str | None = None,
+    values: Iterable = (),
 ) -> str:
     """Create or replace table ``layer.name`` under ``root``.
 
-    With ``partition_by`` only the partitions present in ``df`` are replaced, so
-    re-running a snapshot job for one date leaves other dates untouched.
+    With ``partition_by`` only the partitions present in ``df`` and those of
+    ``values`` are replaced, so re-running a snapshot job for one date leaves other
+    dates untouched, and a date of ``values`` without rows ends up empty.
     """
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
     path = os.path.join(root, layer, name)
     if partition_by:
-        # Cluster rows by partition value before writing: each task then covers a contiguous
-        # range of dates (a large date spread over several tasks by a row hash), so the table
-        # gets about one file per task instead of one per task and date.  No task count is
-        # fixed, so adaptive execution sizes the tasks from the data.
-        clustered = df.repartitionByRange(F.col(partition_by), F.xxhash64(*df.columns))
-        clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            partition_by).parquet(path)
+        # An empty file for each date clears its old rows and gives readers the schema.
+        empty = df.sparkSession.createDataFrame([], df.drop(partition_by).schema)
+        for value in values:
+            empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition_by}={value}"))
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
     return path
@@ -106,8 +107,9 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return os.path.join(self.root, layer, name)
 
-    def publish(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> DataFrame:
-        publish_table(df, self.root, layer, name, partition_by)
+    def publish(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None,
+                values: Iterable = ()) -> DataFrame:
+        publish_table(df, self.root, layer, name, partition_by, values)
         return self.read(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:

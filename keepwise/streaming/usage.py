@@ -6,11 +6,9 @@ Messages carry UTF-8 JSON objects with ``event_id``, ``customer_id``,
 * ``ingest_usage_stream`` decodes messages and appends them to the raw stream
   table.  It is stateless: redelivered, late and old events are appended like
   any other, and a value that is not a JSON object gives no row.
-* ``stream_usage_daily`` keeps per-customer daily counts.  A streaming
-  aggregate holds the counts in checkpointed state; each micro-batch writes
-  the keys it changed, tagged with its batch id, into its own folder of the
-  changes table (idempotent when a batch is replayed).  The current daily
-  table is the newest change per key (``read_stream_usage_daily``).
+* ``stream_usage_daily`` counts each micro-batch per customer and day and writes
+  the counts into that batch's own folder (replaced when a batch is replayed).
+  The current daily table is their sum, so late events count and no state grows.
 
 Both jobs checkpoint progress, so a stop and restart neither loses nor
 repeats messages.
@@ -20,36 +18,34 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keepwise.functions import utc_date, utc_timestamp_from_text
-from keepwise.operators.ordering import latest_per_key
 from keepwise.sources.tables import RAW_SCHEMAS
 
 EVENT_COLUMNS = ("event_id", "customer_id", "event_ts", "event_type")
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
+_EVENT = "struct<event_id string, customer_id string, event_ts string, event_type string>"
 
 
 def decode_usage_messages(messages: DataFrame) -> DataFrame:
     """Decode message values into usage events; works on batch and streaming frames.
 
-    Fields keep their text as sent (a JSON number becomes its decimal text);
-    a missing or NULL field, or a time in any other form, is NULL; unknown
-    fields are dropped.
+    A value counts when it is exactly one JSON object.  Fields keep their text as
+    sent (a JSON number becomes its decimal text); a missing or NULL field, or a
+    time in any other form, is NULL; unknown fields are dropped.
     """
-    v = F.try_parse_json(F.col("value"))
-    objects = messages.select(v.alias("_v")).where(F.schema_of_variant(F.col("_v")).startswith("OBJECT"))
-    return objects.select(
-        _field(F.col("_v"), "event_id").alias("event_id"),
-        _field(F.col("_v"), "customer_id").alias("customer_id"),
-        utc_timestamp_from_text(_field(F.col("_v"), "event_ts")).alias("event_ts"),
-        _field(F.col("_v"), "event_type").alias("event_type"),
-    )
+    # Text after the object spoils the enclosing object; a second or a broken one shows in the array.
+    alone = F.from_json(F.concat(F.lit('{"v":'), "value", F.lit("}")), f"v {_EVENT}, broken string",
+                        {"columnNameOfCorruptRecord": "broken"})
+    listed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<{_EVENT}>")
+    event = messages.select(alone.alias("alone"), listed.alias("listed")).where(
+        "alone.broken is null and alone.v is not null and size(listed) = 1 and listed[0] is not null").select("alone.v.*")
+    return event.select(
+        "event_id", "customer_id", utc_timestamp_from_text(F.col("event_ts")).alias("event_ts"), "event_type")
 
 
 def read_message_stream(spark: SparkSession, folder: str, name: str = "usage_messages",
@@ -67,12 +63,8 @@ def read_message_stream(spark: SparkSession, folder: str, name: str = "usage_mes
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory on whatever file system it names."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(hpath))
-    except Exception:
-        return os.path.isdir(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory()
 
 
 def ingest_usage_stream(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True,
@@ -95,37 +87,29 @@ def ingest_usage_stream(messages: DataFrame, path: str, checkpoint: str, availab
 
 def stream_usage_daily(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
-    """Keep per-customer daily usage counts from the stream at ``path`` (a changes table)."""
+    """Count each micro-batch's usage per customer and day into the table of partial counts at ``path``.
+
+    Nothing is kept between batches.  A batch that is run again after a failure
+    replaces its own folder, so no event counts twice.
+    """
     events = decode_usage_messages(messages).where(F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull())
-    counts = events.groupBy("customer_id", utc_date("event_ts").alias("usage_date")).agg(
-        F.count(F.lit(1)).alias("usage_events")
-    )
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}")))
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("customer_id", utc_date("event_ts").alias("usage_date")).agg(F.count("*").alias("usage_events"))
+        counts.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_changes)
-    )
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_counts)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time
                                                                                      or "1 minute")
     return writer.start()
 
 
 def read_stream_usage_daily(spark: SparkSession, path: str) -> DataFrame:
-    """Current daily usage counts: the newest change of each (customer, day)."""
-    changes = spark.read.parquet(path)
-    return latest_per_key(changes, ["customer_id", "usage_date"], ["batch_id"]).select(
-        "customer_id", "usage_date", "usage_events")
+    """Current daily usage counts: the sum of all batches' partial counts."""
+    return spark.read.parquet(path).groupBy("customer_id", "usage_date").agg(F.sum("usage_events").alias("usage_events"))
 
 
 def compact_stream_usage_daily(spark: SparkSession, changes: str, table: str) -> DataFrame:
-    """Write the current daily usage table at ``table`` from the changes at ``changes``.
-
-    The table is rebuilt in full from the change log, so it can run after any
-    number of micro-batches; the change log stays the source of truth.
-    """
+    """Write the current daily usage table at ``table`` from the partial counts at ``changes``."""
     read_stream_usage_daily(spark, changes).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)

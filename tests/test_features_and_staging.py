@@ -40,7 +40,7 @@ def test_clean_and_dimension(spark):
     clean = staging.clean_subscribers(landing(spark, EDGE_ROWS))
     rows = {r.customer_id: r for r in clean.collect()}
     assert set(rows) == {"A1", "A2", "A3", "A4", "A5"}
-    assert rows["A2"].churn_label == "yes" and rows["A5"].monthly_mrr is None
+    assert rows["A2"].cancel_label == "yes" and rows["A5"].monthly_mrr is None
     dims = {r.customer_id: r for r in staging.customer_dimension(clean, AS_OF).collect()}
     assert [dims[k].plan_tier for k in ("A1", "A2", "A3", "A4", "A5")] == ["basic", "basic", "pro", "enterprise", "basic"]
     assert dims["A2"].company_size == 50

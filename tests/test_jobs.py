@@ -48,18 +48,18 @@ def test_daily_refresh_end_to_end(spark, workdir, clean_folder):
     log = jobs.daily_refresh(RetentionInputs(spark, clean_folder), wh).collect()
     assert {r.step: r.status for r in log} == {"build": "done", "quality_gate": "passed", "train_and_score": "done",
                                               "monitoring": "done", "retention": "done"}
-    decisions = wh.read("mart", "retention_decision_engine")
-    scores = wh.read("ml", "customer_churn_scores")
+    decisions = wh.read("mart", "outreach_decisions")
+    scores = wh.read("ml", "customer_scores")
     n_decisions = decisions.count()
     assert n_decisions == scores.count() > 0
     assert decisions.where("selected_for_intervention").count() == min(200, n_decisions)
-    assert wh.read("monitoring", "model_champion").count() == 1
-    assert wh.read("monitoring", "data_quality_mart_ml").count() == 5
+    assert wh.read("monitoring", "champion").count() == 1
+    assert wh.read("monitoring", "quality_results").count() == 5
     metrics = wh.read_metrics_log()
     assert metrics.where(F.col("run_ts") == F.lit("2024-06-30 00:00:00").cast("timestamp")).count() == 1
     # A second run for the same date replaces that date's partitions instead of adding rows.
     jobs.daily_refresh(RetentionInputs(spark, clean_folder), wh)
-    assert wh.read("mart", "retention_decision_engine").count() == n_decisions
+    assert wh.read("mart", "outreach_decisions").count() == n_decisions
 
 
 def test_weekly_retrain_logs_both_models(spark, workdir, clean_folder):
@@ -69,7 +69,7 @@ def test_weekly_retrain_logs_both_models(spark, workdir, clean_folder):
     names = {r.model_name for r in wh.read_metrics_log().where(
         F.col("run_ts") == F.lit("2024-06-30 00:00:00").cast("timestamp")).collect()}
     assert names == {"churn_logreg_baseline", "churn_tabular_challenger"}
-    assert not wh.exists("mart", "retention_decision_engine")
+    assert not wh.exists("mart", "outreach_decisions")
 
 
 def test_daily_refresh_on_derived_histories(spark, workdir, clean_folder):
@@ -78,7 +78,7 @@ def test_daily_refresh_on_derived_histories(spark, workdir, clean_folder):
     inputs = RetentionInputs(spark, clean_folder, "2024-06-30", derived_histories=True)
     log = {r.step: r.status for r in jobs.daily_refresh(inputs, wh).collect()}
     assert log["retention"] == "done"
-    daily = wh.read("mart", "fact_usage_daily")
+    daily = wh.read("mart", "usage_days")
     spine = inputs.usage_days.where("daily_events > 0")
     assert daily.count() == spine.count()
-    assert wh.read("mart", "fact_billing_monthly").count() > 0
+    assert wh.read("mart", "billing_months").count() > 0

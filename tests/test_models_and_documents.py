@@ -13,7 +13,7 @@ from keepwise.operators import evaluations, models
 
 
 def test_evaluate_classifier_worked_example(spark):
-    df = spark.createDataFrame([(0, 0.1), (0, 0.6), (1, 0.6), (1, 0.9)], "churned_30d long, predicted_churn_prob double")
+    df = spark.createDataFrame([(0, 0.1), (0, 0.6), (1, 0.6), (1, 0.9)], "churned_30d long, predicted_prob double")
     row = models.evaluate_classifier(df).first()
     assert row.roc_auc == pytest.approx(0.875)
     assert row.precision == pytest.approx(2 / 3) and row.recall == 1.0
@@ -25,16 +25,16 @@ def test_evaluate_classifier_worked_example(spark):
 def test_auc_matches_mllib_with_ties(spark):
     rng = random.Random(3)
     rows = [(int(rng.random() < 0.3), round(rng.random(), 1)) for _ in range(500)]
-    df = spark.createDataFrame(rows, "churned_30d long, predicted_churn_prob double")
+    df = spark.createDataFrame(rows, "churned_30d long, predicted_prob double")
     ours = models.evaluate_classifier(df).first().roc_auc
-    mllib = BinaryClassificationEvaluator(rawPredictionCol="predicted_churn_prob", labelCol="label",
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="predicted_prob", labelCol="label",
                                           metricName="areaUnderROC", numBins=0).evaluate(
         df.withColumn("label", F.col("churned_30d").cast("double")))
     assert ours == pytest.approx(mllib, abs=1e-9)
 
 
 def test_no_positives_gives_null_ratios(spark):
-    df = spark.createDataFrame([(0, 0.2), (0, 0.7)], "churned_30d long, predicted_churn_prob double")
+    df = spark.createDataFrame([(0, 0.2), (0, 0.7)], "churned_30d long, predicted_prob double")
     row = models.evaluate_classifier(df).first()
     assert row.roc_auc is None and row.recall is None and row.precision == 0.0
 
@@ -67,7 +67,7 @@ def test_baseline_recovers_planted_coefficients_and_reloads(spark, workdir):
     reloaded = PipelineModel.load(path)
     a = models.score_customers(model, training).orderBy("customer_id").limit(20).collect()
     b = models.score_customers(reloaded, training).orderBy("customer_id").limit(20).collect()
-    assert [r.predicted_churn_prob for r in a] == pytest.approx([r.predicted_churn_prob for r in b])
+    assert [r.predicted_prob for r in a] == pytest.approx([r.predicted_prob for r in b])
 
 
 def test_baseline_imputes_missing_features(spark):
@@ -76,7 +76,7 @@ def test_baseline_imputes_missing_features(spark):
                                 .otherwise(F.col("monthly_mrr")))
     model = models.train_baseline(holes)
     scored = models.score_customers(model, holes)
-    assert scored.where(F.col("predicted_churn_prob").isNull()).count() == 0
+    assert scored.where(F.col("predicted_prob").isNull()).count() == 0
 
 
 def test_challenger_beats_chance_on_held_out_rows(spark):

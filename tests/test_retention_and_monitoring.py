@@ -9,7 +9,7 @@ from keepwise.operators import monitoring, quality, retention, scoring
 from keepwise.operators.ordering import global_row_number, latest_per_key
 
 SNAP = dt.date(2024, 3, 31)
-SCORE_DDL = "snapshot_date date, customer_id string, predicted_churn_prob double, monthly_mrr double, mrr_at_risk double"
+SCORE_DDL = "snapshot_date date, customer_id string, predicted_prob double, monthly_mrr double, mrr_at_risk double"
 TRAIN_DDL = ("snapshot_date date, customer_id string, monthly_mrr double, usage_drop_pct double, "
              "failed_invoices_90d long, avg_resolution_hours_30d double, churned_30d long")
 
@@ -67,7 +67,7 @@ def test_capacity_limits_selection(spark):
     assert grid[(100, 0.8)].net_expected_value == pytest.approx(sum(top))
 
 
-def test_top_decile_without_churners(spark):
+def test_top_decile_without_cancellations(spark):
     sc = scores(spark, [(f"T{i:02d}", i / 100, 10.0) for i in range(23)])
     training = spark.createDataFrame([(SNAP, f"T{i:02d}", 10.0, 0.0, 0, 0.0, 0) for i in range(23)], TRAIN_DDL)
     row = monitoring.top_decile_quality(sc, training, SNAP).first()
@@ -79,7 +79,7 @@ def test_top_decile_picks_highest(spark):
     training = spark.createDataFrame(
         [(SNAP, f"T{i:02d}", 10.0, 0.0, 0, 0.0, 1 if i in (19, 5) else 0) for i in range(20)], TRAIN_DDL)
     row = monitoring.top_decile_quality(sc, training, SNAP).first()
-    assert (row.customers_in_top10pct, row.true_churners_in_top10pct, row.all_true_churners) == (2, 1, 2)
+    assert (row.customers_in_top10pct, row.canceled_in_top10pct, row.all_canceled) == (2, 1, 2)
     assert row.precision_at_10 == 0.5 and row.recall_at_10 == 0.5
 
 
@@ -123,11 +123,11 @@ def test_normalize_predictions_shapes(spark):
     )
     out = {r.customer_id: r for r in scoring.normalize_predictions(df).collect()}
     assert len(out) == 3
-    assert out["P1"].predicted_churn_prob == 0.7 and out["P1"].mrr_at_risk == pytest.approx(7.0)
-    assert out["P2"].predicted_churn_prob is None and out["P3"].predicted_churn_prob is None
-    flat = spark.createDataFrame([("x", 5.0, 0.25)], "CustomerID string, monthly_mrr double, churn_probability double")
+    assert out["P1"].predicted_prob == 0.7 and out["P1"].mrr_at_risk == pytest.approx(7.0)
+    assert out["P2"].predicted_prob is None and out["P3"].predicted_prob is None
+    flat = spark.createDataFrame([("x", 5.0, 0.25)], "CustomerID string, monthly_mrr double, cancel_probability double")
     row = scoring.normalize_predictions(flat, as_of=SNAP).first()
-    assert (row.customer_id, row.predicted_churn_prob, row.snapshot_date) == ("x", 0.25, SNAP)
+    assert (row.customer_id, row.predicted_prob, row.snapshot_date) == ("x", 0.25, SNAP)
 
 
 def test_exact_and_approximate_deciles(spark):
@@ -213,14 +213,14 @@ def test_normalize_predictions_rules(spark):
         "customer_id string, monthly_mrr double, other struct<scores: array<double>>, "
         "predicted_churned_30d struct<scores: array<double>>")
     row = scoring.normalize_predictions(two_structs, as_of=SNAP).first()
-    assert row.predicted_churn_prob == 0.8
+    assert row.predicted_prob == 0.8
     scalar_scores = spark.createDataFrame([("c1", 5.0, (0.35,))],
                                           "customer_id string, monthly_mrr double, predicted struct<scores: double>")
-    assert scoring.normalize_predictions(scalar_scores, as_of=SNAP).first().predicted_churn_prob == 0.35
+    assert scoring.normalize_predictions(scalar_scores, as_of=SNAP).first().predicted_prob == 0.35
     first_class = scoring.normalize_predictions(two_structs, as_of=SNAP, position=0).first()
-    assert first_class.predicted_churn_prob == 0.2
+    assert first_class.predicted_prob == 0.2
     explicit = scoring.normalize_predictions(two_structs, as_of=SNAP, score_expr=F.lit(0.5)).first()
-    assert explicit.predicted_churn_prob == 0.5 and explicit.mrr_at_risk == 2.5
+    assert explicit.predicted_prob == 0.5 and explicit.mrr_at_risk == 2.5
     with pytest.raises(ValueError):
         scoring.normalize_predictions(spark.createDataFrame([("c1", 1.0)], "customer_id string, monthly_mrr double"),
                                       as_of=SNAP)

@@ -19,7 +19,7 @@ def test_landing_csv_round_trip(spark, workdir):
         fh.write(" A1 ,0,3,20.5,One year,DSL, YES \n")
         fh.write("A2,1,0, ,Month-to-month,No,No\n")
     clean = {r.customer_id: r for r in staging.clean_subscribers(load_landing_csv(spark, path)).collect()}
-    assert clean["A1"].monthly_mrr == 20.5 and clean["A1"].churn_label == "yes" and clean["A1"].tenure == 3
+    assert clean["A1"].monthly_mrr == 20.5 and clean["A1"].cancel_label == "yes" and clean["A1"].tenure == 3
     assert clean["A2"].monthly_mrr is None and clean["A2"].senior_citizen == 1
 
 
@@ -63,7 +63,7 @@ def test_sequence_ids_plain_and_weighted(spark):
     assert sorted(r.id for r in wide.collect())[-1] == "Z9" and wide.where("id = 'Z12'").count() == 1
 
 
-SCORES = "snapshot_date date, customer_id string, predicted_churn_prob double, monthly_mrr double, mrr_at_risk double"
+SCORES = "snapshot_date date, customer_id string, predicted_prob double, monthly_mrr double, mrr_at_risk double"
 
 
 def test_customer_risk_and_top_interventions(spark):
@@ -76,7 +76,7 @@ def test_customer_risk_and_top_interventions(spark):
     decisions = retention.rank_interventions(retention.price_actions(retention.action_list(scores, empty_training)),
                                              capacity=1)
     risk = {r.customer_id: r for r in retention.customer_risk(scores, decisions, ["A", "Z"]).collect()}
-    assert list(risk) == ["A"] and risk["A"].snapshot_date == new and risk["A"].predicted_churn_prob == 0.2
+    assert list(risk) == ["A"] and risk["A"].snapshot_date == new and risk["A"].predicted_prob == 0.2
     top = retention.top_interventions(decisions, limit=5).collect()
     assert [(r.customer_id, r.priority_rank) for r in top] == [("B", 1)]
     with pytest.raises(ValueError):
@@ -95,7 +95,7 @@ def test_explore_joins_customers_only_when_needed(spark):
                               sort=[("total_mrr_at_risk", True)], customers=customers).collect()
     assert [(r.plan_tier, r["count"], r.high_risk_count, r.total_mrr_at_risk) for r in by_tier] == [
         ("basic", 1, 0, 10.0), ("pro", 1, 1, 9.0), (None, 1, 1, 3.0)]
-    plain = reports.explore(scores, "scores", ["snapshot_date"], ["avg_churn_prob"], customers=customers)
+    plain = reports.explore(scores, "scores", ["snapshot_date"], ["avg_predicted_prob"], customers=customers)
     assert "plan_tier" not in plain.columns and "country" not in str(plain._jdf.queryExecution().optimizedPlan())
     filtered = reports.explore(scores, "scores", [], ["count"], filters={"plan_tier": ["pro"]}, customers=customers)
     assert filtered.first()["count"] == 1
