@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from keepwise.functions import stable_hash
@@ -134,3 +135,19 @@ def test_backfill_dates_see_only_their_past(spark):
     multi = {r.snapshot_date: r for r in out.collect()}
     for d, one in zip(dates, single):
         assert multi[d].usage_drop_pct == one.usage_drop_pct
+
+
+def test_quarantine_reasons_and_retention_curve(spark):
+    columns = ["customerID", "SeniorCitizen", "tenure", "MonthlyCharges", "Contract", "InternetService", "Churn"]
+    # Made-up export rows.
+    rows = [("A", "0", "1", "5.0", "One year", "DSL", "Yes"), ("B", "0", "2", "5.0", "One year", "DSL", "No"),
+            ("C ", "0", "3", "6", "One year", "DSL", "yes"), ("C", "0", "2", "9", "One year", "DSL", "No"),
+            (" ", "0", "2", "9", "One year", "DSL", "No"), ("D", "0", "2", "72,50", "One year", "DSL", "No")]
+    landing = spark.createDataFrame(rows, columns)
+    judged = staging.judge_subscribers(landing)
+    assert sorted((r.customer_id or "", r.reason or "") for r in judged.collect()) == [
+        ("", "missing_id"), ("A", ""), ("B", ""), ("C", ""), ("C", "superseded"), ("D", "bad_number")]
+    accepted = judged.where("reason is null").select(*columns)
+    curve = staging.retention_curve(staging.clean_subscribers(accepted)).orderBy("tenure_months").collect()
+    assert [(r.at_risk, r.canceled) for r in curve] == [(3, 1), (2, 0), (1, 1)]
+    assert [r.kept_share for r in curve] == pytest.approx([2 / 3, 2 / 3, 0.0])

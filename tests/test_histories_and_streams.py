@@ -145,3 +145,12 @@ def test_daily_usage_from_spine_equals_counted_events(spark):
     a = features.health_features(clean, None, inv, tix, [AS_OF], daily_usage=from_spine)
     b = features.health_features(clean, histories.expand_usage_events(days), inv, tix, [AS_OF])
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_only_single_json_objects_are_decoded(spark):
+    # Made-up message values, some of them corrupted on purpose.
+    values = ['{"event_id":"a"}', '{"event_id":"b"} junk', '{"event_id":"c"}}', '{"event_id":"d"},{"event_id":"e"}', '[1]', '7',
+              'null', '{"event_id":"f","event_id":"g"}', '{"event_id":12,"props":{"x":[1]}}', '{"event_id":', '{}', '']
+    messages = spark.createDataFrame([(v,) for v in values], "value string")
+    found = [r.event_id for r in usage_stream.decode_usage_messages(messages).collect()]
+    assert found[0] == "a" and found[1] in ("f", "g") and found[2:] == ["12", None]

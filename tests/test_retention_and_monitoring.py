@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from keepwise.operators import monitoring, quality, retention, scoring
+from keepwise.operators import monitoring, quality, reports, retention, scoring
 from keepwise.operators.ordering import global_row_number, latest_per_key
 
 SNAP = dt.date(2024, 3, 31)
@@ -205,22 +206,43 @@ def test_empty_inputs_give_empty_or_null_results(spark):
 
 
 def test_normalize_predictions_rules(spark):
-    from pyspark.sql import functions as F
-
-    # Made-up prediction tables in the shapes other scoring tools write.
-    two_structs = spark.createDataFrame(
-        [("c1", 5.0, ([0.9, 0.1],), ([0.2, 0.8],))],
-        "customer_id string, monthly_mrr double, other struct<scores: array<double>>, "
-        "predicted_churned_30d struct<scores: array<double>>")
-    row = scoring.normalize_predictions(two_structs, as_of=SNAP).first()
-    assert row.predicted_prob == 0.8
-    scalar_scores = spark.createDataFrame([("c1", 5.0, (0.35,))],
-                                          "customer_id string, monthly_mrr double, predicted struct<scores: double>")
-    assert scoring.normalize_predictions(scalar_scores, as_of=SNAP).first().predicted_prob == 0.35
-    first_class = scoring.normalize_predictions(two_structs, as_of=SNAP, position=0).first()
-    assert first_class.predicted_prob == 0.2
-    explicit = scoring.normalize_predictions(two_structs, as_of=SNAP, score_expr=F.lit(0.5)).first()
-    assert explicit.predicted_prob == 0.5 and explicit.mrr_at_risk == 2.5
-    with pytest.raises(ValueError):
-        scoring.normalize_predictions(spark.createDataFrame([("c1", 1.0)], "customer_id string, monthly_mrr double"),
-                                      as_of=SNAP)
+    predictions = spark.createDataFrame(
+        [(SNAP, "c1", 5.0, ([0.2, 0.8],)), (SNAP, "c1", 5.0, ([0.2, 0.8],)), (SNAP, "c2", 5.0, ([0.2],)), (SNAP, "c3", None, None)],
+        "snapshot_date date, customer_id string, monthly_mrr double, predicted_churned_30d struct<scores: array<double>>")
+    rows = {r.customer_id: r for r in scoring.normalize_predictions(predictions).collect()}
+    assert {k: r.predicted_prob for k, r in rows.items()} == {"c1": 0.8, "c2": None, "c3": None}
+    assert rows["c1"].mrr_at_risk == 4.0
+    explicit = scoring.normalize_predictions(predictions, F.lit(0.5)).where("customer_id = 'c1'").first()
+    assert explicit.mrr_at_risk == 2.5
+    with pytest.raises(AnalysisException):
+        scoring.normalize_predictions(predictions.drop("predicted_churned_30d"))
+
+
+def test_marginal_gains_follow_the_grid_given(spark):
+    rows = [(f"G{i:04d}", 0.9, 1000.0) for i in range(120)]
+    priced = retention.price_actions(retention.action_list(scores(spark, rows), spark.createDataFrame([], TRAIN_DDL)))
+    gain = retention.capacity_marginal_gain(retention.scenario_grid(priced, capacities=[50, 1000], thresholds=[0.5])).first()
+    assert (gain.base_capacity, gain.new_capacity) == (50, 1000)
+    assert gain.marginal_net_value == pytest.approx(70 * (0.9 * 1000 * 0.07 - 2.0))
+
+
+def test_shortlists_of_several_snapshots_and_large_cohorts_are_whole(spark):
+    training = spark.createDataFrame([], TRAIN_DDL)
+    day = scores(spark, [(f"L{i:04d}", 0.9, 100.0 + i) for i in range(700)])
+    both = day.union(day.withColumn("snapshot_date", F.lit(dt.date(2024, 4, 7))))
+    decisions = retention.rank_interventions(retention.price_actions(retention.action_list(both, training)), capacity=600)
+    customers = day.select("customer_id", F.lit("pro").alias("plan_tier"), F.lit("US").alias("country"), F.lit("x").alias("industry"))
+    listed = reports.intervention_shortlist(decisions, customers, snapshot_dates=[SNAP, dt.date(2024, 4, 7)])
+    assert listed.count() == 1200
+    assert retention.top_interventions(decisions, 600).count() == 600
+    groups = reports.explore(decisions, "decisions", ["snapshot_date", "customer_id"], ["count"], customers=customers)
+    assert groups.count() == 1400
+
+
+def test_score_drift_worked_example(spark):
+    rows = [(dt.date(2024, 1, 1), p) for p in (0.1, 0.1, 0.2, 0.9)] + [(dt.date(2024, 1, 8), p) for p in (0.1, 0.2, 0.2, 0.9, None)]
+    rows.append((dt.date(2024, 1, 15), None))
+    out = monitoring.score_drift(spark.createDataFrame(rows, "snapshot_date date, predicted_prob double")).orderBy("snapshot_date").collect()
+    assert [r.previous_date.day for r in out] == [1, 8]
+    assert out[0].max_gap == pytest.approx(0.25) and out[0].mean_shift == pytest.approx(0.025)
+    assert out[1].max_gap is None and out[1].mean_shift is None

@@ -53,6 +53,16 @@ def test_publish_replaces_only_given_partitions(spark, workdir):
         publish_table(first, workdir, "nowhere", "t")
 
 
+def test_empty_snapshots_can_be_read_and_replace_their_date_only(spark, workdir):
+    day, other = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = spark.createDataFrame([(day, 1), (other, 2)], "snapshot_date date, v int")
+    publish_table(rows.limit(0), workdir, "mart", "t", "snapshot_date", [day])
+    assert read_table(spark, workdir, "mart", "t").count() == 0
+    publish_table(rows, workdir, "mart", "t", "snapshot_date", [day, other])
+    publish_table(rows.limit(0), workdir, "mart", "t", "snapshot_date", [day])
+    assert [r.v for r in read_table(spark, workdir, "mart", "t").collect()] == [2]
+
+
 def test_sequence_ids_plain_and_weighted(spark):
     df = spark.createDataFrame([("b", 2), ("a", 3), ("c", 0), ("d", 1)], "k string, n int")
     plain = {r.k: r.id for r in sequence_ids(df, [F.col("k").asc()], "X", 3).collect()}
@@ -75,12 +85,12 @@ def test_customer_risk_and_top_interventions(spark):
             "avg_resolution_hours_30d double, churned_30d long")
     decisions = retention.rank_interventions(retention.price_actions(retention.action_list(scores, empty_training)),
                                              capacity=1)
-    risk = {r.customer_id: r for r in retention.customer_risk(scores, decisions, ["A", "Z"]).collect()}
+    risk = {r.customer_id: r for r in retention.customer_risk(scores, decisions, decisions, ["A", "Z"]).collect()}
     assert list(risk) == ["A"] and risk["A"].snapshot_date == new and risk["A"].predicted_prob == 0.2
     top = retention.top_interventions(decisions, limit=5).collect()
     assert [(r.customer_id, r.priority_rank) for r in top] == [("B", 1)]
     with pytest.raises(ValueError):
-        retention.top_interventions(decisions, limit=501)
+        retention.top_interventions(decisions, limit=0)
 
 
 def test_explore_joins_customers_only_when_needed(spark):
