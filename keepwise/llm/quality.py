@@ -51,7 +51,7 @@ def _character_classes() -> np.ndarray:
 
 _CLASSES = _character_classes()
 _common_hashes = np.unique(word_hashes(np.frombuffer(" ".join(COMMON_WORDS).encode(), np.uint8))[1])
-_COUNTS = "word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_COUNTS = "n_chars long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -88,28 +88,27 @@ def judge_measures(measured: DataFrame) -> DataFrame:
     judged = measured.withColumn("base_failed", base_failed)
     places = [("characters", i) for i in range(_INNER)] + [("common", i) for i in range(len(_common_hashes) + 1)]
     sums = [F.sum(F.col(name)[i]).alias(f"{name}_{i}") for name, i in places]
-    references = judged.where("not base_failed").groupBy("lang").agg(*sums).select(
-        F.col("lang").alias("language"),
+    references = judged.where("not base_failed").groupBy("lang").agg(
+        F.sum("n_chars").alias("all_chars"), F.sum("n_words").alias("all_words"), *sums).select(
+        F.col("lang").alias("language"), "all_chars", "all_words",
         *[F.array(*[F.col(f"{n}_{i}") for n, i in places if n == name]).alias(f"usual_{name}") for name in ("characters", "common")])
     compared = judged.join(references, F.col("lang").eqNullSafe(F.col("language")), "left")
-    compared = compared.withColumn("character_distance", jensen_shannon("characters", "usual_characters")).withColumn(
-        "word_distance", jensen_shannon("common", "usual_common"))
+    compared = compared.withColumns({
+        "character_distance": jensen_shannon("characters", "n_chars", "usual_characters", "all_chars"),
+        "word_distance": jensen_shannon("common", "n_words", "usual_common", "all_words")})
     by_chance = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))
     strange = (F.col("character_distance") > MAX_CHARACTER_DISTANCE + CHARACTER_ALLOWANCE * by_chance) | (
         F.col("word_distance") > MAX_WORD_DISTANCE + WORD_ALLOWANCE * by_chance)
     return compared.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).drop(
-        "language", "usual_characters", "usual_common")
+        "language", "all_chars", "all_words", "usual_characters", "usual_common")
 
 
-def jensen_shannon(one: str, other: str) -> Column:
-    """Jensen-Shannon distance of two arrays of counts; null when either has none."""
-    def total(counts: str) -> Column:
-        return F.aggregate(counts, F.lit(0).cast("long"), lambda s, x: s + x).cast("double")
-
+def jensen_shannon(one: str, one_total: str, other: str, other_total: str) -> Column:
+    """Jensen-Shannon distance of two arrays of counts with their sums; null when either has none."""
     def term(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    n, m = total(one), total(other)
+    n, m = F.col(one_total), F.col(other_total)
     terms = F.zip_with(one, other, lambda a, b: term(a / n, b / m) + term(b / m, a / n))
     sum_of_terms = F.aggregate(terms, F.lit(0.0), lambda s, x: s + x)
     return F.when((n > 0) & (m > 0), F.sqrt(F.greatest(sum_of_terms / 2, F.lit(0.0))))
@@ -118,9 +117,10 @@ def jensen_shannon(one: str, other: str) -> Column:
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [_measure_text(text or "") for text in batch.column("text").to_pylist()]
-        columns = list(zip(*rows)) if rows else [()] * 7
-        kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2
-        names = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters", "common"]
+        columns = list(zip(*rows)) if rows else [()] * 8
+        kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] * 2
+        names = ["doc_id", "lang", "n_words", "n_chars", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                 "characters", "common"]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("lang"), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
@@ -133,8 +133,8 @@ def _measure_text(text: str) -> tuple:
     at = np.minimum(np.searchsorted(_common_hashes, folded), len(_common_hashes) - 1)
     at[_common_hashes[at] != folded] = len(_common_hashes)
     common = np.bincount(at, minlength=len(_common_hashes) + 1)
-    word_chars = int(characters.sum() - characters[_SPACE])
-    return (len(words), word_chars, int(characters[_SYMBOL]), _repeated_lines(text), _repeated_words(words), characters, common)
+    n_chars = int(characters.sum())
+    return (len(words), n_chars, n_chars - int(characters[_SPACE]), int(characters[_SYMBOL]), _repeated_lines(text), _repeated_words(words), characters, common)
 
 
 def _repeated_lines(text: str) -> int:
