@@ -45,7 +45,7 @@ CHUNK_BYTES = 32 << 20
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SEGMENTS, dtype=np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _PROFILE = ("doc_id long, n_shingles long, set_high long, set_low long, segments array<long>, "
-            "sketch binary")
+            "next_segments array<long>, sketch binary")
 
 
 def near_duplicates(
@@ -96,12 +96,19 @@ def keep_one_of_similar(docs: DataFrame, **options) -> DataFrame:
 
 
 def _shared_segments(profiles: DataFrame, members: DataFrame) -> DataFrame:
-    """Rows ``segment, doc_id`` of the segments that at least two different sets have in common."""
+    """Rows ``segment, doc_id`` of the segments that at least two different sets have in common.
+
+    Texts also look for partners in the next size band.  Two texts that are both
+    only visitors there are left out: they meet in the band of their own.
+    """
     first = members.where("doc_id = first_id").select("doc_id")
-    rows = (profiles.join(first, "doc_id", "left_semi")
-            .select(F.explode("segments").alias("segment"), "doc_id"))
-    shared = rows.groupBy("segment").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    return stored(rows.join(shared.where("low < high"), "segment").select("segment", "doc_id"), "segments")
+    own = profiles.join(first, "doc_id", "left_semi").select(
+        "doc_id", F.explode(F.array(F.struct(F.lit(True).alias("own"), "segments"),
+                                    F.struct(F.lit(False).alias("own"), F.col("next_segments").alias("segments")))).alias("band"))
+    rows = own.select(F.explode("band.segments").alias("segment"), "doc_id", "band.own")
+    shared = rows.groupBy("segment").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bool_or("own").alias("at_home"))
+    return stored(rows.join(shared.where("low < high and at_home"), "segment").select("segment", "doc_id"), "segments")
 
 
 def _unlinked_candidates(
@@ -159,24 +166,24 @@ def _profiles(batches: Iterator[pa.RecordBatch], similarity_percent: int, width:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
             rows = [_profile(runs) for runs in text_shingles(part.column("text").to_pylist(), width)]
-            n, high, low, segments, sketches = zip(*rows)
+            n, high, low, own, following, sketches = zip(*rows)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array(n, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),
-                pa.array(segments, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
-            ], ["doc_id", "n_shingles", "set_high", "set_low", "segments", "sketch"])
+                pa.array(own, pa.list_(pa.int64())), pa.array(following, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
+            ], ["doc_id", "n_shingles", "set_high", "set_low", "segments", "next_segments", "sketch"])
 
 
-def _profile(runs: np.ndarray) -> tuple[int, int, int, np.ndarray, bytes]:
-    """Size, two fingerprints, segments and parity sketch of one text's shingle set."""
+def _profile(runs: np.ndarray) -> tuple[int, int, int, np.ndarray, np.ndarray, bytes]:
+    """Size, two fingerprints, segments for two size bands and parity sketch of one text's shingle set."""
     shingles, places = np.unique(runs, return_index=True)
     n = len(shingles)
     if not n:
-        return 0, 0, 0, np.zeros(0, np.int64), b""
+        return 0, 0, 0, np.zeros(0, np.int64), np.zeros(0, np.int64), b""
     spread = mix(shingles + _GOLDEN)
     high, low = (int(x) for x in np.array([spread.sum(dtype=np.uint64), np.bitwise_xor.reduce(spread)]).view(np.int64))
     band = int(np.searchsorted(_BANDS, n, side="right")) - 1
-    segments = np.concatenate([_segments(shingles, places, len(runs), b) for b in (band, band + 1)])
-    return n, high, low, segments.view(np.int64), _sketch(shingles)
+    own, following = (_segments(shingles, places, len(runs), b).view(np.int64) for b in (band, band + 1))
+    return n, high, low, own, following, _sketch(shingles)
 
 
 def _segments(shingles: np.ndarray, places: np.ndarray, length: int, band: int) -> np.ndarray:
