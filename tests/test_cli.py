@@ -17,7 +17,7 @@ def test_backfill_command_publishes_dates(spark, workdir):
     assert main(["health-backfill", "--raw", data_dir("sf0.001"), "--warehouse", wh,
                  "--dates", "2024-06-23", "2024-06-30"]) == 0
     dates = {r.snapshot_date.isoformat() for r in
-             spark.read.parquet(os.path.join(wh, "mart", "customer_health_snapshot_daily")).collect()}
+             spark.read.parquet(os.path.join(wh, "mart", "customer_health")).collect()}
     assert dates == {"2024-06-23", "2024-06-30"}
 
 

@@ -124,7 +124,7 @@ def test_snapshot_jobs_replace_only_their_dates(spark, workdir):
     early = [dt.date(2024, 5, 5), dt.date(2024, 5, 12)]
     first = jobs.health_backfill(RetentionInputs(spark, folder), wh, early).count()
     jobs.health_backfill(RetentionInputs(spark, folder), wh, [dt.date(2024, 5, 12), dt.date(2024, 6, 30)])
-    table = wh.read("mart", "customer_health_snapshot_daily")
+    table = wh.read("mart", "customer_health")
     dates = {r.snapshot_date for r in table.select("snapshot_date").distinct().collect()}
     assert dates == {dt.date(2024, 5, 5), dt.date(2024, 5, 12), dt.date(2024, 6, 30)}
     assert table.where(F.col("snapshot_date").isin(*early)).count() == first
