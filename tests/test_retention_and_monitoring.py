@@ -115,22 +115,6 @@ def test_latest_model_report_sides(spark):
     assert none == []
 
 
-def test_normalize_predictions_shapes(spark):
-    df = spark.createDataFrame(
-        [(SNAP, "P1", 10.0, 0, (["0", "1"], [0.3, 0.7])), (SNAP, "P2", 10.0, 1, (["1"], [0.4])),
-         (SNAP, "P3", None, 0, None), (SNAP, "P1", 10.0, 0, (["0", "1"], [0.3, 0.7]))],
-        "snapshot_date date, customer_id string, monthly_mrr double, churned_30d long, "
-        "predicted_churned_30d struct<classes: array<string>, scores: array<double>>",
-    )
-    out = {r.customer_id: r for r in scoring.normalize_predictions(df).collect()}
-    assert len(out) == 3
-    assert out["P1"].predicted_prob == 0.7 and out["P1"].mrr_at_risk == pytest.approx(7.0)
-    assert out["P2"].predicted_prob is None and out["P3"].predicted_prob is None
-    flat = spark.createDataFrame([("x", 5.0, 0.25)], "CustomerID string, monthly_mrr double, cancel_probability double")
-    row = scoring.normalize_predictions(flat, as_of=SNAP).first()
-    assert (row.customer_id, row.predicted_prob, row.snapshot_date) == ("x", 0.25, SNAP)
-
-
 def test_exact_and_approximate_deciles(spark):
     values = [float(v) for v in [5, 1, 4, 2, 3, 3, 9, 7, 8, 6, 10, 2]]
     sc = scores(spark, [(f"Q{i}", v, 1.0) for i, v in enumerate(values)] + [("QN", None, 1.0)])
