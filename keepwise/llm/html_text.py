@@ -43,6 +43,9 @@ _names = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 _class = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _name_words = re.compile(r"[a-z]+").findall
 
+#: Pages of one host are dealt into this many groups when they meet the host's path, so that a large host is no single task.
+HOST_PARTS = 64
+
 Block = tuple[str, str]
 
 
@@ -148,8 +151,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     located = pages.select("page_id", "url", "html", host.alias("host"))
     votes = (located.select("host", "html").mapInArrow(_votes, "host string, path string, score double")
              .groupBy("host", "path").agg(F.sum("score").alias("score")))
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("winner"))
-    texts = located.join(winners, "host", "left").select("page_id", "url", "html", "winner").mapInArrow(
+    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("winner")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    parted = located.withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(HOST_PARTS)))
+    texts = parted.join(winners, ["host", "part"], "left").select("page_id", "url", "html", "winner").mapInArrow(
         _extract, pages.select("page_id", "url").schema.add("text", "string"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
