@@ -34,8 +34,8 @@ SIMILARITY_PERCENT = 75
 SEGMENTS = 64
 SEGMENT_SHINGLES = 4
 
-#: A segment whose shingles all lie within this share of a text says that a passage is shared, not
-#: the text; such segments are left out for texts of SPREAD_FROM shingles and more.
+#: A segment whose shingles all lie within this share of a text's different shingles says that a
+#: passage is shared, not the text; such segments are left out for texts of SPREAD_FROM and more.
 SPREAD = 0.25
 SPREAD_FROM = 32
 
@@ -182,13 +182,18 @@ def _profile(runs: np.ndarray) -> tuple[int, int, int, np.ndarray, np.ndarray, b
     spread = mix(shingles + _GOLDEN)
     high, low = (int(x) for x in np.array([spread.sum(dtype=np.uint64), np.bitwise_xor.reduce(spread)]).view(np.int64))
     band = int(np.searchsorted(_BANDS, n, side="right")) - 1
-    own, following = (_segments(shingles, places, len(runs), b).view(np.int64) for b in (band, band + 1))
+    order = np.empty(n, np.int64)
+    order[np.argsort(places)] = np.arange(n)
+    own, following = (_segments(shingles, order, b).view(np.int64) for b in (band, band + 1))
     return n, high, low, own, following, _sketch(shingles)
 
 
-def _segments(shingles: np.ndarray, places: np.ndarray, length: int, band: int) -> np.ndarray:
+def _segments(shingles: np.ndarray, order: np.ndarray, band: int) -> np.ndarray:
     """Fingerprints of the sketch segments by which a text is looked up in a size band.
 
+    ``order`` says as which new shingle of the text each one comes (from 0), so
+    repeated passages take no part in how far apart shingles are.
+
     A segment's fingerprint is the XOR of its shingles' hashes: equal when the
     same shingles have flipped its bits.  Short texts are cut several times.
     """
@@ -204,9 +209,9 @@ def _segments(shingles: np.ndarray, places: np.ndarray, length: int, band: int)
     starts = np.flatnonzero(np.concatenate(([True], where[1:] != where[:-1])))
     prints = np.bitwise_xor.reduceat(mix(shingles[source]), starts)
     prints = mix(prints + where[starts] * _GOLDEN + np.uint64(band))
-    if length >= SPREAD_FROM:
-        at = places[source]
-        prints = prints[np.maximum.reduceat(at, starts) - np.minimum.reduceat(at, starts) >= SPREAD * length]
+    if len(shingles) >= SPREAD_FROM:
+        at = order[source]
+        prints = prints[np.maximum.reduceat(at, starts) - np.minimum.reduceat(at, starts) >= SPREAD * len(shingles)]
     return prints
 
 

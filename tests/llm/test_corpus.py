@@ -48,6 +48,7 @@ def test_near_duplicates_equal_brute_force(spark):
             for _ in range(copy * max(1, len(words) // 120)):
                 changed[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
             texts.append((family * 10 + copy, " ".join(changed)))
+            texts.append((1000 + family * 10 + copy, " ".join(changed[:60] * 20)))  # the same passage over and over
     parent = {i: i for i, _ in texts if i is not None}
 
     def root(i):
