@@ -17,6 +17,7 @@ about one comparison for each member instead of one for each pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,9 @@ SPREAD_FROM = 32
 #: Bytes of sketches that one task compares with each other at a time.
 CHUNK_BYTES = 32 << 20
 
+#: Candidate pairs that a task gathers before it hands them on.
+PAIR_ROWS = 1 << 16
+
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SEGMENTS, dtype=np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _PROFILE = ("doc_id long, n_shingles long, set_high long, set_low long, segments array<long>, "
@@ -57,8 +61,11 @@ def near_duplicates(
     row per input row: ``doc_id, n_shingles, component_id``, the smallest id that
     links reach.  A null, empty or blank text has no shingles and is linked with
     nothing.  Rows that repeat an id are one vertex with all their links.  A row
-    without an id has a null component.  An empty table gives no rows.
+    without an id has a null component.  An empty table gives no rows.  Sketches and
+    size bands are laid out for ``SIMILARITY_PERCENT``; a lower similarity is refused.
     """
+    if similarity_percent < SIMILARITY_PERCENT:
+        raise ValueError(f"similarity_percent must be at least {SIMILARITY_PERCENT}")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     profiles = stored(
         texts.mapInArrow(lambda batches: _profiles(batches, similarity_percent, width), _PROFILE), "profiles")
@@ -137,7 +144,7 @@ def _unlinked_candidates(
     asking = (rows.where("component <> largest")
               .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).withColumn("asks", F.lit(True)))
     return (everyone.select(columns).union(asking.select(columns))
-            .repartition("segment", "chunk").sortWithinPartitions("segment", "chunk")
+            .repartition("segment", "chunk").sortWithinPartitions("segment", "chunk", "asks")
             .mapInArrow(lambda batches: _compare_sketches(batches, similarity_percent), "a long, b long")
             .distinct())
 
@@ -222,49 +229,67 @@ def _sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((flips & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
-def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
-    """A sketch brought down to ``size`` words; folding keeps the parity of every bit."""
-    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
+def _folded(sketches: np.ndarray, size: int) -> np.ndarray:
+    """Sketches brought down to ``size`` numbers each; folding keeps the parity of every bit."""
+    if sketches.shape[1] == size:
+        return sketches
+    return np.bitwise_xor.reduce(sketches.reshape(len(sketches), -1, size), axis=1)
 
 
 def _compare_sketches(batches: Iterator[pa.RecordBatch], similarity_percent: int) -> Iterator[pa.RecordBatch]:
-    """In each run of equal (segment, chunk): pairs of different components that sketches allow."""
-    for group in _runs(batches, ("segment", "chunk")):
-        asks = group.column("asks").to_numpy(zero_copy_only=False)
-        ids, components, sizes = (group.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles"))
-        sketches = [np.frombuffer(s, np.uint64) for s in group.column("sketch").to_pylist()]
-        others = np.flatnonzero(~asks)
-        lengths = np.array([len(s) for s in sketches])
-        found = []
-        size = lengths.min()
-        table = np.stack([_folded(sketches[i], size) for i in others]) if len(others) else None
-        for i in np.flatnonzero(asks) if len(others) else ():
-            distance = np.bitwise_count(table ^ _folded(sketches[i], size)).sum(axis=1, dtype=np.int64)
-            # |A ^ B| <= (|A| + |B|) * (1 - J) / (1 + J) for a similarity of J and more
-            allowed = (sizes[others] + sizes[i]) * (100 - similarity_percent)
-            near = others[(distance * (100 + similarity_percent) <= allowed) & (components[others] != components[i])]
-            found += [(max(ids[i], ids[j]), min(ids[i], ids[j])) for j in near]
-        if found:
-            yield _pairs(found)
-
-
-def _runs(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
-    """Tables of the rows between two changes of the key columns in sorted batches."""
-    held: list[pa.RecordBatch] = []
-    last = None
+    """Pairs of different components in one (segment, chunk) that sketches allow.
+
+    Rows come sorted, a chunk's own texts before those that ask for partners among
+    them.  Only the chunk's texts are held; those that ask pass by.
+    """
+    key, held, chunk = None, [], None
     for batch in batches:
-        values = list(zip(*(batch.column(k).to_pylist() for k in keys)))
-        start = 0
-        for i, value in enumerate(values):
-            if value != last:
-                if i > start:
-                    held.append(batch.slice(start, i - start))
-                if held:
-                    yield pa.Table.from_batches(held)
-                held, start, last = [], i, value
-        held.append(batch.slice(start))
-    if held:
-        yield pa.Table.from_batches(held)
+        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("segment", "chunk", "asks")]
+        changes = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        for first, last in pairwise([0, *changes.tolist(), batch.num_rows]):
+            if first == last:
+                continue
+            segment, number, asks = (c[first] for c in columns)
+            if (segment, number) != key:
+                key, held, chunk = (segment, number), [], None
+            rows = batch.slice(first, last - first)
+            if not asks:
+                held.append(rows)
+            elif held:
+                chunk = chunk or _sketch_table(pa.Table.from_batches(held))
+                yield from _partners(rows, chunk, similarity_percent)
+
+
+def _sketch_table(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Ids, components, set sizes and, folded to the length of the shortest, sketches of some texts."""
+    sketches = [np.frombuffer(s, np.uint64) for s in rows.column("sketch").to_pylist()]
+    size = min(map(len, sketches))
+    return (*(rows.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles")),
+            np.stack([_folded(s[None], size)[0] for s in sketches]))
+
+
+def _partners(
+    rows: pa.RecordBatch, chunk: tuple[np.ndarray, ...], similarity_percent: int,
+) -> Iterator[pa.RecordBatch]:
+    """For each of ``rows``, the chunk's texts of other components that may be similar to it."""
+    ids, components, sizes, sketches = chunk
+    asking = _sketch_table(rows)
+    width = min(sketches.shape[1], asking[3].shape[1])
+    sketches = _folded(sketches, width)
+    found: list[np.ndarray] = []
+    n = 0
+    for doc_id, component, size, sketch in zip(*asking[:3], _folded(asking[3], width)):
+        distance = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
+        # |A ^ B| <= (|A| + |B|) * (1 - J) / (1 + J) for a similarity of J and more
+        allowed = (sizes + size) * (100 - similarity_percent)
+        near = ids[(distance * (100 + similarity_percent) <= allowed) & (components != component)]
+        found.append(np.stack([np.maximum(near, doc_id), np.minimum(near, doc_id)]))
+        n += len(near)
+        if n >= PAIR_ROWS:
+            yield pa.RecordBatch.from_arrays(list(np.hstack(found)), ["a", "b"])
+            found, n = [], 0
+    if n:
+        yield pa.RecordBatch.from_arrays(list(np.hstack(found)), ["a", "b"])
 
 
 def _compare_texts(
