@@ -52,15 +52,19 @@ def priority_order() -> list[Column]:
     return [F.col("roi_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last()]
 
 
-def action_list(scores: DataFrame, training: DataFrame) -> DataFrame:
-    """Attach each scored customer's newest features and pick a risk driver and action."""
-    features = latest_per_key(
-        training.select("customer_id", "snapshot_date", "usage_drop_pct", "failed_invoices_90d",
-                        "avg_resolution_hours_30d"),
-        ["customer_id"],
-        ["snapshot_date"],
-    ).drop("snapshot_date")
-    joined = scores.join(features, "customer_id", "left")
+def action_list(scores: DataFrame, training: DataFrame, as_known_then: bool = False) -> DataFrame:
+    """Attach each scored customer's features and pick a risk driver and action.
+
+    The features are the customer's newest, or with ``as_known_then`` those of the
+    score's own snapshot date.
+    """
+    features = training.select(
+        "customer_id", "snapshot_date", "usage_drop_pct", "failed_invoices_90d", "avg_resolution_hours_30d")
+    if as_known_then:
+        joined = scores.join(features, ["snapshot_date", "customer_id"], "left")
+    else:
+        newest = latest_per_key(features, ["customer_id"], ["snapshot_date"]).drop("snapshot_date")
+        joined = scores.join(newest, "customer_id", "left")
     conditions = [
         F.col("failed_invoices_90d") >= 2,
         F.col("avg_resolution_hours_30d") > 48,
@@ -144,6 +148,31 @@ def shortlist(priced: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     )
 
 
+def backtest_outreach(
+    scores: DataFrame, training: DataFrame, outcomes: DataFrame, capacity: int = DEFAULT_CAPACITY,
+) -> DataFrame:
+    """How well each snapshot's outreach would have met the customers who then canceled.
+
+    ``training`` has the features known at every snapshot date, and ``outcomes`` the
+    label ``churned_30d`` (0 or 1) of each scored customer; copies count once.
+    Returns one row per snapshot; a share of nothing is NULL.
+    """
+    key = ["snapshot_date", "customer_id"]
+    canceled = F.col("churned_30d") == 1
+    labels = outcomes.select(*key, "churned_30d").dropDuplicates(key)
+    everyone = labels.groupBy("snapshot_date").agg(
+        F.count("*").alias("scored_customers"), F.count_if(canceled).alias("canceled_customers"))
+    selected = shortlist(price_actions(action_list(scores, training, as_known_then=True)), capacity)
+    reached = selected.join(labels, key, "left").groupBy("snapshot_date").agg(
+        F.count("*").alias("selected_customers"), F.count_if(canceled).alias("canceled_selected"),
+        F.sum("expected_mrr_saved").alias("total_expected_mrr_saved"), F.sum("action_cost").alias("total_action_cost"))
+    return everyone.join(reached, "snapshot_date").select(
+        "snapshot_date", "scored_customers", "selected_customers", "canceled_customers", "canceled_selected",
+        F.try_divide("canceled_selected", "selected_customers").alias("precision"),
+        F.try_divide("canceled_selected", "canceled_customers").alias("recall"),
+        "total_expected_mrr_saved", "total_action_cost")
+
+
 def scenario_grid(
     decisions: DataFrame,
     capacities: Iterable[int] = DEFAULT_CAPACITIES,

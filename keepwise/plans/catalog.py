@@ -447,6 +447,14 @@ def publish_challenger_scores(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
     return jobs.publish_challenger_scores(jobs.store_training(_inputs(spark, root, as_of), wh), wh)[1]
 
 
+def backtest_outreach(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every scored snapshot's outreach with the features known then, against who really canceled."""
+    inp = _inputs(spark, root)
+    dates = [row.snapshot_date for row in inp.predictions.select("snapshot_date").distinct().collect()]
+    known = features.health_features(inp.clean, inp.events, inp.invoices, inp.tickets, dates or [inp.as_of])
+    return retention.backtest_outreach(inp.scores, features.training_set(known), inp.predictions)
+
+
 def score_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far each snapshot's score distribution has moved from the one before."""
     return monitoring.score_drift(_inputs(spark, root).scores)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from keepwise.operators import monitoring, quality, reports, retention, scoring
 from keepwise.operators.ordering import global_row_number, latest_per_key
+from keepwise.plans import catalog
+from tests.conftest import data_dir
 
 SNAP = dt.date(2024, 3, 31)
 SCORE_DDL = "snapshot_date date, customer_id string, predicted_prob double, monthly_mrr double, mrr_at_risk double"
@@ -230,3 +232,20 @@ def test_score_drift_worked_example(spark):
     assert [r.previous_date.day for r in out] == [1, 8]
     assert out[0].max_gap == pytest.approx(0.25) and out[0].mean_shift == pytest.approx(0.025)
     assert out[1].max_gap is None and out[1].mean_shift is None
+
+
+def test_backtest_of_the_newest_snapshot_agrees_with_its_decisions(spark):
+    folder = data_dir("sf0.001")
+    newest = catalog.backtest_outreach(spark, folder).orderBy(F.desc("snapshot_date")).first()
+    chosen = catalog.rank_interventions(spark, folder).where(
+        (F.col("snapshot_date") == newest.snapshot_date) & F.col("selected_for_intervention"))
+    expected = chosen.agg(F.count("*"), F.sum("expected_mrr_saved"), F.sum("action_cost")).first()
+    assert (newest.selected_customers, newest.total_expected_mrr_saved, newest.total_action_cost) == pytest.approx(tuple(expected))
+
+
+def test_backtest_without_cancellations_has_no_recall(spark):
+    scored = spark.sql("select date'2024-05-05' snapshot_date, 'a' customer_id, 0.5d predicted_prob, 10d monthly_mrr, 5d mrr_at_risk")
+    training = spark.sql("select date'2024-05-12' snapshot_date, 'a' customer_id, -0.9d usage_drop_pct, 3L failed_invoices_90d, 0d avg_resolution_hours_30d")
+    out = retention.backtest_outreach(scored, training, scored.withColumn("churned_30d", F.lit(0))).first()
+    # features of a later snapshot are not known yet, so the general action's cost applies
+    assert (out.precision, out.recall, out.total_action_cost) == (0.0, None, 2.0)
