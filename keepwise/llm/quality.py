@@ -1,9 +1,14 @@
 """Quality rules: counts with fixed limits, and distance from the language as the corpus writes it.
 
 Running text uses characters and common words in proportions that hardly vary
-within a language.  Each language's proportions are summed over the whole corpus,
-and documents far from those of their language are tables, lists of symbols,
-shouting, repetition or word salad rather than text.
+within a language.  Each language's proportions are summed over the documents that
+read as running text, and documents far from those of their language are tables,
+lists of symbols, shouting, repetition or word salad rather than text.
+
+What reads as running text does not depend on the other documents' characters:
+these must come near WRITING.  Among those, documents whose share of common words is far
+from the language's median do not count, and a long document counts no more than one of
+LONGEST words.  So neither tables nor one huge text move a language's proportions.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepwise.llm.shingles import WIDTH, word_hashes, word_runs
@@ -27,6 +32,17 @@ MAX_REPEATED_PERCENT = 20
 MAX_CHARACTER_DISTANCE, CHARACTER_ALLOWANCE = 0.12, 1.4
 MAX_WORD_DISTANCE, WORD_ALLOWANCE = 0.12, 2.4
 
+#: Characters other than white space in running text of any language, in hundredths: letters without
+#: capitals, capitals, digits, symbols and punctuation; and how far a text that shows its language's
+#: proportions may be from them.
+WRITING = (93, 3, 1, 0, 3)
+MAX_WRITING_DISTANCE = 0.2
+
+#: A language's proportions come from texts whose common words are at most so many hundredths of all
+#: words away from the median text's, and no text counts as more than LONGEST words.
+COMMON_WORDS_RANGE = 15
+LONGEST = 1000
+
 #: Common words of English, German, French and Spanish.
 COMMON_WORDS = (
     "a an and are as at be by for from in is it of on that the this to was with "
@@ -61,7 +77,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     per input row: ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, character_distance`` and ``word_distance``.
     A null text has no words and fails.  A language seen for the first time, or a
-    null one, is its own reference like any other.  An empty table gives no rows.
+    null one, is its own reference like any other; where none of its documents reads
+    as running text, ``character_distance`` is that from WRITING and ``word_distance``
+    is null.  An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
     measured = stored(texts.mapInArrow(
@@ -86,21 +104,41 @@ def judge_measures(measured: DataFrame) -> DataFrame:
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = measured.withColumn("base_failed", base_failed)
-    places = [("characters", i) for i in range(_INNER)] + [("common", i) for i in range(len(_common_hashes) + 1)]
-    sums = [F.sum(F.col(name)[i]).alias(f"{name}_{i}") for name, i in places]
-    references = judged.where("not base_failed").groupBy("lang").agg(
-        F.sum("n_chars").alias("all_chars"), F.sum("n_words").alias("all_words"), *sums).select(
-        F.col("lang").alias("language"), "all_chars", "all_words",
-        *[F.array(*[F.col(f"{n}_{i}") for n, i in places if n == name]).alias(f"usual_{name}") for name in ("characters", "common")])
+    characters = F.col("characters")
+    judged = judged.withColumns({
+        "written": F.array(characters[_LOWER] + characters[_OTHER], *[characters[i] for i in (_UPPER, _DIGIT, _SYMBOL, _POINT)]),
+        "writing": F.array(*[F.lit(share) for share in WRITING]), "all_writing": F.lit(sum(WRITING))})
+    judged = judged.withColumn("writing_distance", jensen_shannon("written", "word_chars", "writing", "all_writing"))
+    references = _usual_proportions(judged.where(~F.col("base_failed") & (F.col("writing_distance") <= MAX_WRITING_DISTANCE)))
     compared = judged.join(references, F.col("lang").eqNullSafe(F.col("language")), "left")
     compared = compared.withColumns({
-        "character_distance": jensen_shannon("characters", "n_chars", "usual_characters", "all_chars"),
+        "character_distance": F.coalesce(
+            jensen_shannon("characters", "n_chars", "usual_characters", "all_chars"), "writing_distance"),
         "word_distance": jensen_shannon("common", "n_words", "usual_common", "all_words")})
     by_chance = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))
     strange = (F.col("character_distance") > MAX_CHARACTER_DISTANCE + CHARACTER_ALLOWANCE * by_chance) | (
         F.col("word_distance") > MAX_WORD_DISTANCE + WORD_ALLOWANCE * by_chance)
     return compared.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).drop(
-        "language", "all_chars", "all_words", "usual_characters", "usual_common")
+        "language", "all_chars", "all_words", "usual_characters", "usual_common", "written", "writing", "all_writing",
+        "writing_distance")
+
+
+def _usual_proportions(texts: DataFrame) -> DataFrame:
+    """Each language's characters and common words, summed over the texts with a usual share of common words."""
+    places = [("characters", i) for i in range(_INNER)] + [("common", i) for i in range(len(_common_hashes) + 1)]
+    counts = {"all_chars": F.col("n_chars"), "all_words": F.col("n_words")} | {f"{n}_{i}": F.col(n)[i] for n, i in places}
+    # whole numbers, so that the sums do not depend on the order of rows
+    weighted = [F.sum(F.floor(count * 1_000_000 / F.greatest("n_words", F.lit(LONGEST)))).alias(name) for name, count in counts.items()]
+    percent = F.round(100 - 100 * F.col("common")[len(_common_hashes)] / F.col("n_words")).cast("int")
+    by_percent = texts.groupBy("lang", percent.alias("percent")).agg(F.count("*").alias("texts"), *weighted)
+    language = Window.partitionBy("lang")  # at most 101 rows each
+    ranked = by_percent.withColumns({
+        "up_to_here": F.sum("texts").over(language.orderBy("percent")), "all_texts": F.sum("texts").over(language)})
+    median = F.min(F.when(2 * F.col("up_to_here") >= F.col("all_texts"), F.col("percent"))).over(language)
+    usual = ranked.withColumn("median", median).where(F.abs(F.col("percent") - F.col("median")) <= COMMON_WORDS_RANGE)
+    return usual.groupBy("lang").agg(*[F.sum(name).alias(name) for name in counts]).select(
+        F.col("lang").alias("language"), "all_chars", "all_words",
+        *[F.array(*[F.col(f"{n}_{i}") for n, i in places if n == name]).alias(f"usual_{name}") for name in ("characters", "common")])
 
 
 def jensen_shannon(one: str, one_total: str, other: str, other_total: str) -> Column:

@@ -183,6 +183,29 @@ def test_quality_counts_and_verdicts(spark):
     assert judge_documents(documents(spark, [])).count() == 0
 
 
+def test_verdicts_do_not_follow_tables_or_lone_documents(spark):
+    rng = random.Random(7)
+    common = "the of and to in is that it for was".split()
+
+    def prose(n):
+        return " ".join(rng.choice(common) if rng.random() < 0.4 else "".join(rng.choices("abcdefghilmnoprstu", k=6)) for _ in range(n)) + "."
+
+    def table(n):
+        return " ".join(str(rng.randrange(10**6)) for _ in range(n))
+
+    def salad(n):
+        return " ".join("".join(rng.choices("abcdefghilmnoprstu", k=6)) for _ in range(n))
+
+    rows = [(i, prose(400), "en") for i in range(40)] + [(100 + i, table(400), "en") for i in range(20)]
+    rows += [(200, table(60_000), "en")]  # more characters than all prose
+    rows += [(300 + i, prose(400), "de") for i in range(4)] + [(400 + i, table(400), "de") for i in range(12)]
+    rows += [(500, table(400), "fr"), (501, prose(400), "es"), (502, prose(400), None)]
+    rows += [(600 + i, prose(400), "it") for i in range(20)] + [(700 + i, salad(400), "it") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in judge_documents(docs).where("kept").collect()}
+    assert kept == {*range(40), *range(300, 304), 501, 502, *range(600, 620)}
+
+
 def test_license_scan_finds_phrases_and_whole_templates(spark):
     texts = [(1, "Released UNDER the MIT-License. under the mit license"), (2, "licensed under the GNU General Public License, version 3"),
              (3, "the general public under a version"), (4, None), (5, "cc by\nnc")]
