@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 #: Elements that never hold article text.
 DROPPED_TAGS = frozenset(
-    "nav footer aside form script style noscript template iframe object svg canvas button select textarea input head "
+    "nav footer aside script style noscript template iframe object svg canvas button select textarea input head "
     "dialog menu audio video map".split())
 
-#: Words in a class, id or role that mark an element as something else than the article.
+#: Classes, ids and roles that mark an element as something else than the article, alone, joined with
+#: each other or with PLACE_WORDS: "sidebar" and "site-footer" do, "has-sidebar" and "entry-header" do not.
 DROPPED_NAMES = frozenset(
     "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promoted promotion banner cookie cookies "
     "consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login paywall comment "
@@ -29,18 +30,32 @@ DROPPED_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer header masthead toolbar widget widgets "
     "complementary contentinfo search skip copyright".split())
 
+PLACE_WORDS = frozenset(
+    "area bar block bottom box button buttons container form global icons inner left link links list main outer posts primary "
+    "right secondary section site slot thread top unit wrap wrapper".split())
+
+#: Those of DROPPED_NAMES that often have more text than the article, so that much text does not make them its wrapper.
+WORDY_NAMES = frozenset(
+    "cookie cookies consent gdpr comment comments disqus reply replies respond discussion related recommended recommendations "
+    "copyright".split())
+
+#: Text from so many characters on counts as a paragraph in any element.
+PARAGRAPH = 80
+
 #: Elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 "
     "h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
 
 CONTAINER_TAGS = frozenset("html body main article section div td header".split())
+INLINE_TAGS = frozenset("a abbr b cite code em font i label mark q s small span strong sub sup time u".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = frozenset("script style textarea title noscript iframe".split())
 
 _tag = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 _names = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _class = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_marking_words = DROPPED_NAMES | PLACE_WORDS
 _name_words = re.compile(r"[a-z]+").findall
 
 #: Pages of one host are dealt into this many groups when they meet the host's path, so that a large host is no single task.
@@ -49,18 +64,42 @@ HOST_PARTS = 64
 Block = tuple[str, str]
 
 
+class Dropped:
+    """An element that is left out unless it turns out to hold the article."""
+
+    def __init__(self, wordy: bool):
+        self.wordy, self.has_main, self.articles, self.paragraphs = wordy, False, 0, 0
+
+    def holds_article(self, articles: int, paragraphs: int) -> bool:
+        """Whether the article is in it, given the page's articles and characters in paragraphs.
+
+        All ``article`` elements may also be teasers beside the text, so they need a quarter of it.
+        """
+        if self.has_main or self.wordy:
+            return self.has_main
+        return self.paragraphs * (4 if articles and self.articles == articles else 2) > paragraphs
+
+
 def page_blocks(html: str) -> list[Block]:
     """The page's text blocks outside dropped elements, each with the path of its container."""
-    blocks: list[Block] = []
+    blocks: list[tuple[str, str, tuple[Dropped, ...]]] = []
     parts: list[str] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, dropped
-    path, dropped, at = "", False, 0
+    stack: list[tuple[str, str, bool, tuple[Dropped, ...]]] = []  # tag, path, dropped for certain, dropped elements around
+    outside = ("", False, ())
+    path, dropped, around = outside
+    at, articles, paragraphs, block_tag = 0, 0, 0, ""
 
     def end_block() -> None:
+        nonlocal paragraphs
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        if text:
-            blocks.append((path, text))
+        if not text:
+            return
+        blocks.append((path, text, around))
+        if (block_tag == "p" or len(text) >= PARAGRAPH) and not any(element.wordy for element in around):
+            paragraphs += len(text)
+            for element in around:
+                element.paragraphs += len(text)
 
     while at < len(html):
         found = _tag.search(html, at)
@@ -74,43 +113,69 @@ def page_blocks(html: str) -> list[Block]:
             continue
         if tag in BLOCK_TAGS and not dropped:
             end_block()
+            block_tag = "" if closing else tag
         elif tag in ("br", "td", "th") and not dropped:
             parts.append(" ")
         if tag in VOID_TAGS:
             continue
         if tag in BLOCK_TAGS and stack and stack[-1][0] == "p" and (tag != "p" or not closing):
             stack.pop()  # a paragraph ends where the next block begins
-            _, path, dropped = stack[-1] if stack else ("", "", False)
+            path, dropped, around = stack[-1][1:] if stack else outside
         if closing:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
+                if not dropped and around != (stack[depth - 1][3] if depth else ()):
+                    end_block()
                 del stack[depth:]
-                _, path, dropped = stack[-1] if stack else ("", "", False)
+                path, dropped, around = stack[-1][1:] if stack else outside
             continue
         if tag in RAW_TAGS:
             end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue
         is_container = tag in CONTAINER_TAGS
-        drops = _drops(tag, attributes, path)
-        if is_container or drops or tag in DROPPED_TAGS:
-            path_here = f"{path}/{_step(tag, attributes)}" if is_container and not dropped else path
-            stack.append((tag, path_here, dropped or drops))
-            path, dropped = path_here, dropped or drops
+        if dropped or tag in DROPPED_TAGS:
+            if is_container or tag in DROPPED_TAGS:
+                stack.append((tag, path, True, around))
+                dropped = True
+            continue
+        if tag == "main":
+            for element in around:
+                element.has_main = True
+        elif tag == "article" and not any(element.wordy for element in around):
+            articles += 1
+            for element in around:
+                element.articles += 1
+        element = _dropped_element(tag, attributes, path)
+        if element and tag in INLINE_TAGS:  # part of a sentence, which goes on behind it
+            stack.append((tag, path, True, around))
+            dropped = True
+            continue
+        if is_container or element:
+            if element:
+                end_block()
+                around = (*around, element)
+            path = f"{path}/{_step(tag, attributes)}" if is_container else path
+            stack.append((tag, path, False, around))
     end_block()
-    return blocks
+    return [(path, text) for path, text, around in blocks if all(e.holds_article(articles, paragraphs) for e in around)]
 
 
-def _drops(tag: str, attributes: str, path: str) -> bool:
-    """Whether an element and all in it are no article text."""
-    if tag in DROPPED_TAGS:
-        return True
+def _dropped_element(tag: str, attributes: str, path: str) -> Dropped | None:
+    """The element if its tag or names say that it is no article text."""
+    if tag == "form":
+        return Dropped(False)
     if tag == "header":  # the page's; an article's own holds its headline
-        return "/article" not in path and "/main" not in path
+        return Dropped(False) if "/article" not in path and "/main" not in path else None
     if not attributes or tag in ("html", "body", "main", "article"):
-        return False
+        return None
     names = " ".join(a or b or c for a, b, c in _names.findall(attributes)).lower()
-    return bool(names) and not DROPPED_NAMES.isdisjoint(_name_words(names))
+    marks: set[str] = set()
+    for name in names.split():
+        words = set(_name_words(name))
+        if words <= _marking_words:
+            marks |= words & DROPPED_NAMES
+    return Dropped(not marks.isdisjoint(WORDY_NAMES)) if marks else None
 
 
 def _step(tag: str, attributes: str) -> str:

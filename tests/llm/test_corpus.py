@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keepwise.llm import chat
 from keepwise.llm.exact_duplicates import exact_duplicates
-from keepwise.llm.html_text import extract_pages
+from keepwise.llm.html_text import extract_pages, main_text
 from keepwise.llm.licenses import TemplateIndex, scan_licenses, words_of
 from keepwise.llm.mixing import mix_documents, sample_copies, source_targets
 from keepwise.llm.near_duplicates import near_duplicates
@@ -241,6 +241,21 @@ def test_pages_give_their_article_only(spark):
     assert extract_pages(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="content has-sidebar"', 'div class="no-comments"', 'div id="with-header"', 'div class="sidebar"', "form action='/'", "header"])
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+def test_elements_around_the_article_stay(wrapper, article):
+    html = (f"<body><nav>Menu</nav><{wrapper}><{article}><h1>Head</h1><p>Some text of the article.</p></{article}>"
+            f"<div class='comments-area'><p>{'A long comment. ' * 20}</p></div><div class='ad-slot'>Buy</div></{wrapper.split()[0]}>"
+            "<div class='site-footer'><p>Imprint</p></div></body>")
+    assert main_text(html, None) == "Head\nSome text of the article."
+
+
+def test_sentences_go_on_behind_dropped_words():
+    html = "<article><p>One <span class='ad'>Buy</span>sentence.</p><table><tr><td>a</td><td>b</td></tr></table></article>"
+    assert main_text(html, None) == "One sentence.\na b"
+
+
 def test_word_pattern_agrees_with_licence_words():
     text = "Ünder the_MIT-license²!\x0b7x"
     lowered = "".join(c.lower() if c.isascii() else c for c in text)
