@@ -2,8 +2,8 @@
 
 Pages of one host share a template.  Every page scores its containers by the text
 they hold and votes for one; the host's pages then agree on the path of tags and
-classes under which their articles stand, and each page's text is taken from
-there.  Numbers in classes are left out of paths, as they vary from page to page.
+classes under which their articles stand.  Each page's text is taken from the
+whole article around that path, with its headline, lead and captions.  Numbers in classes are left out of paths, as they vary from page to page.
 """
 
 from __future__ import annotations
@@ -39,6 +39,10 @@ WORDY_NAMES = frozenset(
     "cookie cookies consent gdpr comment comments disqus reply replies respond discussion related recommended recommendations "
     "copyright".split())
 
+#: Those of DROPPED_NAMES, and tags, that stand beside the article in a page's layout rather than in the article.
+LAYOUT_NAMES = frozenset("sidebar nav navbar navigation menu breadcrumb breadcrumbs footer header masthead toolbar complementary contentinfo".split())
+LAYOUT_TAGS = frozenset("nav aside header footer".split())
+
 #: Text from so many characters on counts as a paragraph in any element.
 PARAGRAPH = 80
 
@@ -67,8 +71,9 @@ Block = tuple[str, str]
 class Dropped:
     """An element that is left out unless it turns out to hold the article."""
 
-    def __init__(self, wordy: bool):
-        self.wordy, self.has_main, self.articles, self.paragraphs = wordy, False, 0, 0
+    def __init__(self, wordy: bool, layout: bool):
+        self.wordy, self.layout = wordy, layout
+        self.has_main, self.articles, self.paragraphs = False, 0, 0
 
     def holds_article(self, articles: int, paragraphs: int) -> bool:
         """Whether the article is in it, given the page's articles and characters in paragraphs.
@@ -80,11 +85,15 @@ class Dropped:
         return self.paragraphs * (4 if articles and self.articles == articles else 2) > paragraphs
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The page's text blocks outside dropped elements, each with the path of its container."""
+def page_blocks(html: str) -> tuple[list[Block], set[str]]:
+    """The page's text blocks outside dropped elements, each with the path of its container.
+
+    Also the paths of the containers that such parts of the page's layout as menus and sidebars stand in.
+    """
     blocks: list[tuple[str, str, tuple[Dropped, ...]]] = []
     parts: list[str] = []
     stack: list[tuple[str, str, bool, tuple[Dropped, ...]]] = []  # tag, path, dropped for certain, dropped elements around
+    layout: list[tuple[str, Dropped | None]] = []  # container, element unless dropped for certain
     outside = ("", False, ())
     path, dropped, around = outside
     at, articles, paragraphs, block_tag = 0, 0, 0, ""
@@ -135,6 +144,8 @@ def page_blocks(html: str) -> list[Block]:
             continue
         is_container = tag in CONTAINER_TAGS
         if dropped or tag in DROPPED_TAGS:
+            if tag in LAYOUT_TAGS and not dropped:
+                layout.append((path, None))
             if is_container or tag in DROPPED_TAGS:
                 stack.append((tag, path, True, around))
                 dropped = True
@@ -154,19 +165,22 @@ def page_blocks(html: str) -> list[Block]:
         if is_container or element:
             if element:
                 end_block()
+                if element.layout:
+                    layout.append((path, element))
                 around = (*around, element)
             path = f"{path}/{_step(tag, attributes)}" if is_container else path
             stack.append((tag, path, False, around))
     end_block()
-    return [(path, text) for path, text, around in blocks if all(e.holds_article(articles, paragraphs) for e in around)]
+    return ([(path, text) for path, text, around in blocks if all(e.holds_article(articles, paragraphs) for e in around)],
+            {path for path, element in layout if not element or not element.holds_article(articles, paragraphs)})
 
 
 def _dropped_element(tag: str, attributes: str, path: str) -> Dropped | None:
     """The element if its tag or names say that it is no article text."""
     if tag == "form":
-        return Dropped(False)
+        return Dropped(False, False)
     if tag == "header":  # the page's; an article's own holds its headline
-        return Dropped(False) if "/article" not in path and "/main" not in path else None
+        return Dropped(False, True) if "/article" not in path and "/main" not in path else None
     if not attributes or tag in ("html", "body", "main", "article"):
         return None
     names = " ".join(a or b or c for a, b, c in _names.findall(attributes)).lower()
@@ -175,7 +189,7 @@ def _dropped_element(tag: str, attributes: str, path: str) -> Dropped | None:
         words = set(_name_words(name))
         if words <= _marking_words:
             marks |= words & DROPPED_NAMES
-    return Dropped(not marks.isdisjoint(WORDY_NAMES)) if marks else None
+    return Dropped(not marks.isdisjoint(WORDY_NAMES), not marks.isdisjoint(LAYOUT_NAMES)) if marks else None
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -202,6 +216,28 @@ def container_scores(blocks: list[Block]) -> dict[str, float]:
     return scores
 
 
+def whole_article(container: str, layout: set[str]) -> str:
+    """The path of the article that ``container`` is in.
+
+    That is the enclosing ``article``, else ``main``, else the outermost container
+    below the page's body that has no parts of the page's layout beside the text.
+    """
+    steps = container.split("/")
+    for tag in ("article", "main"):
+        for depth, step in enumerate(steps):
+            if step.partition(".")[0] == tag:
+                return "/".join(steps[:depth + 1])
+    while (outer := container.rpartition("/")[0]) and outer.rpartition("/")[2].partition(".")[0] not in ("html", "body"):
+        if any(_is_in(path, outer) and not _is_in(path, container) for path in layout):
+            break
+        container = outer
+    return container
+
+
+def _is_in(path: str, container: str) -> bool:
+    return f"{path}/".startswith(f"{container}/")
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """The main text of every page.
 
@@ -229,7 +265,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: dict[tuple[str, str], float] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            scores = container_scores(page_blocks(html or ""))
+            scores = container_scores(page_blocks(html or "")[0])
             best = max(scores.values(), default=1.0)
             for path, score in scores.items():
                 votes[host, path] = votes.get((host, path), 0.0) + score / best
@@ -248,11 +284,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def main_text(html: str, container: str | None) -> str:
-    """The text under ``container``, or under the page's own best one when it has none there."""
-    blocks = page_blocks(html)
-    inside = [text for path, text in blocks if container and f"{path}/".startswith(f"{container}/")]
-    if not inside and blocks:
+    """The text of the article around ``container``, or around the page's own best one when it has no text there."""
+    blocks, layout = page_blocks(html)
+    if not container or not any(_is_in(path, container) for path, _ in blocks):
         scores = container_scores(blocks)
-        best = max(scores, key=lambda path: (scores[path], path), default="")
-        inside = [text for path, text in blocks if f"{path}/".startswith(f"{best}/") or not best]
-    return "\n".join(inside)
+        container = max(scores, key=lambda path: (scores[path], path), default="")
+    article = whole_article(container, layout)
+    return "\n".join(text for path, text in blocks if not article or _is_in(path, article))

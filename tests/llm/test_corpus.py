@@ -256,6 +256,15 @@ def test_sentences_go_on_behind_dropped_words():
     assert main_text(html, None) == "One sentence.\na b"
 
 
+@pytest.mark.parametrize("article", ["article", "main", "div class='post'"])
+def test_headline_and_captions_beside_the_body_stay(article):
+    body = "".join(f"<p>{'Words of the body. ' * 20}</p>" for _ in range(5))
+    html = (f"<html><body><div class='page'><nav>Menu</nav><{article}><h1>Head</h1><div class='lead'>Lead</div><div class='body'>{body}</div>"
+            f"<div class='caption'>Caption</div><div class='comments'>Nice!</div></{article.split()[0]}><div>Imprint</div></div></body></html>")
+    lines = main_text(html, None).split("\n")
+    assert lines[:2] == ["Head", "Lead"] and len(lines) == 8 and lines[-1] == "Caption"
+
+
 def test_word_pattern_agrees_with_licence_words():
     text = "Ünder the_MIT-license²!\x0b7x"
     lowered = "".join(c.lower() if c.isascii() else c for c in text)
