@@ -2,16 +2,18 @@
 
 Templates are found by an exact set-similarity join.  The words of all templates
 are ordered by how many documents of the corpus have them, rarest first.  A text
-block that holds enough of a template's words must hold one of its rarest few, so
-only blocks with such a word are looked at; those that are too short, or whose
-first match comes too late to leave enough words, are ruled out, and the rest are
-compared in full.
+that holds enough of a template's words must hold one of its rarest few, so only
+texts with such a word are looked at; those that are too short, or whose first
+match comes too late to leave enough words, are ruled out.  In the rest, the words
+must stand close together: every run of words little longer than the template is
+compared, across line ends, as notices are usually wrapped.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from math import ceil
 
 import pyarrow as pa
@@ -41,9 +43,12 @@ TEMPLATES = {
     "cc0": "dedicated to the public domain under CC0",
 }
 
-#: Share of a template's words that a block must hold.
+#: Share of a template's words that a run of words must hold.
 CONTAINMENT = 0.95
 
+#: Length of such a run, in lengths of the template: room for comment marks and for "the terms of".
+RUN_LENGTH = 1.5
+
 _not_word = bytes(32 if b < 128 and not chr(b).isalnum() else b for b in range(256))
 
 
@@ -53,10 +58,11 @@ def words_of(text: str) -> list[bytes]:
 
 
 class TemplateIndex:
-    """Templates by their rarest words, for looking up blocks that contain them."""
+    """Templates by their rarest words, for looking up texts that contain them."""
 
     def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], containment: float):
         self.sets = {label: frozenset(words_of(text)) for label, text in templates.items()}
+        self.run_lengths = {label: int(RUN_LENGTH * len(words_of(text))) for label, text in templates.items()}
         self.needed = {label: ceil(containment * len(words)) for label, words in self.sets.items()}
         self.prefixes: dict[bytes, list[tuple[str, int]]] = {}
         for label, words in self.sets.items():
@@ -66,10 +72,7 @@ class TemplateIndex:
         self.rare = frozenset(self.prefixes)
 
     def matches(self, block: set[bytes]) -> dict[str, float]:
-        """Templates that the block contains, with the share of their words found.
-
-        A template whose words all belong to another one that matches is not named.
-        """
+        """Templates of which the block holds enough words, with the share of their words found."""
         first: dict[str, int] = {}
         for word in self.rare & block:
             for label, place in self.prefixes[word]:
@@ -79,7 +82,43 @@ class TemplateIndex:
             words, needed = self.sets[label], self.needed[label]
             if len(block) >= needed and len(words) - place >= needed and (shared := len(words & block)) >= needed:
                 found[label] = shared / len(words)
-        return {a: share for a, share in found.items() if not any(self.sets[a] < self.sets[b] for b in found)}
+        return found
+
+    def find(self, words: list[bytes]) -> dict[str, float]:
+        """Templates that a run of the words contains, with the largest share of their words found.
+
+        A place counts for no template whose words all belong to another one found there.
+        """
+        if self.rare.isdisjoint(words):
+            return {}
+        runs = {label: found for label in self.matches(set(words)) if (found := self._runs(label, words))}
+        shares = {}
+        for label, found in runs.items():
+            larger = [runs[other] for other in runs if self.sets[label] < self.sets[other]]
+            if larger:
+                taken = bytearray(len(words))
+                for start, end, _ in chain.from_iterable(larger):
+                    taken[start:end] = b"\1" * (end - start)
+                found = [run for run in found if taken.find(0, run[0], run[1]) >= 0]
+            if found:
+                shares[label] = max(count for _, _, count in found) / len(self.sets[label])
+        return shares
+
+    def _runs(self, label: str, words: list[bytes]) -> list[tuple[int, int, int]]:
+        """Start, end and number of template words of the runs that hold enough of them."""
+        template, needed, length = self.sets[label], self.needed[label], self.run_lengths[label]
+        runs = []
+        last: dict[bytes, int] = {}  # where each template word stood last, the earliest first
+        for at, word in enumerate(words):
+            if word not in template:
+                continue
+            last.pop(word, None)
+            last[word] = at
+            while last[first := next(iter(last))] <= at - length:
+                del last[first]
+            if len(last) >= needed:
+                runs.append((last[first], at + 1, len(last)))
+        return runs
 
 
 def scan_licenses(
@@ -88,8 +127,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Name the licences that each document's text declares.
 
-    Reads ``doc_id`` and ``text``; other columns are ignored.  A text block is a
-    line.  Returns one row per input row: ``doc_id, n_words, n_base`` (places of
+    Reads ``doc_id`` and ``text``; other columns are ignored.  Line ends count as
+    spaces.  Returns one row per input row: ``doc_id, n_words, n_base`` (places of
     phrases), ``first_word`` and ``last_word`` (the smallest and largest word number,
     from 0, at which a phrase starts; else null), ``base_labels`` (of phrases),
     ``labels`` (of phrases and templates) and ``score``: 1 with a phrase, else the
@@ -136,10 +175,6 @@ def _scan_text(text: str, phrases: dict[bytes, str], index: TemplateIndex) -> tu
             starts.append(joined.count(b" ", 0, at))
             base.add(label)
             at = joined.find(phrase, at + 1)
-    found: dict[str, float] = {}
-    if not index.rare.isdisjoint(words):
-        for line in text.split("\n"):
-            for label, share in index.matches(set(words_of(line))).items():
-                found[label] = max(share, found.get(label, 0.0))
+    found = index.find(words)
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
             ",".join(sorted(base | found.keys())), 1.0 if base else max(found.values(), default=0.0))

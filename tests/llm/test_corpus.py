@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from itertools import combinations
+from textwrap import wrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from keepwise.llm import chat
 from keepwise.llm.exact_duplicates import exact_duplicates
 from keepwise.llm.html_text import extract_pages, main_text
-from keepwise.llm.licenses import TemplateIndex, scan_licenses, words_of
+from keepwise.llm.licenses import CONTAINMENT, TEMPLATES, TemplateIndex, scan_licenses, words_of
 from keepwise.llm.mixing import mix_documents, sample_copies, source_targets
 from keepwise.llm.near_duplicates import near_duplicates
 from keepwise.llm.packing import pack_documents
@@ -215,6 +216,22 @@ def test_license_scan_finds_phrases_and_whole_templates(spark):
     assert (found[3].labels, found[3].score, found[4].n_words, found[5].base_labels) == ("", 0.0, 0, "cc-by-nc")
 
 
+@pytest.mark.parametrize("label", TEMPLATES)
+@pytest.mark.parametrize("width", [30, 75])
+def test_wrapped_notices_are_found_and_scattered_words_are_not(label, width):
+    index = TemplateIndex(TEMPLATES, {}, CONTAINMENT)
+    notice = "\n".join(f" * {line}" for line in wrap(f"Copyright 2020. {TEMPLATES[label]}. All else is reserved.", width))
+    assert index.find(words_of(notice)) == {label: 1.0}
+    assert index.find(words_of(" and so on it went ".join(TEMPLATES[label].split()))) == {}
+
+
+def test_a_notice_beside_a_longer_one_is_found_too():
+    index = TemplateIndex(TEMPLATES, {}, CONTAINMENT)
+    lesser, general = TEMPLATES["lgpl-3"], "licensed under the terms of the\nGNU General Public License, version 3"
+    assert set(index.find(words_of(f"{lesser}. {'Other words. ' * 10}"))) == {"lgpl-3"}
+    assert set(index.find(words_of(f"{lesser}. {'Other words. ' * 10} {general}"))) == {"lgpl-3", "gpl-3"}
+
+
 def test_template_filters_lose_no_match():
     rng = random.Random(6)
     vocabulary = [f"w{i}" for i in range(14)]
