@@ -9,8 +9,10 @@ they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepwise.operators import (
+    activity,
     evaluations,
     features,
     histories,
@@ -22,8 +24,10 @@ from keepwise.operators import (
     retention,
     scoring,
     staging,
+    table_history,
+    timelines,
 )
-from keepwise.plans import jobs
+from keepwise.plans import jobs, usage_loads
 from keepwise.plans.context import (
     DEFAULT_AS_OF,
     DEFAULT_BACKFILL_DATES,
@@ -33,6 +37,7 @@ from keepwise.plans.context import (
 )
 from keepwise.sources.tables import RAW_SCHEMAS
 from keepwise.sources.warehouse import Warehouse, run_workspace
+from keepwise.streaming import sessions as session_stream
 from keepwise.streaming import usage as usage_stream
 
 
@@ -460,6 +465,45 @@ def score_drift(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.score_drift(_inputs(spark, root).scores)
 
 
+def score_before_event(spark: SparkSession, root: str) -> DataFrame:
+    """Every invoice and support ticket with the customer's newest score from before its date."""
+    inp = _inputs(spark, root)
+    return timelines.score_before_event(inp.invoices, inp.tickets, inp.scores)
+
+
+def overlapping_tickets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Pairs of a customer's support tickets that were open at the same time."""
+    return timelines.overlapping_tickets(_inputs(spark, root).tickets, as_of)
+
+
+def active_customers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Active customers per day, week and month by plan tier, from a stored summary of each day."""
+    inp = _inputs(spark, root, as_of)
+    summary = activity.daily_activity(inp.daily_usage, inp.customers)
+    return activity.active_customers(_warehouse(spark, "active_customers").publish(summary, "mart", "daily_activity"))
+
+
+def usage_decline_start(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers whose usage has fallen, with the day on which the fall began."""
+    return activity.usage_decline_start(_inputs(spark, root, as_of).daily_usage, as_of)
+
+
+def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly customer snapshots as one history of validity intervals; the newest snapshot is added to the stored rest."""
+    inp, wh = _inputs(spark, root), _warehouse(spark, "snapshot_history")
+    snapshots = inp.predictions.select("snapshot_date", "customer_id", "monthly_mrr", F.col("churned_30d").alias("canceled"))
+    jobs.publish_snapshot_history(snapshots.where(F.col("snapshot_date") < inp.newest_date), wh)
+    return jobs.publish_snapshot_history(snapshots, wh)
+
+
+def table_difference(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What changes in the daily usage table when repeated events count once."""
+    events, wh = _inputs(spark, root).events, _warehouse(spark, "table_difference")
+    published = wh.publish(marts.usage_daily(events, as_of), "mart", "usage_days")
+    rebuilt = wh.publish(marts.usage_daily(events.distinct(), as_of), "staging", "usage_days")
+    return table_history.table_difference(published, rebuilt)
+
+
 def retention_curve(spark: SparkSession, root: str) -> DataFrame:
     """Share of customers kept by tenure, per plan tier."""
     return staging.retention_curve(_inputs(spark, root).clean)
@@ -484,6 +528,11 @@ def ingest_usage_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS["usage_events"]).parquet(table)
 
 
+def incremental_usage_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load the usage messages publish date by publish date into the daily usage table; returns the load journal."""
+    return usage_loads.load_usage_messages(_inputs(spark, root).raw("usage_messages"), _warehouse(spark, "incremental_usage_refresh"))
+
+
 def stream_usage_daily(spark: SparkSession, root: str) -> DataFrame:
     """Fold the whole message stream into daily counts once and return the current table."""
     work = run_workspace(spark, "stream_usage_daily")
@@ -492,6 +541,14 @@ def stream_usage_daily(spark: SparkSession, root: str) -> DataFrame:
     return usage_stream.compact_stream_usage_daily(spark, changes, f"{work}/mart/usage_daily_stream")
 
 
+def stream_usage_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Follow the whole message stream once and return its usage sessions."""
+    work = run_workspace(spark, "stream_usage_sessions")
+    tables, ckpt = f"{work}/mart/usage_sessions_stream", f"{work}/checkpoints/usage_sessions_stream"
+    session_stream.stream_usage_sessions(usage_stream.read_message_stream(spark, root), tables, ckpt).awaitTermination()
+    return session_stream.read_usage_sessions(spark, tables)
+
+
 def baseline_scores(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fit the baseline on the training set and score every training row (the daily scoring step)."""
     inp = jobs.store_training(_inputs(spark, root, as_of), _warehouse(spark, "baseline_scores"))

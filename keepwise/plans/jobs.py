@@ -26,6 +26,7 @@ from keepwise.operators import (
     retention,
     scoring,
     staging,
+    table_history,
 )
 from keepwise.plans.context import (
     DEFAULT_BACKFILL_DATES,
@@ -93,6 +94,26 @@ def health_backfill(inputs: RetentionInputs, wh: Warehouse, dates: Iterable = DE
     return _snapshot_rows(out, ds).select(*features.HEALTH_COLUMNS)
 
 
+def publish_snapshot_history(snapshots: DataFrame, wh: Warehouse) -> DataFrame:
+    """Bring the stored history up to date with ``snapshots``, and return it.
+
+    The first run folds all of them.  Later ones add each later snapshot, one after the other, and rewrite
+    only the intervals that ended on the newest date; all others are stored by the date on which they ended.
+    """
+    name = ("mart", "snapshot_history")
+    if not wh.exists(*name):
+        wh.publish(table_history.snapshot_history(snapshots), *name, partition_by="valid_to")
+        return wh.read(*name).select(*table_history.HISTORY_COLUMNS)
+    newest = wh.read(*name).agg(F.max("valid_to")).first()[0]
+    later = snapshots.where(F.col("snapshot_date") > F.lit(newest)) if newest else snapshots
+    for day in sorted(row.snapshot_date for row in later.select("snapshot_date").distinct().collect()):
+        ending = wh.read(*name).where(F.col("valid_to") == F.lit(newest)).select(*table_history.HISTORY_COLUMNS)
+        extended = table_history.extend_history(ending, snapshots.where(F.col("snapshot_date") == F.lit(day)))
+        wh.publish(extended, *name, partition_by="valid_to", values=[newest] if newest else [])
+        newest = day
+    return wh.read(*name).select(*table_history.HISTORY_COLUMNS)
+
+
 def staged_tables(inputs: RetentionInputs) -> dict[str, DataFrame]:
     return {
         "clean_subscribers": inputs.clean,

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("raw", "staging", "mart", "ml", "monitoring")
@@ -56,17 +56,24 @@ def publish_table(
 
     With ``partition_by`` only the partitions present in ``df`` and those of
     ``values`` are replaced, so re-running a snapshot job for one date leaves other
-    dates untouched, and a date of ``values`` without rows ends up empty.
+    dates untouched, and a date of ``values`` without rows ends up empty.  Stored rows
+    go only when the new ones are complete: a write that fails changes nothing.
     """
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
     path = os.path.join(root, layer, name)
     if partition_by:
-        # An empty file for each date clears its old rows and gives readers the schema.
+        values = list(values)
+        kind = df.schema[partition_by].dataType
+        rows = Observation()
+        counted = df.observe(rows, F.count("*").alias("all"), *[
+            F.count_if(F.col(partition_by) == F.lit(value).cast(kind)).alias(str(value)) for value in values])
+        counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+        # An empty file for each date without new rows clears its old ones and gives readers the schema.
         empty = df.sparkSession.createDataFrame([], df.drop(partition_by).schema)
         for value in values:
-            empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition_by}={value}"))
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+            if not rows.get[str(value)]:
+                empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition_by}={value}"))
     else:
         df.write.mode("overwrite").parquet(path)
     return path

@@ -17,6 +17,7 @@ repeats messages.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,21 +32,22 @@ EVENT_COLUMNS = ("event_id", "customer_id", "event_ts", "event_type")
 _EVENT = "struct<event_id string, customer_id string, event_ts string, event_type string>"
 
 
-def decode_usage_messages(messages: DataFrame) -> DataFrame:
+def decode_usage_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decode message values into usage events; works on batch and streaming frames.
 
     A value counts when it is exactly one JSON object.  Fields keep their text as
     sent (a JSON number becomes its decimal text); a missing or NULL field, or a
-    time in any other form, is NULL; unknown fields are dropped.
+    time in any other form, is NULL; unknown fields are dropped.  Columns of ``keep``
+    follow those of the event.
     """
     # Text after the object spoils the enclosing object; a second or a broken one shows in the array.
     alone = F.from_json(F.concat(F.lit('{"v":'), "value", F.lit("}")), f"v {_EVENT}, broken string",
                         {"columnNameOfCorruptRecord": "broken"})
     listed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<{_EVENT}>")
-    event = messages.select(alone.alias("alone"), listed.alias("listed")).where(
-        "alone.broken is null and alone.v is not null and size(listed) = 1 and listed[0] is not null").select("alone.v.*")
+    event = messages.select(*keep, alone.alias("alone"), listed.alias("listed")).where(
+        "alone.broken is null and alone.v is not null and size(listed) = 1 and listed[0] is not null").select("alone.v.*", *keep)
     return event.select(
-        "event_id", "customer_id", utc_timestamp_from_text(F.col("event_ts")).alias("event_ts"), "event_type")
+        "event_id", "customer_id", utc_timestamp_from_text(F.col("event_ts")).alias("event_ts"), "event_type", *keep)
 
 
 def read_message_stream(spark: SparkSession, folder: str, name: str = "usage_messages",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keepwise.operators import retention, staging
 from keepwise.operators.ordering import sequence_ids
-from keepwise.sources import append_model_metrics, load_landing_csv, publish_table, read_table
+from keepwise.sources import Warehouse, append_model_metrics, load_landing_csv, publish_table, read_table
 
 
 def test_landing_csv_round_trip(spark, workdir):
@@ -127,3 +127,23 @@ def test_report_filters(spark):
     detail = reports.scenario_detail(grid, capacities=[100]).collect()
     assert {r.scenario_id for r in detail} == {"cap_100_thr_06", "cap_100_thr_07"}
     assert all(r.selected_customers == 2 for r in detail)
+
+
+def test_failed_write_leaves_stored_dates_and_an_empty_one_clears_its_date(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    schema = "snapshot_date date, n int"
+    days = [dt.date(2024, 6, d) for d in (1, 2, 3)]
+
+    def stored():
+        return {(r.snapshot_date, r.n) for r in wh.read("mart", "days").collect()}
+
+    wh.publish(spark.createDataFrame([(d, 1) for d in days], schema), "mart", "days", "snapshot_date", days)
+    broken = spark.createDataFrame([(d, 2) for d in days], schema).withColumn(
+        "n", F.when(F.col("snapshot_date") == days[2], F.raise_error(F.lit("lost")).cast("int")).otherwise(F.col("n")))
+    with pytest.raises(Exception, match="lost"):
+        wh.publish(broken, "mart", "days", "snapshot_date", days)
+    assert stored() == {(d, 1) for d in days}
+    wh.publish(spark.createDataFrame([(days[1], 3)], schema), "mart", "days", "snapshot_date", days[:2])
+    assert stored() == {(days[1], 3), (days[2], 1)}
+    wh.publish(spark.createDataFrame([], schema), "mart", "none", "snapshot_date", ["2024-06-01"])
+    assert wh.read("mart", "none").count() == 0 and set(wh.read("mart", "none").columns) == {"n", "snapshot_date"}
