@@ -189,7 +189,8 @@ def train_challenger(
 ) -> tuple[PipelineModel, DataFrame]:
     """Search candidate models on the four features, maximising validation ROC AUC.
 
-    Rows are split by customer id; every candidate is fitted on the train rows
+    Rows are split by customer id; missing features are filled with means of the train rows,
+    and every candidate is fitted on these rows
     (boosted trees also watch the validation rows to stop early), the best
     validation AUC wins and its test AUC is reported.  Once ``budget_seconds`` are
     spent no further candidate is begun; those left out are on the leaderboard
@@ -197,7 +198,8 @@ def train_challenger(
     """
     data = split_dataset(_model_input(training), fractions).withColumn("label", F.col(LABEL).cast("double"))
     data = data.withColumn("is_validation", F.col("split") == "validation")
-    fit_rows = data.where(F.col("split") != "test")
+    prepare = Pipeline(stages=_feature_stages()).fit(data.where("split = 'train'"))
+    prepared = prepare.transform(data)
     board = []
     best = None
     began = time.monotonic()
@@ -206,9 +208,8 @@ def train_challenger(
             board.append((name, None, None))
             continue
         uses_validation = estimator.hasParam("validationIndicatorCol") and estimator.isSet("validationIndicatorCol")
-        model = Pipeline(stages=[*_feature_stages(), estimator]).fit(
-            fit_rows if uses_validation else fit_rows.where(F.col("split") == "train")
-        )
+        fitted = estimator.fit(prepared.where("split <> 'test'" if uses_validation else "split = 'train'"))
+        model = PipelineModel([*prepare.stages, fitted])
         scored = cancel_probability(model, data.drop("features"))
         aucs = {
             split: evaluate_classifier(scored.where(F.col("split") == split), label="label").first()["roc_auc"]

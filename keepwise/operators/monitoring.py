@@ -180,7 +180,8 @@ def score_drift(scores: DataFrame) -> DataFrame:
 
     ``max_gap`` is the largest difference between the shares of scores up to any
     value, ``mean_shift`` the difference of the means; both are NULL when either
-    snapshot has no score.  Only distinct scores are put in order, not customers.
+    snapshot has no score.  Distinct scores are put in order over many tasks, and shares are
+    summed as whole numbers: each score weighs as much as the other snapshot has rows.
     """
     days = scores.groupBy("snapshot_date").agg(F.count("predicted_prob").alias("n"), F.avg("predicted_prob").alias("mean"))
     by_day = Window.orderBy("snapshot_date")
@@ -189,13 +190,14 @@ def score_drift(scores: DataFrame) -> DataFrame:
         F.lag("n").over(by_day).alias("previous_n"), F.lag("mean").over(by_day).alias("previous_mean"),
     ).where("previous_date is not null")
     counts = scores.where("predicted_prob is not null").groupBy("snapshot_date", "predicted_prob").count()
-    steps = pairs.join(counts, "snapshot_date").select("snapshot_date", "predicted_prob", (F.col("count") / F.col("n")).alias("step"))
+    steps = pairs.join(counts, "snapshot_date").select(
+        "snapshot_date", "predicted_prob", (F.col("count") * F.col("previous_n")).alias("step"))
     earlier = pairs.join(counts.withColumnRenamed("snapshot_date", "previous_date"), "previous_date").select(
-        "snapshot_date", "predicted_prob", (-F.col("count") / F.col("previous_n")).alias("step"))
+        "snapshot_date", "predicted_prob", (-F.col("count") * F.col("n")).alias("step"))
     moves = steps.union(earlier).groupBy("snapshot_date", "predicted_prob").agg(F.sum("step").alias("step"))
-    running = F.sum("step").over(Window.partitionBy("snapshot_date").orderBy("predicted_prob"))
-    gaps = moves.withColumn("gap", F.abs(running)).groupBy("snapshot_date").agg(F.max("gap").alias("gap"))
+    running = global_row_number(moves, [F.col("predicted_prob")], ["snapshot_date"], weight=F.col("step"), out="gap")
+    gaps = running.groupBy("snapshot_date").agg(F.max(F.abs("gap")).alias("gap"))
     both = (F.col("n") > 0) & (F.col("previous_n") > 0)
     return pairs.join(gaps, "snapshot_date", "left").select(
-        "snapshot_date", "previous_date", F.when(both, F.col("gap")).alias("max_gap"),
+        "snapshot_date", "previous_date", F.when(both, F.col("gap") / (F.col("n") * F.col("previous_n"))).alias("max_gap"),
         (F.col("mean") - F.col("previous_mean")).alias("mean_shift"))

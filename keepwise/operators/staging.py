@@ -146,7 +146,7 @@ def judge_subscribers(landing: DataFrame) -> DataFrame:
     })
     bad = F.col("tenure_months").isNull() | F.col("monthly_mrr").isNull() | number("SeniorCitizen", whole, "long").isNull()
     reason = F.when(F.col("customer_id").isNull(), "missing_id").when(bad, "bad_number")
-    best_first = Window.partitionBy("customer_id", "reason").orderBy(F.desc("tenure_months"), F.desc("monthly_mrr"))
-    ranked = read.withColumn("reason", reason).withColumn("place", F.row_number().over(best_first))
-    return ranked.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("place") > 1), "superseded").otherwise(
-        F.col("reason"))).drop("place")
+    judged = read.withColumn("reason", reason)
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("tenure_months"), F.desc("monthly_mrr"))
+    ranked = judged.where("reason is null").withColumn("reason", F.when(F.row_number().over(best_first) > 1, "superseded"))
+    return ranked.union(judged.where("reason is not null"))

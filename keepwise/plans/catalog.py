@@ -314,6 +314,7 @@ def marginal_gain_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 #: Published fact tables that ``explore`` offers, and where the inputs have them.
 FACTS = {
     "scores": "scores", "decisions": "decisions", "scenarios": "scenarios", "marginal_gain": "gains", "metrics_log": "metrics_log",
+    "champion": "champion", "top_decile": "top_decile", "score_distribution": "score_distribution",
 }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepwise.functions import as_date
-from keepwise.operators import features, histories, marts, retention, scoring, staging
+from keepwise.operators import features, histories, marts, monitoring, retention, scoring, staging
 from keepwise.sources.tables import raw_path, read_raw
 
 # The latest complete day of the activity feeds; the default snapshot date.
@@ -173,6 +173,18 @@ class RetentionInputs:
         """The what-if grid reads priced actions directly: it ranks within each cell itself."""
         return retention.scenario_grid(self.priced)
 
+    @cached_property
+    def champion(self) -> DataFrame:
+        return monitoring.pick_champion(self.metrics_log, DEFAULT_SELECTION_TS)
+
+    @cached_property
+    def top_decile(self) -> DataFrame:
+        return monitoring.top_decile_quality(self.scores_as_of, self.training, self.as_of)
+
+    @cached_property
+    def score_distribution(self) -> DataFrame:
+        return monitoring.score_distribution(self.scores_as_of, self.as_of)
+
     @cached_property
     def gains(self) -> DataFrame:
         return retention.capacity_marginal_gain(self.scenarios)

@@ -213,10 +213,15 @@ def publish_staged(inputs: RetentionInputs, wh: Warehouse) -> dict[str, DataFram
     """Publish every staged table once and return the published copies.
 
     Snapshot tables replace only ``as_of``'s partition and are read back for
-    that date.  Later steps read these copies, so the feature lineage runs once.
+    that date.  Daily usage comes first and the health rows are stored whole, so that the
+    tables made from them, and all later steps, do not read the events again.
     """
-    built = staged_tables(inputs)
     published: dict[str, DataFrame] = {}
+    usage = wh.publish(inputs.daily_usage, *STAGED_LAYOUT["usage_daily"][:2])
+    health = features.health_features(inputs.clean, None, inputs.invoices, inputs.tickets, [inputs.as_of], daily_usage=usage)
+    inputs.adopt(daily_usage=usage, health_wide=wh.publish(health, "staging", "health_rows"))
+    built = staged_tables(inputs)
+    published["usage_daily"] = built.pop("usage_daily")
     for name, df in built.items():
         layer, table, by_date = STAGED_LAYOUT[name]
         out = wh.publish(df, layer, table, partition_by="snapshot_date" if by_date else None,
@@ -281,17 +286,28 @@ def publish_baseline_scores(inputs: RetentionInputs, wh: Warehouse) -> DataFrame
     return _snapshot_rows(scores, [inputs.as_of])
 
 
+def keep_earlier_scores(inputs: RetentionInputs, wh: Warehouse) -> None:
+    """Add the batch predictions of earlier snapshots that the score table does not have yet."""
+    earlier = inputs.scores.where(F.col("snapshot_date") < F.lit(inputs.as_of))
+    if wh.exists("ml", "customer_scores"):
+        earlier = earlier.join(wh.read("ml", "customer_scores").select("snapshot_date").distinct(), "snapshot_date", "left_anti")
+    wh.publish(earlier.select(*scoring.SCORE_COLUMNS), "ml", "customer_scores", partition_by="snapshot_date")
+
+
 def daily_refresh(inputs: RetentionInputs, wh: Warehouse, run_ts=DEFAULT_SELECTION_TS) -> DataFrame:
     """Daily batch: stage and publish marts and features, gate on quality, train and
     score the baseline, then write monitoring and retention tables.
 
     A failed gate raises ``QualityGateError`` before training; every test result is
     written first.  Each step reads the tables the previous step published.  The
-    logged metrics are those on customers that the measured model never saw.
+    logged metrics are those on customers that the measured model never saw, and
+    the score table keeps the snapshots before ``as_of``.
     Returns the day's outreach decisions.
     """
     _gate(inputs, wh, publish_staged(inputs, wh))
     scores = publish_baseline_scores(inputs, wh)
+    if not inputs.derived_histories:
+        keep_earlier_scores(inputs, wh)
     evaluate_baseline_holdout(inputs, wh, run_ts)
     daily_model_monitoring(inputs, wh, scores=scores, log=wh.read_metrics_log(), run_ts=run_ts)
     return publish_retention(inputs, wh, scores, run_ts).select(*retention.DECISION_COLUMNS)

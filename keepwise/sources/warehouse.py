@@ -13,8 +13,9 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("raw", "staging", "mart", "ml", "monitoring")
 
@@ -27,15 +28,17 @@ METRICS_LOG_SCHEMA = (
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    A session without that setting checkpoints under its warehouse folder
-    (``spark.sql.warehouse.dir``), which every executor can reach as well.
+    A local session without that setting checkpoints under its warehouse folder
+    (``spark.sql.warehouse.dir``); on a cluster it is an error to leave it out.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints")
+    named = sc.getConf().get("spark.checkpoint.dir", None)
+    if not named and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    sc.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -63,22 +66,28 @@ def publish_table(
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
     path = os.path.join(root, layer, name)
     if partition_by:
-        values = list(values)
-        kind = df.schema[partition_by].dataType
-        rows = Observation()
-        counted = df.observe(rows, F.count("*").alias("all"), *[
-            F.count_if(F.col(partition_by) == F.lit(value).cast(kind)).alias(str(value)) for value in values])
-        counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+        schema = df.drop(partition_by).schema
+        folders = [os.path.join(path, f"{partition_by}={value}") for value in values]
+        before = [_data_files(df.sparkSession, folder, schema) for folder in folders]
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
         # An empty file for each date without new rows clears its old ones and gives readers the schema.
-        empty = df.sparkSession.createDataFrame([], df.drop(partition_by).schema)
-        for value in values:
-            if not rows.get[str(value)]:
-                empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition_by}={value}"))
+        empty = df.sparkSession.createDataFrame([], schema)
+        for folder, files in zip(folders, before):
+            if _data_files(df.sparkSession, folder, schema) == files:
+                empty.write.mode("overwrite").parquet(folder)
     else:
         df.write.mode("overwrite").parquet(path)
     return path
 
 
+def _data_files(spark: SparkSession, folder: str, schema: StructType) -> set[str]:
+    """Names of a folder's data files, which differ from one write to the next; none when it does not exist."""
+    try:
+        return set(spark.read.schema(schema).parquet(folder).inputFiles())
+    except AnalysisException:
+        return set()
+
+
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, layer, name))
 

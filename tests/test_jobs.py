@@ -31,14 +31,29 @@ def test_daily_refresh_publishes_every_layer_and_reruns(spark, workdir):
     wh = Warehouse(spark, workdir)
     decisions = jobs.daily_refresh(accepted(spark), wh)
     n = decisions.count()
-    assert n == wh.read("ml", "customer_scores").count() == wh.read("ml", "training_rows").count() > 0
+    scores = wh.read("ml", "customer_scores")
+    today = F.col("snapshot_date") == F.lit(dt.date(2024, 6, 30))
+    assert n == scores.where(today).count() == wh.read("ml", "training_rows").count() > 0
+    before = catalog.normalize_predictions(spark, data_dir("sf0.001")).where(~today)
+    assert sorted(map(str, scores.where(~today).select(*before.columns).collect())) == sorted(map(str, before.collect()))
     assert decisions.where("selected_for_intervention").count() == min(200, n)
     assert wh.read("monitoring", "quality_results").count() == 5
     logged = wh.read_metrics_log().where(F.col("run_ts") == F.lit(RUN_TS)).collect()
     champion = wh.read("monitoring", "champion").first()
     assert len(logged) == 1 and champion.baseline_auc == logged[0].auc
+    all_scores = scores.count()
     jobs.daily_refresh(accepted(spark), wh)
-    assert wh.read("mart", "outreach_decisions").count() == n
+    assert wh.read("mart", "outreach_decisions").count() == n and wh.read("ml", "customer_scores").count() == all_scores
+
+
+def test_refreshes_read_the_events_once(spark, workdir):
+    inputs = accepted(spark)
+    staged = jobs.publish_staged(inputs, Warehouse(spark, workdir))
+    read = {path.rsplit("/", 1)[1] for table in (*staged.values(), inputs.health, inputs.training, inputs.daily_usage) for path in table.inputFiles()}
+    assert "usage_events.parquet" not in read
+    expected = catalog.health_snapshot(spark, data_dir("sf0.001"))
+    stored = {r.customer_id: r for r in inputs.health.select(*expected.columns).collect()}
+    assert all(stored[r.customer_id].usage_drop_pct == r.usage_drop_pct for r in expected.collect() if r.customer_id in stored)
 
 
 def test_weekly_retrain_champion_is_the_better_on_unseen_customers(spark, workdir):

@@ -225,6 +225,13 @@ def test_shortlists_of_several_snapshots_and_large_cohorts_are_whole(spark):
     assert groups.count() == 1400
 
 
+@pytest.mark.parametrize("fact", sorted(catalog.FACTS))
+def test_explore_offers_every_published_table(spark, fact):
+    measures = list(reports.EXPLORE_MEASURES[fact])
+    found = catalog.explore(spark, data_dir("sf0.001"), fact=fact, dimensions=(), measures=measures, sort=()).collect()
+    assert len(found) == 1 and found[0][measures[0]] is not None
+
+
 def test_score_drift_worked_example(spark):
     rows = [(dt.date(2024, 1, 1), p) for p in (0.1, 0.1, 0.2, 0.9)] + [(dt.date(2024, 1, 8), p) for p in (0.1, 0.2, 0.2, 0.9, None)]
     rows.append((dt.date(2024, 1, 15), None))
