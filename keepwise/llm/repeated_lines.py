@@ -55,6 +55,6 @@ def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
 
 
 def _line_hash(line: Column, min_key_chars: int) -> Column:
-    """128 bits that stand for a line's key; null for keys that are too short to count."""
+    """Two independent 64-bit hashes that stand for a line's key; null for keys that are too short to count."""
     key = line_key(line)
-    return F.when(F.char_length(key) >= min_key_chars, F.struct(F.xxhash64(key).alias("a"), F.xxhash64(key, F.lit(1)).alias("b")))
+    return F.when(F.char_length(key) >= min_key_chars, F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b")))
