@@ -81,10 +81,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     as running text, ``character_distance`` is that from WRITING and ``word_distance``
     is null.  An empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
-    measured = stored(texts.mapInArrow(
-        _measure, f"doc_id long, lang string, n_words long, {_COUNTS}, characters array<long>, common array<long>"), "measures")
-    return judge_measures(measured).select(
+    return _judged(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "character_distance", "word_distance")
 
@@ -92,11 +89,26 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, with their own columns.
 
-    Rows without an id, and rows that repeat an id of a rejected text, go with it.
+    Each row is judged by itself, whether its id is missing, repeated or its own.
     """
-    good = (judge_documents(docs).groupBy("doc_id").agg(F.bool_and("kept").alias("kept"))
-            .where("kept").select(F.col("doc_id").alias("kept_id")))
-    return docs.join(good, docs["doc_id"] == good["kept_id"], "left_semi")
+    good = _judged(docs).where("kept").select(
+        F.col("doc_id").alias("kept_id"), F.col("lang").alias("kept_lang"), F.col("text_key").alias("kept_text"))
+    same = [docs["doc_id"].cast("long").eqNullSafe(good["kept_id"]), docs["lang"].cast("string").eqNullSafe(good["kept_lang"]),
+            _text_key(docs["text"]) == good["kept_text"]]
+    return docs.join(good, same, "left_semi")
+
+
+def _text_key(text: Column) -> Column:
+    """Tells the texts of rows apart that have one id or none."""
+    return F.xxhash64(text)
+
+
+def _judged(docs: DataFrame) -> DataFrame:
+    """The verdicts of ``judge_documents`` with ``lang`` and ``text_key``, which together with the id decide them."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), _text_key(F.col("text")).alias("text_key"), "text")
+    measured = stored(texts.mapInArrow(
+        _measure, f"doc_id long, lang string, text_key long, n_words long, {_COUNTS}, characters array<long>, common array<long>"), "measures")
+    return judge_measures(measured)
 
 
 def judge_measures(measured: DataFrame) -> DataFrame:
@@ -157,10 +169,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [_measure_text(text or "") for text in batch.column("text").to_pylist()]
         columns = list(zip(*rows)) if rows else [()] * 8
         kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] * 2
-        names = ["doc_id", "lang", "n_words", "n_chars", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        names = ["doc_id", "lang", "text_key", "n_words", "n_chars", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                  "characters", "common"]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("lang"), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
+            [*(batch.column(c) for c in names[:3]), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
 
 def _measure_text(text: str) -> tuple:
