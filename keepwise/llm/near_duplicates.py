@@ -31,7 +31,8 @@ from keepwise.llm.storage import stored
 SIMILARITY_PERCENT = 75
 
 #: Segments compared per size band, and the shingles that a segment holds on average.  Two texts
-#: at the threshold agree in a quarter of their segments; that none of 64 agrees has odds of 1e-8.
+#: at the threshold agree in a quarter of their segments; that none of 64 agrees has odds of 1e-8 for most
+#: sizes, and of 4e-6 for the worst, some 35 shingles.
 SEGMENTS = 64
 SEGMENT_SHINGLES = 4
 
@@ -40,6 +41,9 @@ SEGMENT_SHINGLES = 4
 SPREAD = 0.25
 SPREAD_FROM = 32
 
+#: Rows that share their id with others, or have none, are numbered from here on.
+UNNAMED = 1 << 62
+
 #: Bytes of sketches that one task compares with each other at a time.
 CHUNK_BYTES = 32 << 20
 
@@ -95,13 +99,29 @@ def near_duplicates(
 def keep_one_of_similar(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` without near duplicates, with their own columns.
 
-    Of each group the smallest id stays.  Rows without an id stay, as they are
-    linked with nothing.
+    Of each group the smallest id stays.  Rows that share their id with others or have
+    none come after all others, and copies among them count once.
     """
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("repeated_id")), "ids")
+    if not repeated.isEmpty():
+        return _one_of_unnamed(docs, repeated, **options)
     found = near_duplicates(docs, **options).where("doc_id <> component_id").select(F.col("doc_id").alias("similar_id"))
     return docs.join(found, docs["doc_id"] == found["similar_id"], "left_anti")
 
 
+def _one_of_unnamed(docs: DataFrame, repeated: DataFrame, **options) -> DataFrame:
+    """The same for tables where an id does not tell a row: such rows get a number from their id and text."""
+    number = F.lit(UNNAMED) + F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2)
+    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(
+        repeated, F.col("doc_id").eqNullSafe(F.col("repeated_id")), "left")
+    unnamed = F.col("doc_id").isNull() | F.col("repeated_id").isNotNull()
+    rows = rows.select("doc", F.when(unnamed, number).otherwise(F.col("doc_id")).alias("row"), "text")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), **options).where("doc_id <> component_id")
+    kept = rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti")
+    once = kept.where(F.col("row") >= UNNAMED).dropDuplicates(["row"])
+    return kept.where(F.col("row") < UNNAMED).union(once).select("doc.*")
+
+
 def _shared_segments(profiles: DataFrame, members: DataFrame) -> DataFrame:
     """Rows ``segment, doc_id`` of the segments that at least two different sets have in common.
 
