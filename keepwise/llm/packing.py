@@ -53,7 +53,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, sequence_tokens: int =
     pieces = stored(texts.mapInArrow(lambda b: _cut(b, tokenizer.value, sequence_tokens), _PIECE), "pieces")
 
     regions = max(1, -(-pieces.count() // REGION_PIECES))
-    dealt = pieces.withColumn("region", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(regions)))
+    dealt = pieces.withColumn("region", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(regions)))
     islands = dealt.withColumn("island", F.explode(F.sequence(F.lit(1), F.lit(ISLANDS))))
     packed = f"{_PIECE}, region long, island int, sequence int"
     evolved = islands.groupBy("region", "island").applyInPandas(lambda rows: _evolve_island(rows, sequence_tokens), packed)
