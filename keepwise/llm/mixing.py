@@ -75,10 +75,13 @@ def sample_copies(
     sources = by_size.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size"))
     targets = source_targets(sources, weights=weights, share=share, most_copies=most_copies).withColumnRenamed("source", "s")
 
-    same_source = F.col("source").eqNullSafe(F.col("s"))
-    placed = (rows.join(size_starts, same_source & (F.col("size") == F.col("n"))).drop("s", "n")
-              .join(part_starts, same_source & (F.col("size") == F.col("n")) & (F.col("part") == F.col("p"))).drop("s", "n", "p")
-              .join(targets, same_source).drop("s"))
+    # The counts are joined first, so documents are dealt out once, by source, size and part.
+    one, other, third = part_starts.alias("one"), size_starts.alias("other"), targets.alias("third")
+    starts = (one.join(other, F.col("one.s").eqNullSafe(F.col("other.s")) & (F.col("one.n") == F.col("other.n")))
+              .join(third, F.col("one.s").eqNullSafe(F.col("third.s")))
+              .select("one.*", "other.size_start", "third.source_size", "third.target"))
+    placed = rows.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("n")) & (F.col("part") == F.col("p"))).drop(
+        "s", "n", "p")
     rank = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy(tie, "doc_id"))
     each = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
