@@ -41,6 +41,27 @@ TEMPLATES = {
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "cc-by-sa": "licensed under Creative Commons Attribution ShareAlike",
     "cc0": "dedicated to the public domain under CC0",
+    "gpl-2-or-later": (
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    "gpl-3-or-later": (
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    "lgpl-2.1-or-later": (
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    "lgpl-3-or-later": (
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    "agpl-3-or-later": (
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies"),
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "cc0-1": "has waived all copyright and related or neighboring rights to this work",
+    "cc-by-4": "licensed under a Creative Commons Attribution 4.0 International License",
+    "cc-by-sa-4": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nd-4": "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-nc-4": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nc-sa-4": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "cc-by-nc-nd-4": "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
 }
 
 #: Share of a template's words that a run of words must hold.
@@ -168,13 +189,14 @@ def _scan(batches: Iterator[pa.RecordBatch], phrases: dict[str, str], index: Tem
 def _scan_text(text: str, phrases: dict[bytes, str], index: TemplateIndex) -> tuple:
     words = words_of(text)
     joined = b" " + b" ".join(words) + b" "
-    starts, base = [], set()
+    places, base = [], set()
     for phrase, label in phrases.items():
         at = joined.find(phrase)
         while at >= 0:
-            starts.append(joined.count(b" ", 0, at))
+            places.append(at)
             base.add(label)
             at = joined.find(phrase, at + 1)
+    first, last = (joined.count(b" ", 0, at) if places else None for at in (min(places, default=0), max(places, default=0)))
     found = index.find(words)
-    return (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
+    return (len(words), len(places), first, last, ",".join(sorted(base)),
             ",".join(sorted(base | found.keys())), 1.0 if base else max(found.values(), default=0.0))
