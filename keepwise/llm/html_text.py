@@ -9,6 +9,7 @@ whole article around that path, with its headline, lead and captions.  Numbers i
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -46,6 +47,9 @@ LAYOUT_TAGS = frozenset("nav aside header footer".split())
 #: Text from so many characters on counts as a paragraph in any element.
 PARAGRAPH = 80
 
+#: Containers nested deeper than this have the path of the one around them.
+MOST_NESTED = 512
+
 #: Elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 "
@@ -56,7 +60,9 @@ INLINE_TAGS = frozenset("a abbr b cite code em font i label mark q s small span
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = frozenset("script style textarea title noscript iframe".split())
 
-_tag = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+# A quote begins a value only behind "=".  A tag whose quotes do not end before the page does matches without them.
+_tag = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)(?:((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)|([^>]*))>""", re.DOTALL)
+_tag_without_quotes = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)()>", re.DOTALL)
 _names = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _class = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _marking_words = DROPPED_NAMES | PLACE_WORDS
@@ -94,10 +100,15 @@ def page_blocks(html: str) -> tuple[list[Block], set[str]]:
     parts: list[str] = []
     stack: list[tuple[str, str, bool, tuple[Dropped, ...]]] = []  # tag, path, dropped for certain, dropped elements around
     layout: list[tuple[str, Dropped | None]] = []  # container, element unless dropped for certain
+    opened: Counter[str] = Counter()  # tags in the stack
     outside = ("", False, ())
     path, dropped, around = outside
     at, articles, paragraphs, block_tag = 0, 0, 0, ""
 
+    def push(*element) -> None:
+        stack.append(element)
+        opened[element[0]] += 1
+
     def end_block() -> None:
         nonlocal paragraphs
         text = " ".join(unescape("".join(parts)).split())
@@ -110,14 +121,17 @@ def page_blocks(html: str) -> tuple[list[Block], set[str]]:
             for element in around:
                 element.paragraphs += len(text)
 
+    next_tag, last = _tag, html.rfind(">") + 1
     while at < len(html):
-        found = _tag.search(html, at)
+        found = next_tag.search(html, at, last)
         if not dropped:
-            parts.append(html[at:found.start() if found else len(html)])
+            parts.append(html[at:found.start()] if found else html[at:].partition("<!--")[0])
         if not found:
             break
         at = found.end()
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
+        if tag and attributes is None:  # no closing quote is left
+            next_tag, attributes = _tag_without_quotes, found[4]
         if not tag:
             continue
         if tag in BLOCK_TAGS and not dropped:
@@ -128,13 +142,14 @@ def page_blocks(html: str) -> tuple[list[Block], set[str]]:
         if tag in VOID_TAGS:
             continue
         if tag in BLOCK_TAGS and stack and stack[-1][0] == "p" and (tag != "p" or not closing):
-            stack.pop()  # a paragraph ends where the next block begins
+            opened[stack.pop()[0]] -= 1  # a paragraph ends where the next block begins
             path, dropped, around = stack[-1][1:] if stack else outside
         if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
+            if opened[tag]:
+                depth = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag)
                 if not dropped and around != (stack[depth - 1][3] if depth else ()):
                     end_block()
+                opened.subtract(element[0] for element in stack[depth:])
                 del stack[depth:]
                 path, dropped, around = stack[-1][1:] if stack else outside
             continue
@@ -147,7 +162,7 @@ def page_blocks(html: str) -> tuple[list[Block], set[str]]:
             if tag in LAYOUT_TAGS and not dropped:
                 layout.append((path, None))
             if is_container or tag in DROPPED_TAGS:
-                stack.append((tag, path, True, around))
+                push(tag, path, True, around)
                 dropped = True
             continue
         if tag == "main":
@@ -159,7 +174,7 @@ def page_blocks(html: str) -> tuple[list[Block], set[str]]:
                 element.articles += 1
         element = _dropped_element(tag, attributes, path)
         if element and tag in INLINE_TAGS:  # part of a sentence, which goes on behind it
-            stack.append((tag, path, True, around))
+            push(tag, path, True, around)
             dropped = True
             continue
         if is_container or element:
@@ -168,8 +183,8 @@ def page_blocks(html: str) -> tuple[list[Block], set[str]]:
                 if element.layout:
                     layout.append((path, element))
                 around = (*around, element)
-            path = f"{path}/{_step(tag, attributes)}" if is_container else path
-            stack.append((tag, path, False, around))
+            path = f"{path}/{_step(tag, attributes)}" if is_container and len(stack) < MOST_NESTED else path
+            push(tag, path, False, around)
     end_block()
     return ([(path, text) for path, text, around in blocks if all(e.holds_article(articles, paragraphs) for e in around)],
             {path for path, element in layout if not element or not element.holds_article(articles, paragraphs)})
