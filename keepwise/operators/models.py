@@ -14,12 +14,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepwise.functions import as_date, stable_hash
 from keepwise.operators.features import FEATURES
 from keepwise.operators.ordering import global_row_number
+from keepwise.operators.scoring import normalize_predictions
 
 LABEL = "churned_30d"
 PROB_CLIP = 1e-15
@@ -162,6 +164,33 @@ def score_held_out(model: PipelineModel, training: DataFrame) -> DataFrame:
         "test_rows", "auc", "log_loss", "precision", "recall")
 
 
+def calibrate_scores(predictions: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Scores of ``as_of`` corrected to the cancellation rates that such scores had in earlier snapshots.
+
+    The correction is the never-decreasing function of the score that fits the earlier labels best, a
+    straight line between neighbouring scores.  It is fitted to one row for each distinct
+    score.  Without earlier scores, or for a NULL score, ``calibrated_prob`` is NULL.
+    """
+    day = F.lit(as_date(as_of))
+    rows = normalize_predictions(predictions)
+    labels = predictions.select("snapshot_date", "customer_id", F.col(LABEL).cast("double").alias("label")).dropDuplicates(["snapshot_date", "customer_id"])
+    earlier = (rows.where((F.col("snapshot_date") < day) & F.col("predicted_prob").isNotNull()).join(labels, ["snapshot_date", "customer_id"])
+               .groupBy("predicted_prob").agg(F.avg("label").alias("label"), F.count("label").cast("double").alias("weight")).where("weight > 0"))
+    earlier = earlier.persist()
+    scored = rows.where(F.col("snapshot_date") == day)
+    known = scored.where("predicted_prob is not null")
+    unknown = scored.where("predicted_prob is null").withColumn("calibrated_prob", F.lit(None).cast("double"))
+    if earlier.isEmpty():
+        known = known.withColumn("calibrated_prob", F.lit(None).cast("double"))
+    else:
+        curve = IsotonicRegression(featuresCol="predicted_prob", labelCol="label", weightCol="weight", predictionCol="calibrated_prob")
+        known = curve.fit(earlier).transform(known)
+    earlier.unpersist()
+    return known.unionByName(unknown).select(
+        "snapshot_date", "customer_id", "predicted_prob", "calibrated_prob", "monthly_mrr",
+        (F.col("calibrated_prob") * F.col("monthly_mrr")).alias("calibrated_mrr_at_risk"))
+
+
 def train_held_out_baseline(training: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """The baseline fitted without the test split, and the rows that it was fitted on."""
     fitted = split_dataset(training).where("split <> 'test'").drop("split")

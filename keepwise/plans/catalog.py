@@ -505,6 +505,16 @@ def table_difference(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return table_history.table_difference(published, rebuilt)
 
 
+def revenue_bridge(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each month's change in paid revenue by new, returning, growing, shrinking and lost customers."""
+    return marts.revenue_bridge(_inputs(spark, root).invoices, as_of)
+
+
+def calibrate_scores(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The newest scores corrected to the cancellation rates seen at such scores before."""
+    return models.calibrate_scores(_inputs(spark, root).predictions, as_of)
+
+
 def retention_curve(spark: SparkSession, root: str) -> DataFrame:
     """Share of customers kept by tenure, per plan tier."""
     return staging.retention_curve(_inputs(spark, root).clean)

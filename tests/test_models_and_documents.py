@@ -1,5 +1,6 @@
 """Models, classifier evaluation and evaluation-document parsing."""
 
+import datetime as dt
 import json
 import math
 import random
@@ -160,3 +161,31 @@ def test_baseline_reaches_the_likelihood_optimum_on_real_rows(spark):
                      "avg_resolution_hours_30d"], beta))
     for term, value in want.items():
         assert got[term] == pytest.approx(value, rel=1e-4, abs=1e-6), term
+
+
+def test_calibrated_scores_follow_the_best_rising_fit(spark):
+    rng = random.Random(6)
+    before, now = dt.date(2024, 6, 23), dt.date(2024, 6, 30)
+    fitted = [(0.1, 0), (0.2, 1), (0.3, 0), (0.4, 1)]
+    schema = "snapshot_date date, customer_id string, monthly_mrr double, churned_30d long, predicted_churned_30d struct<classes: array<string>, scores: array<double>>"
+
+    def calibrated(fitted, asked):
+        rows = [(before, f"f{i}", 1.0, label, (["0", "1"], [1 - p, p])) for i, (p, label) in enumerate(fitted)] * 2  # copies count once
+        rows += [(now, f"a{i}", 10.0, 1, (["0", "1"], [0.0, p])) for i, p in enumerate(asked)]
+        found = {r.customer_id: r for r in models.calibrate_scores(spark.createDataFrame(rows, schema), now).collect()}
+        assert len(found) == len(asked) and all(
+            r.calibrated_mrr_at_risk == (None if r.calibrated_prob is None else 10 * r.calibrated_prob) for r in found.values())
+        return [found[f"a{i}"].calibrated_prob for i in range(len(asked))]
+
+    assert calibrated(fitted, [0.0, 0.1, 0.2, 0.25, 0.35, 0.9, None]) == pytest.approx([0, 0, 0.5, 0.5, 0.75, 1, None])
+    assert calibrated([], [0.5, None]) == [None, None]
+    many = [(round(rng.random(), 1), rng.randrange(2)) for _ in range(200)]
+    scores = sorted({p for p, _ in many})
+
+    def mean(low, high):
+        labels = [label for p, label in many if low <= p <= high]
+        return sum(labels) / len(labels)
+
+    # The least-squares rising fit at s is the greatest, over starts, of the least mean up to any end.
+    best = [max(min(mean(a, b) for b in scores if b >= s) for a in scores if a <= s) for s in scores]
+    assert calibrated(many, scores) == pytest.approx(best)
