@@ -10,6 +10,9 @@ from keepwise.llm.words import line_key
 MIN_DOCUMENTS = 10
 MIN_KEY_CHARS = 1
 
+#: Parts that the copies of one line are dealt to when they meet its verdict, as one line may be a large share of all.
+KEY_PARTS = 16
+
 
 def drop_repeated_lines(
     docs: DataFrame, *, min_documents: int = MIN_DOCUMENTS, min_key_chars: int = MIN_KEY_CHARS,
@@ -27,14 +30,16 @@ def drop_repeated_lines(
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     keys = F.array_distinct(F.transform(lines, lambda line: _line_hash(line, min_key_chars)))
     common = (docs.select("doc_id", F.explode(keys).alias("key")).where("key is not null").distinct()
-              .groupBy("key").count().where(F.col("count") >= min_documents).select("key", F.lit(True).alias("common")))
+              .groupBy("key").count().where(F.col("count") >= min_documents)
+              .select("key", F.lit(True).alias("common"), F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))).alias("part")))
 
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"),
         F.monotonically_increasing_id().alias("row"), lines.alias("lines"))
     rows = rows.select("doc", "row", F.posexplode("lines").alias("place", "line"))
     marked = (rows.withColumn("doc", F.when(F.col("place") == 0, F.col("doc")))
-              .withColumn("key", _line_hash(F.col("line"), min_key_chars)).join(common, "key", "left"))
+              .withColumns({"key": _line_hash(F.col("line"), min_key_chars), "part": F.pmod("row", F.lit(KEY_PARTS)).cast("int")})
+              .join(common, ["key", "part"], "left"))
     kept = F.collect_list(F.when(F.col("common").isNull(), F.struct("place", "line")))
     return (marked.groupBy("row")
             .agg(F.first("doc", ignorenulls=True).alias("doc"), F.count("*").alias("n_lines"),
