@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -175,6 +176,26 @@ def latest_model_report(champion: DataFrame, top_decile: DataFrame) -> DataFrame
     )
 
 
+#: Size of the quantile sketches: ranks are right to within 0.7 % of the scores with 99 % certainty.
+QUANTILE_SKETCH_SIZE = 400
+DECILE_RANKS = tuple(i / 10 for i in range(11))
+
+
+def score_sketches(scores: DataFrame) -> DataFrame:
+    """A quantile sketch of each snapshot's scores: ``snapshot_date, scores``.  Sketches of several snapshots can be joined."""
+    return scores.where("predicted_prob is not null").groupBy("snapshot_date").agg(
+        F.kll_sketch_agg_double("predicted_prob", QUANTILE_SKETCH_SIZE).alias("scores"))
+
+
+def period_deciles(sketches: DataFrame, periods: Sequence[str] = ("month", "quarter")) -> DataFrame:
+    """Decile boundaries, from minimum to maximum, of all scores of each month and quarter, from the sketches alone."""
+    rows = sketches.select("scores", F.explode(F.array(*[
+        F.struct(F.lit(p).alias("period"), F.trunc("snapshot_date", p).alias("period_start")) for p in periods])).alias("of"))
+    joined = rows.groupBy("of.period", "of.period_start").agg(F.kll_merge_agg_double("scores").alias("scores"))
+    return joined.select("period", "period_start", F.kll_sketch_get_n_double("scores").alias("scored_rows"), F.kll_sketch_get_quantile_double(
+        "scores", F.array(*map(F.lit, DECILE_RANKS))).alias("prob_deciles"))
+
+
 def score_drift(scores: DataFrame) -> DataFrame:
     """Distance between each snapshot's scores and those of the snapshot before.
 

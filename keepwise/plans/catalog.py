@@ -461,6 +461,12 @@ def backtest_outreach(spark: SparkSession, root: str) -> DataFrame:
     return retention.backtest_outreach(inp.scores, features.training_set(known), inp.predictions)
 
 
+def score_deciles_period(spark: SparkSession, root: str) -> DataFrame:
+    """Score deciles of each month and quarter, from one stored sketch per snapshot."""
+    sketches = monitoring.score_sketches(_inputs(spark, root).scores)
+    return monitoring.period_deciles(_warehouse(spark, "score_deciles_period").publish(sketches, "monitoring", "score_sketches"))
+
+
 def score_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far each snapshot's score distribution has moved from the one before."""
     return monitoring.score_drift(_inputs(spark, root).scores)

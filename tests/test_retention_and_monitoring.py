@@ -1,6 +1,8 @@
 """Hand-worked cases for decisions, what-if grids, monitoring and quality."""
 
 import datetime as dt
+import random
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -232,6 +234,19 @@ def test_explore_offers_every_published_table(spark, fact):
     assert len(found) == 1 and found[0][measures[0]] is not None
 
 
+def test_period_deciles_keep_their_rank_error(spark):
+    rng = random.Random(5)
+    rows = [(dt.date(2024, 4, 7) + dt.timedelta(days=7 * (i % 12)), round(rng.betavariate(2, 5 + i % 3), 3)) for i in range(60_000)]
+    sketches = monitoring.score_sketches(spark.createDataFrame([*rows, (SNAP, None)], "snapshot_date date, predicted_prob double"))
+    found = {(r.period, r.period_start): r for r in monitoring.period_deciles(sketches).collect()}
+    assert found.keys() == {("month", dt.date(2024, m, 1)) for m in (4, 5, 6)} | {("quarter", dt.date(2024, 4, 1))}
+    scores = sorted(p for _, p in rows)
+    quarter = found["quarter", dt.date(2024, 4, 1)]
+    assert quarter.scored_rows == len(rows) and (quarter.prob_deciles[0], quarter.prob_deciles[-1]) == (scores[0], scores[-1])
+    for i, boundary in enumerate(quarter.prob_deciles):  # equal scores take up a range of ranks
+        assert bisect_left(scores, boundary) / len(scores) - 0.01 <= i / 10 <= bisect_right(scores, boundary) / len(scores) + 0.01
+
+
 def test_score_drift_worked_example(spark):
     rows = [(dt.date(2024, 1, 1), p) for p in (0.1, 0.1, 0.2, 0.9)] + [(dt.date(2024, 1, 8), p) for p in (0.1, 0.2, 0.2, 0.9, None)]
     rows.append((dt.date(2024, 1, 15), None))
