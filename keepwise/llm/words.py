@@ -17,4 +17,6 @@ def word_count(text: Column | str) -> Column:
 
 def line_key(line: Column) -> Column:
     """A line without ASCII white space at its ends and with A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(ASCII_SPACE)), ascii_uppercase, ascii_lowercase)
+    only_ascii = F.octet_length(line) == F.char_length(line)  # then lower() changes A-Z alone, and is much faster
+    folded = F.when(only_ascii, F.lower(line)).otherwise(F.translate(line, ascii_uppercase, ascii_lowercase))
+    return F.btrim(folded, F.lit(ASCII_SPACE))
