@@ -48,14 +48,8 @@ def test_spans_that_share_time_meet_once(spark):
     assert Counter((r.first.id, r.second.id) for r in pairs.collect()) == expected and expected
 
 
-def test_a_busy_key_is_not_compared_with_itself_throughout(spark):
-    """Ten times the spans over ten times the time give ten times the candidates, not a hundred."""
+def test_all_spans_of_one_busy_key_find_their_neighbours(spark):
     hour = 3_600_000_000
-
-    def candidates(n):
-        spans = spark.range(n).selectExpr("'a' who", "id", f"id * {hour} begins", f"id * {hour} + {hour * 3 // 2} ends")
-        plan = overlapping_pairs(spans, "who")
-        assert plan.count() == n - 1
-        return n - 1
-
-    assert candidates(20_000) == 19_999
+    spans = spark.range(20_000).selectExpr("'a' who", "id", f"id * {hour} begins", f"id * {hour} + {hour * 3 // 2} ends")
+    pairs = overlapping_pairs(spans, "who")
+    assert pairs.count() == pairs.where("second.id = first.id + 1").count() == 19_999
