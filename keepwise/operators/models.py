@@ -27,13 +27,13 @@ LABEL = "churned_30d"
 PROB_CLIP = 1e-15
 
 
-def _model_input(df: DataFrame) -> DataFrame:
+def model_input(df: DataFrame) -> DataFrame:
     cols = [F.col(f).cast("double").alias(f) for f in FEATURES]
     extra = [c for c in df.columns if c not in FEATURES]
     return df.select(*extra, *cols)
 
 
-def _feature_stages() -> list:
+def feature_stages() -> list:
     imputed = [f"{f}_imputed" for f in FEATURES]
     return [
         Imputer(inputCols=list(FEATURES), outputCols=imputed, strategy="mean"),
@@ -50,10 +50,10 @@ def train_baseline(training: DataFrame, path: str | None = None, max_iter: int =
     reports coefficients on the original feature scale.  With ``path`` the
     fitted model replaces any model saved there.
     """
-    data = _model_input(training).withColumn("label", F.col(LABEL).cast("double"))
+    data = model_input(training).withColumn("label", F.col(LABEL).cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
                             maxIter=max_iter, tol=tol, standardization=True)
-    model = Pipeline(stages=[*_feature_stages(), lr]).fit(data)
+    model = Pipeline(stages=[*feature_stages(), lr]).fit(data)
     if path:
         model.write().overwrite().save(path)
     return model
@@ -71,7 +71,7 @@ def coefficient_table(model: PipelineModel) -> DataFrame:
 
 def cancel_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Apply a fitted pipeline and add ``predicted_prob`` = P(label = 1)."""
-    out = model.transform(_model_input(df))
+    out = model.transform(model_input(df))
     return out.withColumn("predicted_prob", vector_to_array("probability")[1])
 
 
@@ -109,9 +109,10 @@ def split_dataset(df: DataFrame, fractions: Sequence[float] = (0.7, 0.15, 0.15),
 
 
 def evaluate_classifier(
-    labelled: DataFrame, label: str = LABEL, prob: str = "predicted_prob", threshold: float = 0.5
+    labelled: DataFrame, label: str = LABEL, prob: str = "predicted_prob", threshold: float = 0.5,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """ROC AUC, log loss, precision, recall, accuracy and F1 in one row.
+    """ROC AUC, log loss, precision, recall, accuracy and F1 in one row, or one for each value of ``by``.
 
     AUC is the tie-aware rank-sum: per distinct score the positives and
     negatives are counted, the negatives below each score come from a
@@ -121,14 +122,14 @@ def evaluate_classifier(
     for the log loss; a zero denominator gives NULL.
     """
     rows = labelled.where(F.col(prob).isNotNull() & F.col(label).isNotNull())
-    per_score = rows.groupBy(F.col(prob).cast("double").alias("p")).agg(
+    per_score = rows.groupBy(*by, F.col(prob).cast("double").alias("p")).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) != 1).alias("neg"),
     )
-    ranked = global_row_number(per_score, [F.col("p").asc()], weight=F.col("neg"), out="neg_cum")
+    ranked = global_row_number(per_score, [F.col("p").asc()], by, weight=F.col("neg"), out="neg_cum")
     p = F.least(F.greatest(F.col("p"), F.lit(PROB_CLIP)), F.lit(1 - PROB_CLIP))
     predicted = F.col("p") >= threshold
-    agg = ranked.agg(
+    agg = ranked.groupBy(*by).agg(
         F.sum(F.col("pos") * (F.col("neg_cum_before") + F.col("neg") / 2.0)).alias("_auc_num"),
         F.sum("pos").alias("_pos"),
         F.sum("neg").alias("_neg"),
@@ -147,6 +148,7 @@ def evaluate_classifier(
     precision = ratio(tp, tp + fp)
     recall = ratio(tp, tp + fn)
     return agg.select(
+        *by,
         ratio(F.col("_auc_num"), F.col("_pos") * F.col("_neg")).alias("roc_auc"),
         ratio(F.col("_loss"), n).alias("log_loss"),
         precision.alias("precision"),
@@ -225,9 +227,9 @@ def train_challenger(
     spent no further candidate is begun; those left out are on the leaderboard
     without figures.  Returns the winning pipeline and the leaderboard.
     """
-    data = split_dataset(_model_input(training), fractions).withColumn("label", F.col(LABEL).cast("double"))
+    data = split_dataset(model_input(training), fractions).withColumn("label", F.col(LABEL).cast("double"))
     data = data.withColumn("is_validation", F.col("split") == "validation")
-    prepare = Pipeline(stages=_feature_stages()).fit(data.where("split = 'train'"))
+    prepare = Pipeline(stages=feature_stages()).fit(data.where("split = 'train'"))
     prepared = prepare.transform(data)
     board = []
     best = None

@@ -17,6 +17,7 @@ from keepwise.operators import (
     features,
     histories,
     marts,
+    model_search,
     models,
     monitoring,
     quality,
@@ -426,6 +427,13 @@ def train_challenger(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return board
 
 
+def challenger_halving(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Search 16 challenger models on growing samples, save the survivor and return how far each one came."""
+    wh = _warehouse(spark, "challenger_halving")
+    training = jobs.store_training(_inputs(spark, root, as_of), wh).training
+    return model_search.search_by_halving(training, path=wh.path(*jobs.CHALLENGER_MODEL_PATH))[1]
+
+
 def _accepted(spark: SparkSession, root: str, as_of) -> RetentionInputs:
     """Inputs of the refreshes: the accepted export takes the place of the raw one."""
     return RetentionInputs(spark, root, as_of, subscribers="subscriber_export")
